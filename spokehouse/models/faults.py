@@ -18,7 +18,7 @@ _FAULTS = {
 SUSPECT_SCORE = 3.0
 _RECENT_DAYS = 7
 # Readings assumed to be healthy before any are seen, so that a short history can't look broken.
-_PRIOR_READINGS = 20
+_PRIOR_READINGS = 48
 
 
 def faulty_station_scores(staged: DataFrame, suspect_score: float = SUSPECT_SCORE) -> DataFrame:
@@ -67,7 +67,7 @@ def faulty_station_scores(staged: DataFrame, suspect_score: float = SUSPECT_SCOR
 
 
 def _stillness(counted: DataFrame) -> DataFrame:
-    """The longest run of one count, and the log of the changes it should have held.
+    """The longest run of one count, against the longest that the station's pace would give by chance.
 
     Runs at 0 bikes are stockouts, not faults, unless the station never showed anything else.
     """
@@ -95,23 +95,25 @@ def _recent_symptoms(counted: DataFrame) -> DataFrame:
         F.expr(f"sum(IF(slots > 0, greatest({missing}, 0) / slots, 0)) AS missing_shares"),
         F.expr("bool_or(empty_slots > 0) AS has_docks"),
     )
-    # A count that merely wanders is no more often at its lowest value than just above it.
-    pile_up = "sum(IF(free_bikes = lowest, seen, 0)) - sum(IF(free_bikes - 1 = lowest, seen, 0)) / 2"
-    moves = "min(free_bikes) > 0 AND max(free_bikes) > min(free_bikes)"
-    return (
+    totals = (
         tallies.selectExpr("*", f"max(day) {station} - day AS age")
         .where(f"age < {_RECENT_DAYS}")
-        .selectExpr("*", f"min(free_bikes) {station} AS lowest")
+        .selectExpr("*", f"free_bikes - min(free_bikes) {station} AS height")
         .groupBy(*STATION)
         .agg(
-            F.expr("IF(bool_or(has_docks), try_divide(sum(missing), sum(sized)), NULL) AS missing_docks"),
-            F.expr(
-                f"""IF(bool_or(has_docks), sum(missing_shares) / (sum(sized) + {_PRIOR_READINGS}), 0)
-                    AS missing_share"""
-            ),
+            *(F.sum(name).alias(name) for name in ("seen", "sized", "missing", "missing_shares")),
+            F.expr("bool_or(has_docks) AS has_docks"),
             F.expr("min(free_bikes) AS lowest_bikes"),
-            F.expr(
-                f"IF({moves}, greatest({pile_up}, 0) / (sum(seen) + {_PRIOR_READINGS}), 0) AS floor_pile_up"
-            ),
+            F.expr("sum(IF(height = 0, seen, 0)) AS on_floor"),
+            F.expr("sum(IF(height = 1, seen, 0)) AS just_above"),
         )
     )
+    # A count that merely wanders is rarely at its lowest value, and a stuck one never leaves it.
+    pile_up = "greatest(least(on_floor - just_above / 2, seen - on_floor), 0)"
+    return totals.selectExpr(
+        *STATION,
+        "lowest_bikes",
+        "IF(has_docks, try_divide(missing, sized), NULL) AS missing_docks",
+        f"IF(has_docks, missing_shares / (sized + {_PRIOR_READINGS}), 0) AS missing_share",
+        f"IF(lowest_bikes > 0, {pile_up} / (seen + {_PRIOR_READINGS}), 0) AS floor_pile_up",
+    )

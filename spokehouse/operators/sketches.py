@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from spokehouse.functions.times import elapsed, utc_date, utc_hour, utc_weekday
 
-# 2**14 registers take 8 KB at most and give a standard error of 0.8%.
+# 2**14 registers take a byte each and give a standard error of 0.8%.
 SKETCH_BITS = 14
 # Quantiles are off by at most 1 / QUANTILE_ACCURACY in rank.
 QUANTILE_ACCURACY = 500

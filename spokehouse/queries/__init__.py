@@ -4,3 +4,35 @@ Each query takes ``(spark, data_dir)`` and returns a DataFrame. Queries that wri
 fresh scratch folder and return what they read back; the input folder is never changed. The
 ``*_sql`` modules state the same results in DuckDB's SQL, and the tests compare the two.
 """
+
+import importlib
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+Query = Callable[[SparkSession, str], DataFrame]
+
+_AREAS = (
+    "feed",
+    "ingestion",
+    "capture",
+    "warehouse",
+    "marts",
+    "audits",
+    "reports",
+    "streams",
+    "places",
+    "models",
+)
+
+
+def named_queries() -> dict[str, Query]:
+    """Every query by its name."""
+    modules = [importlib.import_module(f"{__name__}.{area}") for area in _AREAS]
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }

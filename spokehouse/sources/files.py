@@ -24,6 +24,12 @@ class Files:
         """The sorted names in ``folder`` that match ``pattern``; none if the folder is missing."""
         return [path.rsplit("/", 1)[1] for path in self.matching(f"{folder}/{pattern}")]
 
+    def empty_files(self, pattern: str) -> list[tuple[str, int]]:
+        """The files without content that match ``pattern``, with their modification times in ms."""
+        found = self._system.globStatus(self._path(pattern)) or ()
+        empty = (status for status in found if status.getLen() == 0 and status.isFile())
+        return [(status.getPath().toString(), status.getModificationTime()) for status in empty]
+
     def make_folder(self, path: str) -> None:
         self._system.mkdirs(self._path(path))
 
