@@ -117,14 +117,15 @@ def spells_integer(value: str) -> str:
 
 
 def spells_boolean(value: str) -> str:
-    return f"({to_boolean(value)} IS NOT NULL)"
+    return f"({is_boolean(value)} OR lower(CAST({value} AS STRING)) IN {_TRUE_WORDS + _FALSE_WORDS})"
 
 
 def to_boolean(value: str) -> str:
     """A JSON boolean, 1 or 0, or a word such as ``"yes"`` or ``"OFF"``, as a boolean."""
     word = f"lower(CAST({value} AS STRING))"
     return (
-        f"CASE WHEN {word} IN {_TRUE_WORDS} THEN true WHEN {word} IN {_FALSE_WORDS} THEN false END"
+        f"CASE WHEN {is_boolean(value)} THEN try_cast({value} AS BOOLEAN) "
+        f"WHEN {word} IN {_TRUE_WORDS} THEN true WHEN {word} IN {_FALSE_WORDS} THEN false END"
     )
 
 

@@ -34,14 +34,9 @@ def parse_time(text: Column | str) -> Column:
 
 def format_time(instant: Column | str) -> Column:
     """ISO-8601 text in UTC, always with six fraction digits."""
-    return F.date_format(wall_clock(instant), "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'")
-
-
-def wall_clock(instant: Column | str, zone: str = "UTC") -> Column:
-    """What clocks in ``zone`` show at an instant, as a timestamp without time zone."""
     epoch = F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
-    in_utc = F.timestamp_add("MICROSECOND", F.unix_micros(instant), epoch)
-    return in_utc if zone == "UTC" else F.convert_timezone(F.lit("UTC"), F.lit(zone), in_utc)
+    utc_clock = F.timestamp_add("MICROSECOND", F.unix_micros(instant), epoch)
+    return F.date_format(utc_clock, "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'")
 
 
 def period(instant: Column | str, seconds: int) -> Column:

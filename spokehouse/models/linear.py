@@ -1,33 +1,63 @@
-"""Linear and logistic models, fitted by MLlib and applied as plain column expressions."""
+"""Linear and logistic models that learn from every example and apply as plain column expressions."""
 
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A slight ridge penalty keeps the fit defined when features coincide.
-_PENALTY = 1e-4
-
-
-def fit_linear(examples: DataFrame, features: Sequence[str], target: str) -> Column:
-    """The least-squares prediction of ``target`` from ``features``; 0 without examples."""
-    return _fit(LinearRegression(regParam=_PENALTY, solver="normal"), examples, features, target)
-
+from spokehouse.session import checkpointed
 
-def fit_logistic(examples: DataFrame, features: Sequence[str], target: str) -> Column:
-    """The probability that the boolean ``target`` is true; one half without examples."""
-    log_odds = _fit(LogisticRegression(regParam=_PENALTY, tol=1e-4), examples, features, target)
-    return 1 / (1 + F.exp(-log_odds))
-
-
-def _fit(estimator, examples: DataFrame, features: Sequence[str], target: str) -> Column:
-    if examples.isEmpty():
-        return F.lit(0.0)
-    labelled = examples.select(*features, F.col(target).cast("double").alias("label"))
-    assembler = VectorAssembler(inputCols=list(features), outputCol="features")
-    model = estimator.fit(assembler.transform(labelled))
-    terms = (F.col(name) * float(weight) for name, weight in zip(features, model.coefficients))
-    return sum(terms, F.lit(model.intercept))
+# A slight ridge penalty keeps a fit defined when features coincide.
+_PENALTY = 1e-4
+_FEATURE_STEP = 0.2
+
+
+def fit_linear(
+    examples: DataFrame, features: Sequence[str], target: str, separately_by: str | None = None
+) -> Column:
+    """The least-squares prediction of ``target``, from the rows that have one; 0 if none has.
+
+    One aggregate sums the normal equations. ``separately_by`` names a column with a few values,
+    such as a fold, and fits a model for each of them in the same pass.
+    """
+    terms = ["1D", *features, target]
+    upper = np.triu_indices(len(terms))
+    products = ", ".join(f"sum({terms[row]} * {terms[column]})" for row, column in zip(*upper))
+    model = F.col(separately_by) if separately_by else F.lit("")
+    sums = examples.dropna(subset=[target]).groupBy(model).agg(F.expr(f"array({products})"))
+    prediction = F.lit(0.0)
+    for which, totals in sums.collect():
+        moments = np.zeros((len(terms), len(terms)))
+        moments[upper] = moments.T[upper] = totals
+        ridge = np.diag([0, *[_PENALTY * moments[0, 0]] * len(features)])
+        intercept, *weights = np.linalg.lstsq(moments[:-1, :-1] + ridge, moments[:-1, -1])[0]
+        prediction = F.when(model == which, _weighted(intercept, weights, features)).otherwise(prediction)
+    return prediction
+
+
+def fit_logistic(tallies: DataFrame, features: Sequence[str], trials: str, events: str) -> Column:
+    """The probability of an event, from counts of ``trials`` and ``events``; one half without any.
+
+    Features should vary by a few units. They are rounded to a fine grid and the counts summed per
+    grid point, so MLlib's iterations run over a table that hardly grows with the data.
+    """
+    grid_point = [F.expr(f"rint({name} / {_FEATURE_STEP}D) * {_FEATURE_STEP}D AS {name}") for name in features]
+    weighted = checkpointed(
+        tallies.groupBy(grid_point)
+        .agg(F.sum(trials).alias("trials"), F.sum(events).alias("events"))
+        .selectExpr(*features, "stack(2, 1D, events, 0D, trials - events) AS (label, weight)")
+        .where("weight > 0")
+    )
+    if weighted.isEmpty():
+        return F.lit(0.5)
+    vectors = VectorAssembler(inputCols=list(features), outputCol="features").transform(weighted)
+    model = LogisticRegression(regParam=_PENALTY, tol=1e-4, weightCol="weight").fit(vectors)
+    return 1 / (1 + F.exp(-_weighted(model.intercept, model.coefficients, features)))
+
+
+def _weighted(intercept: float, weights: Sequence[float], features: Sequence[str]) -> Column:
+    terms = (F.col(name) * float(weight) for name, weight in zip(features, weights))
+    return sum(terms, F.lit(float(intercept)))

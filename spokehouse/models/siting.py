@@ -1,7 +1,5 @@
 """How busy a station that isn't built yet would be."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,8 +7,9 @@ from spokehouse.functions.geo import metres_to, on_earth
 from spokehouse.functions.times import DAY, elapsed
 from spokehouse.models.linear import fit_linear
 from spokehouse.operators.activity import bike_changes
+from spokehouse.operators.rows import lookup
 from spokehouse.schemas import STATION
-from spokehouse.session import checkpointed, run_together
+from spokehouse.session import checkpointed
 
 _FOLDS = 5
 # The areas whose stations inform a site, by their width in degrees of latitude.
@@ -39,12 +38,7 @@ def new_station_demand(staged: DataFrame, planned: DataFrame | None = None) -> D
         sites = sites.unionByName(planned, allowMissingColumns=True)
     worlds = checkpointed(_with_surroundings(_with_site_features(checkpointed(sites))))
     features = [*_SITE_FEATURES, *(f"{area}_{kind}" for area in _AREAS for kind in ("lift", "size"))]
-    known = worlds.where("target IS NOT NULL")
-    fits = [
-        partial(fit_linear, known.where(F.col("world") == world), features, "target")
-        for world in range(_FOLDS)
-    ]
-    estimate = F.get(F.array(*run_together(staged.sparkSession, *fits)), "world")
+    estimate = fit_linear(worlds, features, "target", separately_by="world")
     # No site is predicted beyond the busiest station that its model has seen.
     bounded = F.greatest(F.least(estimate, "busiest"), F.lit(0.0))
     return worlds.where("world = fold").select(*STATION, "actual", F.expm1(bounded).alias("predicted"))
@@ -85,7 +79,7 @@ def _with_site_features(sites: DataFrame) -> DataFrame:
             east = f"floor(round(longitude * cos(radians(centre_latitude)) / {width}, 6) + 0.5)"
             areas[name] = f"xxhash64(city, {north}, {east})"
     return (
-        sites.join(centres, "city")
+        lookup(sites, centres, ["city"])
         .withColumn("from_centre", metres_to("centre_"))
         .selectExpr(
             *STATION,
@@ -111,7 +105,7 @@ def _with_surroundings(sites: DataFrame) -> DataFrame:
         )
         others = "(stations - IF(target IS NULL, 0, 1))"
         lift = f"(total - coalesce(target, 0) - {others} * level) / ({others} + {_PRIOR_STATIONS})"
-        described = described.join(totals, ["world", area]).selectExpr(
+        described = lookup(described, totals, ["world", area]).selectExpr(
             "* EXCEPT (total, stations, level)",
             f"{lift} AS {area}_lift",
             f"log1p({others}) AS {area}_size",

@@ -5,9 +5,11 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spokehouse.functions.times import HOUR, elapsed, is_weekend, midnight, period, shifted, utc_hour
+from spokehouse.functions.times import HOUR, elapsed, is_weekend, midnight, shifted, utc_hour
 from spokehouse.models.linear import fit_logistic
 from spokehouse.operators.availability import corrected_readings
+from spokehouse.operators.rows import lookup
+from spokehouse.operators.timeline import Timeline
 from spokehouse.schemas import READING_KEY, STATION
 from spokehouse.session import materialized
 
@@ -17,13 +19,12 @@ _PRIOR_HOURS = 6
 # The margin is how many typical swings of the count lie between the expected bikes and none.
 _FEATURES = {
     "log_bikes": "ln(free_bikes)",
-    "scarcity": "1 / free_bikes",
+    "scarcity": "4 / free_bikes",
     "log_swing": "ln(swing)",
-    "trend": "drift / swing",
     "margin": "asinh((free_bikes + drift) / swing)",
     "log_emptying": "ln(emptying)",
 }
-_UNKNOWN_STATION = {"drift": 0.0, "swing": 2.0, "emptying": 0.1}
+_UNKNOWN_HABITS = {"drift": 0.0, "swing": 2.0, "emptying": 0.1}
 
 
 def stockout_risk(staged: DataFrame, day: dt.date, horizon: int = 2 * HOUR) -> DataFrame:
@@ -33,56 +34,61 @@ def stockout_risk(staged: DataFrame, day: dt.date, horizon: int = 2 * HOUR) -> D
     swings at that time of day. It learns only from readings before ``day``. ``ran_empty`` is what
     happened, so only readings that others follow within the horizon are returned.
     """
-    walked = corrected_readings(staged).walk(["reported_at"], following=["reported_at", "free_bikes"])
-    readings = materialized(
-        walked.rows().select(*READING_KEY, "free_bikes", "next_reported_at", "next_free_bikes")
+    is_past = F.col("reported_at") < midnight(day)
+    is_settled = shifted("reported_at", horizon) < midnight(day)
+    history = materialized(
+        _with_outcomes(staged.where(is_past), horizon)
+        .apply(lambda steps: _with_habits(_tallies(steps.where(is_settled)), horizon))
+        .rows()
     )
-    followed = readings.where(F.col("next_reported_at") <= shifted("reported_at", horizon))
-    steps = followed.withColumns(
-        {"weekend": is_weekend("reported_at"), "hour": utc_hour("reported_at")}
-    )
-    habits = _habits(steps.where(F.col("next_reported_at") < midnight(day)), horizon)
-    examples = materialized(
-        _with_outcome(steps.where("free_bikes > 0"), readings, horizon)
-        .join(habits, _SLOT, "left")
-        .fillna(_UNKNOWN_STATION)
-        .selectExpr(*READING_KEY, "ran_empty", *(f"{v} AS {name}" for name, v in _FEATURES.items()))
-    )
-    settled = examples.where(shifted("reported_at", horizon) < midnight(day))
-    probability = fit_logistic(settled, list(_FEATURES), "ran_empty")
-    return examples.where(F.col("reported_at") >= midnight(day)).select(
-        *READING_KEY, "ran_empty", probability.alias("probability")
+    features = {name: F.expr(value) for name, value in _FEATURES.items()}
+    examples = history.where("free_bikes > 0").withColumns(features)
+    probability = fit_logistic(examples, list(features), trials="readings", events="ran_empty")
+    habits = history.select(*_SLOT, *_UNKNOWN_HABITS).distinct()
+    current = _with_outcomes(staged.where(~is_past), horizon).rows().where("free_bikes > 0")
+    return (
+        lookup(current, habits, _SLOT, "left")
+        .fillna(_UNKNOWN_HABITS)
+        .withColumns(features)
+        .select(*READING_KEY, "ran_empty", probability.alias("probability"))
     )
 
 
-def _with_outcome(examples: DataFrame, readings: DataFrame, horizon: int) -> DataFrame:
-    """Add ``ran_empty`` by an equi-join instead of a range join.
+def _with_outcomes(staged: DataFrame, horizon: int) -> Timeline:
+    """The readings that another follows within the horizon, with ``ran_empty`` and their time slot."""
+    deadline = shifted("reported_at", horizon)
+    described = {
+        "ran_empty": (F.col("upcoming_empty_at") <= deadline).eqNullSafe(True),
+        "weekend": is_weekend("reported_at"),
+        "hour": utc_hour("reported_at"),
+    }
+    return (
+        corrected_readings(staged)
+        .apply(lambda rows: rows.withColumn("empty_at", F.expr("IF(free_bikes = 0, reported_at, NULL)")))
+        .walk(["reported_at"], following=["reported_at", "free_bikes"], upcoming=["empty_at"])
+        .apply(lambda rows: rows.where(F.col("next_reported_at") <= deadline).withColumns(described))
+    )
 
-    With time cut into periods of one horizon, only the last empty reading of a reading's own
-    period and the first of the next can decide.
-    """
-    own = period("reported_at", horizon)
-    empties = (
-        readings.where("free_bikes = 0")
-        .select(*READING_KEY, own.alias("own"), F.explode(F.array(own - 1, own)).alias("period"))
-        .groupBy(*STATION, "period")
+
+def _tallies(steps: DataFrame) -> DataFrame:
+    """What followed each bike count of a station in each time slot."""
+    return (
+        steps.where("free_bikes >= 0")
+        .withColumn("change", F.expr("IF(next_free_bikes >= 0, 1D * next_free_bikes - free_bikes, 0)"))
+        .groupBy(*_SLOT, "free_bikes")
         .agg(
-            F.expr("max(IF(own = period, reported_at, NULL)) AS last_in_period"),
-            F.expr("min(IF(own > period, reported_at, NULL)) AS first_in_next"),
+            F.sum(elapsed("reported_at", "next_reported_at", HOUR)).alias("hours"),
+            F.expr("count(*) AS readings"),
+            F.expr("count_if(ran_empty) AS ran_empty"),
+            F.expr("count_if(next_free_bikes = 0) AS emptied"),
+            F.expr("sum(change) AS change"),
+            F.expr("sum(change * change) AS squares"),
         )
     )
-    ran_empty = (F.col("last_in_period") > F.col("reported_at")) | (
-        F.col("first_in_next") <= shifted("reported_at", horizon)
-    )
-    return (
-        examples.withColumn("period", own)
-        .join(empties, [*STATION, "period"], "left")
-        .withColumn("ran_empty", ran_empty.eqNullSafe(True))
-    )
 
 
-def _habits(steps: DataFrame, horizon: int) -> DataFrame:
-    """Per station, kind of day and hour: the ``drift`` and ``swing`` of its count over a horizon.
+def _with_habits(tallies: DataFrame, horizon: int) -> DataFrame:
+    """Add the ``drift`` and ``swing`` of a station's count over a horizon that starts in the slot.
 
     ``emptying`` is how often the station lost its last bikes when it had one or two.
     """
@@ -92,27 +98,16 @@ def _habits(steps: DataFrame, horizon: int) -> DataFrame:
                        RANGE BETWEEN CURRENT ROW AND {round(ahead)} FOLLOWING)"""
     usual_square = f"(sum(squares) {station} + 1) / (sum(hours) {station} + 1)"
     evidence = f"(sum(hours) {coming} + {_PRIOR_HOURS})"
-    return (
-        steps.withColumn("change", F.expr("CAST(next_free_bikes AS DOUBLE) - free_bikes"))
-        .where("free_bikes >= 0 AND next_free_bikes >= 0")
-        .groupBy(_SLOT)
-        .agg(
-            F.sum(elapsed("reported_at", "next_reported_at", HOUR)).alias("hours"),
-            F.expr("sum(change) AS change"),
-            F.expr("sum(change * change) AS squares"),
-            F.expr("count_if(free_bikes IN (1, 2)) AS low"),
-            F.expr("count_if(free_bikes IN (1, 2) AND next_free_bikes = 0) AS emptied"),
-        )
-        .selectExpr(
-            "*",
-            f"{usual_square} AS usual_square",
-            f"(sum(emptied) {station} + 1) / (sum(low) {station} + 10) AS emptying",
-        )
-        .selectExpr(
-            *_SLOT,
-            "emptying",
-            f"{ahead}D * sum(change) {coming} / {evidence} AS drift",
-            f"""sqrt({ahead}D * (sum(squares) {coming} + {_PRIOR_HOURS} * usual_square)
-                     / {evidence}) AS swing""",
-        )
+
+    def when_low(name: str) -> str:
+        return f"sum(IF(free_bikes IN (1, 2), {name}, 0)) {station}"
+
+    return tallies.selectExpr(
+        *_SLOT,
+        "free_bikes",
+        "readings",
+        "ran_empty",
+        f"{ahead}D * sum(change) {coming} / {evidence} AS drift",
+        f"sqrt({ahead}D * (sum(squares) {coming} + {_PRIOR_HOURS} * {usual_square}) / {evidence}) AS swing",
+        f"({when_low('emptied')} + 1) / ({when_low('readings')} + 10) AS emptying",
     )

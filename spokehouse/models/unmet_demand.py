@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from spokehouse.functions.measures import excess
 from spokehouse.functions.times import HOUR, MICROS, elapsed, is_weekend, utc_date, utc_hour
 from spokehouse.operators.availability import LONGEST_HOLD, corrected_readings, split_held_time
+from spokehouse.operators.rows import lookup
 from spokehouse.schemas import STATION
 from spokehouse.session import materialized
 
@@ -48,7 +49,7 @@ def unmet_demand(staged: DataFrame) -> DataFrame:
         expected = f"{_PRIOR_HOURS} * {scale} * {name}_city"
         return f"({name}_seen + {expected}) / ({name}_open + {_PRIOR_HOURS}) AS {name}_rate"
 
-    rates = slots.join(city_rates, ["city", *time_of_week]).selectExpr(
+    rates = lookup(slots, city_rates, ["city", *time_of_week]).selectExpr(
         *STATION, *time_of_week, *map(rate, _SERVICES), f"bool_or(has_docks) {station} AS can_fill"
     )
     return (

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spokehouse.functions.measures import is_outlier, percent, z_score
-from spokehouse.functions.times import elapsed, utc_date, utc_hour, wall_clock
+from spokehouse.functions.times import elapsed, utc_date, utc_hour
 from spokehouse.operators import marts
 from spokehouse.operators.availability import corrected_readings
 from spokehouse.operators.rows import greatest_per_key
@@ -94,11 +94,11 @@ def commuter_flow_local(
     ratio: float = marts.DOMINANCE_RATIO,
 ) -> DataFrame:
     """Morning sources and sinks by the clocks of ``zone``, daylight saving included."""
-    clock = wall_clock("reported_at", zone)
+    clock = F.from_utc_timestamp("reported_at", zone)
     mornings = (
         staged.where("free_bikes IS NOT NULL")
-        .where(F.hour(clock).between(*hours))
-        .withColumn("morning", clock.cast("date"))
+        .where(utc_hour(clock).between(*hours))
+        .withColumn("morning", utc_date(clock))
     )
     return (
         marts.with_bike_changes(Timeline.of(mornings, [*STATION, "morning"]), COUNT_ORDER)
@@ -116,9 +116,13 @@ def anomaly_backtest(staged: DataFrame, threshold: float = marts.ANOMALY_THRESHO
     rows a day however often a station reports. The running sums are exact, which makes the
     deviation of a constant history exactly 0.
     """
+    counted = Timeline.of(staged.where("free_bikes IS NOT NULL"), STATION)
+    return counted.apply(lambda readings: _daily_alerts(readings, threshold)).rows()
+
+
+def _daily_alerts(readings: DataFrame, threshold: float) -> DataFrame:
     tallies = (
-        staged.where("free_bikes IS NOT NULL")
-        .groupBy(
+        readings.groupBy(
             *STATION,
             utc_hour("reported_at").alias("hour"),
             utc_date("reported_at").alias("date"),

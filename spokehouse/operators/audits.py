@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from spokehouse.functions.geo import on_earth
 from spokehouse.functions.times import elapsed, parse_time, utc_date
 from spokehouse.operators.marts import with_bike_changes
+from spokehouse.operators.rows import lookup
 from spokehouse.operators.staging import high_water_mark, with_instants
 from spokehouse.operators.timeline import Timeline
 from spokehouse.schemas import COUNTS, PLACE, READING_KEY, STATION
@@ -106,7 +107,7 @@ def station_id_collisions(staged: DataFrame) -> DataFrame:
         .where("cities > 1")
     )
     order = ["reported_at", "ingestion_timestamp", "city", "free_bikes"]
-    readings = materialized(staged.select("station_id", *order).join(shared, "station_id"))
+    readings = materialized(lookup(staged.select("station_id", *order), shared, ["station_id"]))
     report = (
         readings.groupBy("station_id", "cities", "reported_at")
         .agg(F.expr("count(*) AS readings"), F.expr("count(DISTINCT city) - 1 AS clashes"))

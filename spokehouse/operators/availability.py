@@ -1,6 +1,6 @@
 """Station histories over time: versions, gaps, stockouts and time-weighted service levels."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spokehouse.functions.measures import station_status
@@ -159,21 +159,18 @@ def docked_bikes_timeline(
 ) -> DataFrame:
     """Docked bikes per city at regular times, and bikes in use as the shortfall from the day's peak.
 
-    Only a station's last reading before each slot matters, so readings are reduced to those
-    before the window, which bounds a station's rows by the calendar.
+    Each reading is spread over the slots until the next one, so there is no grid to join with.
     """
 
-    def first_slot_from(offset: int):
-        just_before = F.timestamp_micros(F.unix_micros("reported_at") + (offset * MICROS - 1))
-        return period(just_before, step) + 1
+    def first_slot_from(instant: Column | str) -> Column:
+        return period(F.timestamp_micros(F.unix_micros(instant) - 1), step) + 1
 
-    order = ["reported_at", "ingestion_timestamp", "free_bikes"]
-    counted = staged.where("free_bikes IS NOT NULL")
-    slotted = counted.select(*STATION, first_slot_from(0).alias("slot"), *order)
-    replaced = F.lead("slot").over(Window.partitionBy(*STATION).orderBy("slot"))
+    counted = Timeline.of(staged.where("free_bikes IS NOT NULL"), STATION)
+    walked = counted.walk(["reported_at", "ingestion_timestamp", "free_bikes"], following=["reported_at"])
+    end = F.least("next_reported_at", shifted("reported_at", longest_hold))
     totals = (
-        greatest_per_key(slotted, [*STATION, "slot"], order)
-        .withColumn("until", F.least(replaced, first_slot_from(longest_hold)))
+        walked.rows()
+        .withColumns({"slot": first_slot_from("reported_at"), "until": first_slot_from(end)})
         .where("until > slot")
         .selectExpr("city", "free_bikes", "explode(sequence(slot, until - 1)) AS slot")
         .groupBy("city", F.timestamp_seconds(F.col("slot") * step).alias("slot_at"))

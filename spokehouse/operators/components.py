@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spokehouse.functions.kernels import local_components
+from spokehouse.operators.rows import lookup
 from spokehouse.session import checkpointed, max_group_rows
 
 
@@ -40,6 +41,6 @@ def connected_components(edges: DataFrame) -> DataFrame:
     merged = connected_components(ties).selectExpr(
         "group", "node AS component", "component AS merged"
     )
-    return labels.join(merged, ["group", "component"], "left").selectExpr(
+    return lookup(labels, merged, ["group", "component"], "left").selectExpr(
         "group", "node", "coalesce(merged, component) AS component"
     )

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from spokehouse.functions import json_values as js
 from spokehouse.functions.measures import percent
 from spokehouse.functions.times import utc_date
-from spokehouse.operators.rows import greatest_per_key, with_computed
+from spokehouse.operators.rows import newest_per_key, with_computed
 from spokehouse.operators.staging import with_instants
 from spokehouse.schemas import READING_KEY, STATION
 
@@ -37,7 +37,7 @@ def ebike_share(lake: DataFrame) -> DataFrame:
 
 def payment_coverage(stored: DataFrame) -> DataFrame:
     """Per city and payment method, the stations whose latest snapshot accepts it."""
-    latest = greatest_per_key(stored.select(*READING_KEY, "extra"), STATION, ["reported_at"])
+    latest = newest_per_key(stored.select(*READING_KEY, "extra"), STATION, ["reported_at"])
     cleaned = f"lower(trim({js.strictly('item', 'string')}))"
     methods = f"array_distinct(transform(try_cast(payment AS array<variant>), item -> {cleaned}))"
     accepted = (

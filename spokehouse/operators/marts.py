@@ -29,7 +29,7 @@ from spokehouse.functions.times import (
     utc_hour,
     utc_weekday,
 )
-from spokehouse.operators.rows import greatest_per_key, join_null_safe
+from spokehouse.operators.rows import lookup, newest_per_key
 from spokehouse.operators.timeline import Timeline
 from spokehouse.schemas import COUNTS, PLACE
 
@@ -94,7 +94,7 @@ def fleet_size_daily(staged: DataFrame) -> DataFrame:
 
 def station_health_latest(staged: DataFrame, key: Sequence[str] = BY_ID) -> DataFrame:
     """The newest reading of every station, however old, labelled empty, full or healthy."""
-    return greatest_per_key(staged, key, READING_ORDER).select(
+    return newest_per_key(staged, key, READING_ORDER).select(
         *PLACED_STATION,
         *COUNTS,
         F.col("reported_at").alias("last_updated"),
@@ -294,5 +294,5 @@ def station_scorecard(
         (needs, PLACED_STATION, ["percent_empty", "percent_full"]),
         (anomalies, key, ["z_score"]),
     ):
-        card = join_null_safe(card, mart.select(*shared, *shown), shared, "left")
+        card = lookup(card, mart.select(*shared, *shown), shared, "left")
     return card.drop(*PLACE)

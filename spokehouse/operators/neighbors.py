@@ -4,19 +4,17 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spokehouse.functions.geo import on_earth
-from spokehouse.functions.times import HOUR, period
+from spokehouse.functions.times import DAY, period, utc_hour
 from spokehouse.operators.proximity import linked_places, nearest, pairs_within
-from spokehouse.operators.rows import greatest_per_key
+from spokehouse.operators.rows import lookup, newest_per_key
 from spokehouse.schemas import COUNTS, PLACE, STATION
 from spokehouse.session import checkpointed
 
-_HOURS_PER_WEEK = 168
-
 
 def current_stations(staged: DataFrame) -> DataFrame:
     """Each station's place and counts in its newest reading, unless that has no valid place."""
     order = ["reported_at", "ingestion_timestamp", *COUNTS, *PLACE]
-    newest = greatest_per_key(staged.select(*STATION, *order), STATION, order)
+    newest = newest_per_key(staged.select(*STATION, *order), STATION, order)
     return checkpointed(newest.where(on_earth()).select(*STATION, *PLACE, "free_bikes", "slots"))
 
 
@@ -41,50 +39,37 @@ def service_areas(staged: DataFrame, walk_metres: float = 400) -> DataFrame:
         F.expr("count(*) AS area_stations"),
         F.expr("coalesce(sum(free_bikes), 0) AS area_bikes"),
     )
-    return stations.join(areas, ["city", "cluster"]).select(
+    return lookup(stations, areas, ["city", "cluster"]).select(
         *STATION, "area_id", "area_stations", "area_bikes"
     )
 
 
-def _weekly_series(staged: DataFrame) -> DataFrame:
-    """Each station's mean bikes per clock hour, packed as one array per week; null where unknown."""
-    hour = period("reported_at", HOUR)
-    hourly = (
-        staged.where("free_bikes IS NOT NULL")
-        .groupBy(
-            *STATION,
-            F.floor(hour / _HOURS_PER_WEEK).alias("week"),
-            F.pmod(hour, _HOURS_PER_WEEK).cast("int").alias("hour"),
-        )
-        .agg(F.avg("free_bikes").alias("bikes"))
-    )
+def _daily_series(staged: DataFrame) -> DataFrame:
+    """Each station's mean bikes per clock hour, packed as one array per day; null where unknown."""
+    means = ", ".join(f"avg(IF(hour = {hour}, free_bikes, NULL))" for hour in range(24))
     return (
-        hourly.groupBy(*STATION, "week")
-        .agg(F.expr("map_from_entries(collect_list(struct(hour, bikes))) AS known"))
-        .selectExpr(
-            *STATION,
-            "week",
-            f"transform(sequence(0, {_HOURS_PER_WEEK - 1}), hour -> known[hour]) AS bikes",
-        )
+        staged.withColumn("hour", utc_hour("reported_at"))
+        .groupBy(*STATION, period("reported_at", DAY).alias("day"))
+        .agg(F.expr(f"array({means}) AS bikes"))
     )
 
 
 def neighbor_correlation(staged: DataFrame, radius: float = 500, least_hours: int = 24) -> DataFrame:
     """How closely the hourly bike counts of stations near each other move together.
 
-    Series are joined to pairs a week at a time, and unpacked only inside the aggregating task.
+    Series are joined to pairs a day at a time, and unpacked only inside the aggregating task.
     """
     places = current_stations(staged).select(*STATION, *PLACE)
     pair = [*STATION, "other_station_id", "metres"]
     pairs = pairs_within(places, places, "city", radius).where("station_id < other_station_id")
-    series = checkpointed(_weekly_series(staged))
+    series = _daily_series(staged)
     others = series.withColumnsRenamed({"station_id": "other_station_id", "bikes": "other_bikes"})
     varies = "min(own) < max(own) AND min(other) < max(other)"
     pearson = "try_divide(covar_pop(own, other), stddev_pop(own) * stddev_pop(other))"
     return (
         pairs.select(pair)
         .join(series, list(STATION))
-        .join(others, ["city", "other_station_id", "week"])
+        .join(others, ["city", "other_station_id", "day"])
         .selectExpr(*pair, "inline(arrays_zip(bikes, other_bikes)) AS (own, other)")
         .where("own IS NOT NULL AND other IS NOT NULL")
         .groupBy(pair)

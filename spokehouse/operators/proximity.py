@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from spokehouse.functions.geo import AXES, EARTH_RADIUS, metres_to, with_point
 from spokehouse.operators.components import connected_components
+from spokehouse.operators.rows import lookup
 from spokehouse.schemas import PLACE
 from spokehouse.session import checkpointed
 
@@ -58,10 +59,10 @@ def pairs_within(left: DataFrame, right: DataFrame, group: str, radius: float) -
     members = with_point(right).selectExpr(*right.columns, f"{_cube(2 * reach)} AS cube")
     cube = [group, "cube"]
     sizes = members.groupBy(cube).agg(F.expr(f"ceil(count(*) / {_BLOCK_ROWS}) AS blocks"))
-    probes = probes.join(sizes, cube).selectExpr(
+    probes = lookup(probes, sizes, cube).selectExpr(
         "* EXCEPT (blocks)", "explode(sequence(0, blocks - 1)) AS block"
     )
-    members = members.join(sizes, cube).selectExpr(
+    members = lookup(members, sizes, cube).selectExpr(
         "* EXCEPT (blocks)", f"pmod(xxhash64({', '.join(right.columns)}), blocks) AS block"
     )
     block = [*cube, "block"]
@@ -151,7 +152,7 @@ def dense_places(places: DataFrame, group: str, radius: float, least_weight: int
     place = [group, *PLACE]
     located = with_point(places).selectExpr(*places.columns, f"{_cube(_clique_side(radius))} AS node")
     weights = located.groupBy(group, "node").agg(F.sum("weight").alias("cube_weight"))
-    located = checkpointed(located.join(weights, [group, "node"]))
+    located = checkpointed(lookup(located, weights, [group, "node"]))
     unsettled = located.where(F.col("cube_weight") < least_weight).select(place)
     around = (
         pairs_within(unsettled, located.select(*place, "weight"), group, radius)
@@ -187,6 +188,6 @@ def linked_places(places: DataFrame, group: str, radius: float) -> DataFrame:
     close = F.expr("group = other_group AND other = other_node") & (metres_to("other_") <= radius)
     edges = probes.join(_as_other(points), close, "left_semi").select("group", "node", "other")
     labels = connected_components(edges.distinct()).withColumnRenamed("group", group)
-    return located.join(labels, [group, "node"], "left").selectExpr(
+    return lookup(located, labels, [group, "node"], "left").selectExpr(
         *places.columns, "coalesce(component, node) AS cluster"
     )

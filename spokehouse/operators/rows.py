@@ -5,6 +5,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+_TIME_FLOORS = 2**21
+
 
 def greatest_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The last row of each key by ``order``, nulls lowest.
@@ -27,13 +29,33 @@ def _one_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str], pick
     return picked.selectExpr(*(name if name in key else f"picked.{name}" for name in columns))
 
 
-def join_null_safe(
-    left: DataFrame, right: DataFrame, key: Sequence[str], how: str = "inner"
-) -> DataFrame:
-    """Join on columns of the same name, with null matching null. Keeps the left side's key."""
+def newest_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """``greatest_per_key`` for long histories, where ``order`` begins with a time that is never null.
+
+    Comparing whole rows makes Spark sort its input, so rows that can't win are dropped first. Keys
+    are hashed into a fixed number of buckets, which bounds the broadcast, and no row older than
+    every newest time in its bucket is needed.
+    """
+    time, digest = order[0], F.xxhash64(*key)
+    floors = (
+        rows.groupBy(digest.alias("digest"))
+        .agg(F.max(time).alias("newest"))
+        .groupBy(F.pmod("digest", _TIME_FLOORS).alias("bucket"))
+        .agg(F.min("newest").alias("floor"))
+    )
+    can_win = (F.pmod(digest, _TIME_FLOORS) == F.col("bucket")) & (F.col(time) >= F.col("floor"))
+    return greatest_per_key(rows.join(F.broadcast(floors), can_win, "left_semi"), key, order)
+
+
+def lookup(rows: DataFrame, per_key: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join a table with one row per key onto ``rows``, of which a key may hold any share.
+
+    Null matches null. That also makes Spark shuffle both sides afresh, the only shape in which it
+    splits a skewed join; a plain join with an aggregate on the same key is never split.
+    """
     renamed = {name: f"right_{name}" for name in key}
-    same_key = F.expr(" AND ".join(f"{name} <=> {other}" for name, other in renamed.items()))
-    return left.join(right.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
+    same_key = F.expr(" AND ".join(f"`{name}` <=> {other}" for name, other in renamed.items()))
+    return rows.join(per_key.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
 
 
 def with_computed(rows: DataFrame, columns: Mapping[str, Column | str]) -> DataFrame:
@@ -56,4 +78,4 @@ def split_by_group_size(
     large = rows.groupBy(group).count().where(F.col("count") > most).select(group)
     if large.isEmpty():
         return rows, None
-    return rows.join(large, group, "left_anti"), rows.join(large, group, "left_semi")
+    return lookup(rows, large, [group], "left_anti"), lookup(rows, large, [group], "left_semi")

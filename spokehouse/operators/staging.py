@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spokehouse.functions.times import parse_time
-from spokehouse.operators.rows import with_computed
+from spokehouse.operators.rows import lookup, with_computed
 from spokehouse.schemas import STAGING
 
 MERGE_KEY = ("station_id", "reported_at")
@@ -42,4 +42,4 @@ def after_mark(incoming: DataFrame, mark: int | None) -> DataFrame:
 def upsert(staged: DataFrame, incoming: DataFrame, key: Sequence[str] = MERGE_KEY) -> DataFrame:
     """All incoming rows, plus the staged rows whose key doesn't occur among them."""
     replaced = incoming.select(*key).distinct()
-    return incoming.unionByName(staged.join(replaced, list(key), "left_anti"))
+    return incoming.unionByName(lookup(staged, replaced, key, "left_anti"))

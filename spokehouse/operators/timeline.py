@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from spokehouse.operators.rows import join_null_safe
+from spokehouse.operators.rows import lookup
 from spokehouse.session import materialized, max_group_rows
 
 # A key outside the largest 10,000 holds under 0.01% of the rows, which a plain window can take.
@@ -67,17 +67,19 @@ class Timeline:
         *,
         previous: Sequence[str] = (),
         following: Sequence[str] = (),
+        upcoming: Sequence[str] = (),
         running: Sequence[str] = (),
         numbered: bool = False,
     ) -> Timeline:
         """Add columns that depend on a row's place in ascending ``order``, nulls first.
 
-        Each name in ``previous`` gives ``prev_<name>``, in ``following`` ``next_<name>``, and in
-        ``running`` ``running_<name>``, the sum up to and including the row. ``numbered`` gives
+        Each name in ``previous`` gives ``prev_<name>`` and in ``following`` ``next_<name>``.
+        ``upcoming`` gives ``upcoming_<name>``, the next value that isn't null, and ``running``
+        gives ``running_<name>``, the sum up to and including the row. ``numbered`` gives
         ``position``, from 1, and ``length``, the key's number of rows.
         """
-        order = list(dict.fromkeys([*order, *previous, *following]))
-        walk = _Walk(self.key, order, previous, following, running, numbered)
+        order = list(dict.fromkeys([*order, *previous, *following, *upcoming]))
+        walk = _Walk(self.key, order, previous, following, upcoming, running, numbered)
         crowded = None if self.crowded is None else walk.in_slices(self.crowded)
         return Timeline(self.key, walk.in_one_window(self.ordinary), crowded)
 
@@ -112,6 +114,7 @@ class _Walk:
     order: Sequence[str]
     previous: Sequence[str]
     following: Sequence[str]
+    upcoming: Sequence[str]
     running: Sequence[str]
     numbered: bool
 
@@ -130,7 +133,7 @@ class _Walk:
         slice_key = [*self.key, "slice"]
         local = sliced.selectExpr("*", *self._window_columns(slice_key, numbered=True))
         # Ranges are contiguous, so there are at most (partitions + crowded keys) borders.
-        joined = join_null_safe(local, F.broadcast(self._borders(sliced)), slice_key)
+        joined = lookup(local, F.broadcast(self._borders(sliced)), slice_key)
         columns = [
             *(
                 f"IF(position = 1, row_before.{name}, prev_{name}) AS prev_{name}"
@@ -140,6 +143,7 @@ class _Walk:
                 f"IF(position = length, row_after.{name}, next_{name}) AS next_{name}"
                 for name in self.following
             ),
+            *(f"coalesce(upcoming_{name}, {name}_after) AS upcoming_{name}" for name in self.upcoming),
             *(f"running_{name} + {name}_before AS running_{name}" for name in self.running),
         ]
         if self.numbered:
@@ -152,6 +156,7 @@ class _Walk:
         columns = [
             *(f"lag({name}) OVER ({window}) AS prev_{name}" for name in self.previous),
             *(f"lead({name}) OVER ({window}) AS next_{name}" for name in self.following),
+            *(f"lead({name}) IGNORE NULLS OVER ({window}) AS upcoming_{name}" for name in self.upcoming),
             *(
                 f"coalesce(sum({name}) OVER ({so_far}), 0) AS running_{name}"
                 for name in self.running
@@ -170,11 +175,13 @@ class _Walk:
             F.min(row).alias("first_row"),
             F.max(row).alias("last_row"),
             F.count("*").alias("size"),
+            *(F.min(F.when(F.isnotnull(name), row))[name].alias(f"first_{name}") for name in self.upcoming),
             *(F.sum(name).alias(name) for name in self.running),
         )
         whole_key = Window.partitionBy(*self.key)
         slices = whole_key.orderBy("slice")
         earlier = slices.rowsBetween(Window.unboundedPreceding, -1)
+        later = whole_key.orderBy(F.desc("slice")).rowsBetween(Window.unboundedPreceding, -1)
 
         def before(name: str) -> Column:
             return F.coalesce(F.sum(name).over(earlier), F.lit(0))
@@ -186,5 +193,6 @@ class _Walk:
             F.lead("first_row").over(slices).alias("row_after"),
             before("size").alias("rows_before"),
             F.sum("size").over(whole_key).alias("all_rows"),
+            *(F.last(f"first_{name}", True).over(later).alias(f"{name}_after") for name in self.upcoming),
             *(before(name).alias(f"{name}_before") for name in self.running),
         )

@@ -7,7 +7,7 @@ from spokehouse.functions.geo import metres_to, on_earth
 from spokehouse.functions.times import parse_time
 from spokehouse.operators import feed
 from spokehouse.operators.proximity import dense_places, linked_places, nearest, pairs_within
-from spokehouse.operators.rows import least_per_key, with_computed
+from spokehouse.operators.rows import least_per_key, lookup, with_computed
 from spokehouse.operators.timeline import Timeline
 from spokehouse.schemas import PLACE
 from spokehouse.session import checkpointed, materialized
@@ -102,7 +102,7 @@ def hotspots(vehicles: DataFrame, radius: float, least_neighbors: int) -> DataFr
     judged = checkpointed(dense_places(places, "network_id", radius, least_neighbors + 1))
     linked = checkpointed(linked_places(judged.where("is_dense"), "network_id", radius))
     names = linked.groupBy("network_id", "cluster").agg(F.min("first_id").alias("hotspot_id"))
-    cores = linked.join(names, ["network_id", "cluster"]).select(*place, "hotspot_id")
+    cores = lookup(linked, names, ["network_id", "cluster"]).select(*place, "hotspot_id")
     borders = (
         pairs_within(judged.where("NOT is_dense").select(place), cores, "network_id", radius)
         .groupBy(place)
@@ -111,6 +111,6 @@ def hotspots(vehicles: DataFrame, radius: float, least_neighbors: int) -> DataFr
     roles = cores.withColumn("role", F.lit("core")).unionByName(
         borders.withColumn("role", F.lit("border"))
     )
-    return vehicles.join(roles, place, "left").selectExpr(
+    return lookup(vehicles, roles, place, "left").selectExpr(
         *VEHICLE, "coalesce(role, 'noise') AS role", "hotspot_id"
     )

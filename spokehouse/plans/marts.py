@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from spokehouse.functions.times import DAY, period_start
 from spokehouse.operators import marts
-from spokehouse.operators.rows import greatest_per_key
+from spokehouse.operators.rows import lookup, newest_per_key
 from spokehouse.plans import staging
 from spokehouse.schemas import READING_KEY
-from spokehouse.session import cached, run_together
+from spokehouse.session import run_together, workspace
 from spokehouse.sources.serving import ServingSchema
 from spokehouse.sources.table import Table
 from spokehouse.sources.warehouse import STAGING_TABLE, Warehouse
@@ -108,19 +108,23 @@ def update_velocity(
     out again, from the day of their earliest one on. Their last reading before that day comes
     along as a predecessor. Days before the earliest change are not rewritten.
     """
-    key, day = list(key), period_start("reported_at", DAY)
-    known = staged.select(*READING_KEY).distinct()
-    with cached(incoming.join(known, list(READING_KEY), "left_anti")) as new:
-        changed_days = velocity.days_of(new.select(day.alias("date")))
+    days = velocity.days_of(incoming.select(F.col("reported_at").alias("date")))
+    if not days:
+        return
+    recent = staged.where(F.col("reported_at") >= F.lit(f"{days[0]}T00:00:00Z").cast("timestamp"))
+    with workspace(velocity.spark) as keep:
+        new = keep(lookup(incoming, recent.select(*READING_KEY).distinct(), READING_KEY, "left_anti"))
+        changed = keep(new.groupBy(*key).agg(period_start(F.min("reported_at"), DAY).alias("since")))
+        changed_days = velocity.days_of(changed.select(F.col("since").alias("date")))
         if not changed_days:
             return
-        changed = new.groupBy(*key).agg(F.min(day).alias("since"))
-        history = staged.unionByName(new).join(changed, key)
-        predecessors = greatest_per_key(
-            history.where("reported_at < since"), key, marts.READING_ORDER
+        earlier = lookup(staged, changed, key).where("reported_at < since")
+        affected = keep(
+            lookup(recent.unionByName(new), changed, key)
+            .where("reported_at >= since")
+            .unionByName(newest_per_key(earlier, key, marts.READING_ORDER))
         )
-        affected = history.where("reported_at >= since").unionByName(predecessors)
-        days = velocity.days(since=changed_days[0])
-        held = velocity.read(days).join(changed, key, "left")
+        rewritten = velocity.days(since=changed_days[0])
+        held = lookup(velocity.read(rewritten), changed, key, "left")
         unaffected = held.where("since IS NULL OR date < since").drop("since")
-        velocity.replace(marts.station_velocity(affected, key).unionByName(unaffected), days)
+        velocity.replace(marts.station_velocity(affected, key).unionByName(unaffected), rewritten)

@@ -23,6 +23,8 @@ _SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Split a skewed join even when the next step would have reused its partitioning.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Recording the Python call site of every column costs more than building the column.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
@@ -66,13 +68,21 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def materialized(rows: DataFrame) -> DataFrame:
-    """Like ``checkpointed``, through compressed Parquet: slower to start, cheaper when large."""
-    path = f"{scratch_folder(rows.sparkSession, 'rows')}/data"
+def materialized(rows: DataFrame, folder: str | None = None) -> DataFrame:
+    """Like ``checkpointed``, through Parquet: slower to start, but compressed and of known size."""
+    path = f"{folder or scratch_folder(rows.sparkSession, 'rows')}/{uuid.uuid4().hex[:12]}"
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def workspace(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Give a ``materialized`` whose files are removed after the block, for jobs that recur."""
+    path = f"{_shared_folder(spark)}/work-{uuid.uuid4().hex[:12]}"
+    with Files(spark, path).folder_for_block(path):
+        yield lambda rows: materialized(rows, path)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors for the length of a block; lost parts are recomputed."""

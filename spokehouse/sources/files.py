@@ -1,6 +1,8 @@
 """The few file operations that DataFrame readers and writers don't offer."""
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -35,10 +37,22 @@ class Files:
 
     def make_temporary_folder(self, path: str) -> None:
         """Create a folder that doesn't exist yet, and have it removed when the JVM exits."""
+        self._make_new_folder(path)
+        self._system.deleteOnExit(self._path(path))
+
+    @contextmanager
+    def folder_for_block(self, path: str) -> Iterator[None]:
+        """Create a folder that doesn't exist yet, and remove it when the block ends."""
+        self._make_new_folder(path)
+        try:
+            yield
+        finally:
+            self._system.delete(self._path(path), True)
+
+    def _make_new_folder(self, path: str) -> None:
         if self.exists(path):
             raise FileExistsError(path)
         self.make_folder(path)
-        self._system.deleteOnExit(self._path(path))
 
     def move(self, source: str, target: str) -> None:
         """Rename ``source`` to ``target``, which must not exist."""

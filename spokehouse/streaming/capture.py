@@ -10,7 +10,7 @@ from pyspark.sql.types import BooleanType, StringType, StructField, StructType
 
 from spokehouse.functions.times import HOUR, parse_time, period_start, utc_date
 from spokehouse.operators import changes
-from spokehouse.operators.rows import join_null_safe
+from spokehouse.operators.rows import lookup
 from spokehouse.operators.staging import with_instants
 from spokehouse.schemas import LAKE_FILE, MESSAGES, READING_KEY, STORE
 from spokehouse.sources.files import Files
@@ -150,7 +150,7 @@ class ArchiveAudit:
         landed = ledger.where("msg_offset IS NULL").selectExpr(*self._MATCH, "true AS landed")
         sent = ledger.where("msg_offset IS NOT NULL")
         counts = (
-            join_null_safe(sent, landed.distinct(), self._MATCH, "left")
+            lookup(sent, landed.distinct(), self._MATCH, "left")
             .groupBy(utc_date("reported_at").alias("date"), "city", "sent_hour")
             .agg(
                 F.expr("count(*) AS messages"),

@@ -8,6 +8,7 @@ import re
 import pytest
 
 from spokehouse.operators import activity, availability, changes, feed, marts
+from spokehouse.operators.rows import lookup
 from spokehouse.session import checkpointed, materialized, scratch_folder
 from spokehouse.sources.dataset import load
 
@@ -31,7 +32,6 @@ def staged(spark, small_sample):
     "operator",
     [
         marts.station_velocity,
-        marts.station_health_latest,
         activity.truck_visits,
         availability.station_history,
         availability.stockout_episodes,
@@ -52,6 +52,17 @@ def test_the_newest_reading_is_picked_before_the_shuffle(staged):
     assert "partial_max" in plan_of(marts.station_health_latest(staged))
 
 
+def test_a_lookup_into_an_aggregate_is_split_when_skewed(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1k")
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k")
+    rows = session.range(0, 20_000, 1, 4).selectExpr("id", "IF(id % 50 = 0, id, 1) AS key")
+    joined = lookup(rows, rows.groupBy("key").count(), ["key"])
+    assert len(joined.collect()) == 20_000
+    assert "skew=true" in plan_of(joined)
+
+
 def test_time_filters_and_columns_reach_the_scan(staged):
     plan = plan_of(marts.hourly_baseline(staged, dt.date(2025, 3, 31)))
     assert "LessThan(reported_at," in plan

@@ -45,11 +45,13 @@ def test_walk(either_spark, rows):
         values = [None, *(row["value"] for row in sequence), None]
         for position, row in enumerate(sequence, 1):
             around = {"prev_value": values[position - 1], "next_value": values[position + 1]}
+            around["upcoming_value"] = next(filter(None, values[position + 1 :]), None)
             running = sum(value or 0 for value in values[: position + 1])
             counts = {"running_value": running, "position": position, "length": len(sequence)}
             expected.append(row | around | counts)
     timeline = Timeline.of(frame(either_spark, SCHEMA, rows).repartition(4), ["key"])
-    walked = timeline.walk(["time"], previous=["value"], following=["value"], running=["value"], numbered=True)
+    everything = dict.fromkeys(["previous", "following", "upcoming", "running"], ["value"])
+    walked = timeline.walk(["time"], **everything, numbered=True)
     assert_same_rows(walked.rows(), expected)
 
 
