@@ -1,3 +1 @@
 """Bike-share station analytics on Spark, from landed feed responses to published marts."""
-
-__version__ = "0.1.0"

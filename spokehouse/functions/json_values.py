@@ -15,6 +15,7 @@ _INTEGER_TEXT = r"^ *[+-]?[0-9]+ *\z"
 _DECIMAL_TEXT = r"^ *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *\z"
 _TRUE_WORDS = ("true", "t", "yes", "y", "on", "1")
 _FALSE_WORDS = ("false", "f", "no", "n", "off", "0")
+_NON_FINITE_WORDS = ("NaN", "Infinity", "-Infinity")
 
 # Spark's parsers stop after the first JSON value and ignore what follows. Text is therefore
 # parsed as the first element of an array, whose second element must be this mark.
@@ -98,6 +99,11 @@ def is_whole_number(value: str) -> str:
     return f"(schema_of_variant({value}) <=> 'BIGINT' OR {is_number(value)} AND {no_fraction})"
 
 
+def is_double(value: str) -> str:
+    """A JSON number, or one of the strings that stand for the doubles JSON has no number for."""
+    return f"({is_number(value)} OR coalesce(CAST({value} AS STRING) IN {_NON_FINITE_WORDS}, false))"
+
+
 def is_string_array(value: str) -> str:
     items = f"try_cast({value} AS array<variant>)"
     return f"coalesce(forall({items}, item -> {is_string('item')}), false)"
@@ -138,7 +144,7 @@ def strictly(value: str, sql_type: str) -> str:
     tests = {
         "string": is_string,
         "boolean": is_boolean,
-        "double": is_number,
+        "double": is_double,
         "int": is_whole_number,
         "bigint": is_whole_number,
     }

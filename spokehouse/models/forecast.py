@@ -74,6 +74,7 @@ def _with_features(hours: DataFrame) -> DataFrame:
         bikes, readings = (f"sum({name}) {earlier_days(*same)}" for name in ("bikes", "readings"))
         return f"coalesce(({bikes} - {readings} * baseline) / ({readings} + {_PRIOR_READINGS}), 0)"
 
+    baseline = f"try_divide(sum(bikes) {earlier_days()}, sum(readings) {earlier_days()})"
     state = "named_struct('clock', clock, 'actual', actual, 'lift', any_day_lift)"
     return (
         hours.withColumns(
@@ -85,7 +86,7 @@ def _with_features(hours: DataFrame) -> DataFrame:
                 "actual": F.try_divide("bikes", "readings"),
             }
         )
-        .selectExpr("*", f"try_divide(sum(bikes) {earlier_days()}, sum(readings) {earlier_days()}) AS baseline")
+        .selectExpr("*", f"{baseline} AS baseline")
         .selectExpr(
             "*", f"{lift('hour')} AS any_day_lift", f"{lift('hour', 'weekend')} AS same_day_lift"
         )

@@ -44,7 +44,7 @@ def fit_logistic(tallies: DataFrame, features: Sequence[str], trials: str, event
     Features should vary by a few units. They are rounded to a fine grid and the counts summed per
     grid point, so MLlib's iterations run over a table that hardly grows with the data.
     """
-    grid_point = [F.expr(f"rint({name} / {_FEATURE_STEP}D) * {_FEATURE_STEP}D AS {name}") for name in features]
+    grid_point = [(F.rint(F.col(name) / _FEATURE_STEP) * _FEATURE_STEP).alias(name) for name in features]
     weighted = checkpointed(
         tallies.groupBy(grid_point)
         .agg(F.sum(trials).alias("trials"), F.sum(events).alias("events"))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from spokehouse.functions.kernels import nearest_profiles, with_cells_to_search, with_nearest_pivot
 from spokehouse.models.profiles import representative_profiles
 from spokehouse.schemas import STATION
-from spokehouse.session import checkpointed, max_group_rows
+from spokehouse.session import checkpointed, max_group_rows, shuffle_tasks
 
 # Twice the upper limit may be drawn, which makes 6 MB to broadcast.
 _LEAST_PIVOTS, _MOST_PIVOTS = 32, 32_768
@@ -28,7 +28,6 @@ def similar_stations(profiles: DataFrame, count: int = 5, thoroughness: float =
     profiles = checkpointed(profiles.select(*STATION, "profile"))
     wanted = min(max(math.isqrt(profiles.count()), _LEAST_PIVOTS), _MOST_PIVOTS)
     pivots = spark.sparkContext.broadcast(representative_profiles(profiles, wanted)[0])
-    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     located = checkpointed(
         profiles.mapInPandas(
             lambda batches: (with_nearest_pivot(batch, pivots.value) for batch in batches), _LOCATED
@@ -51,7 +50,7 @@ def similar_stations(profiles: DataFrame, count: int = 5, thoroughness: float =
     members, member_blocks = _in_blocks(findable, "member_block")
     task = ["cell", "searcher_block", "member_block"]
     sides = [
-        rows.join(other_blocks, "cell").repartition(tasks, *task).groupBy(task)
+        rows.join(other_blocks, "cell").repartition(shuffle_tasks(spark), *task).groupBy(task)
         for rows, other_blocks in ((searchers, member_blocks), (members, searcher_blocks))
     ]
     pairs = sides[0].cogroup(sides[1]).applyInPandas(

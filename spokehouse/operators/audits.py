@@ -1,10 +1,11 @@
 """Data tests and reconciliations between the stages of the system."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spokehouse.functions.geo import on_earth
-from spokehouse.functions.times import elapsed, parse_time, utc_date
+from spokehouse.functions.times import HOUR, elapsed, parse_time, period_start, utc_date
+from spokehouse.operators.changes import unwrap
 from spokehouse.operators.marts import with_bike_changes
 from spokehouse.operators.rows import lookup
 from spokehouse.operators.staging import high_water_mark, with_instants
@@ -135,3 +136,78 @@ def stalled_stations(batches: DataFrame, least_batches: int = 4) -> DataFrame:
         .where(F.col("batches") >= least_batches)
         .withColumn("stale_minutes", elapsed("reported_at", "last_polled"))
     )
+
+
+def change_stream_health(messages: DataFrame) -> DataFrame:
+    """Per hour of sending: messages of each kind, redeliveries, and the delay since the commit.
+
+    A redelivery is a change whose whole value came before under a lower offset. Values are
+    compared by their digest, so only that is shuffled.
+    """
+    kinds = {
+        "row": "new_rows",
+        "delete": "deletes",
+        "tombstone": "tombstones",
+        "other_table": "other_tables",
+        "damaged": "damaged",
+    }
+    sent = materialized(
+        unwrap(messages).select(
+            "msg_offset",
+            "kind",
+            period_start("sent_at", HOUR).alias("sent_hour"),
+            F.expr("(unix_millis(sent_at) - CAST(ts_ms AS DOUBLE)) / 1000 AS delay"),
+            F.expr("IF(op IS NULL, NULL, unhex(md5(msg_value))) AS digest"),
+        )
+    )
+    first_deliveries = (
+        sent.where("digest IS NOT NULL")
+        .groupBy("digest")
+        .agg(F.min_by("sent_hour", "msg_offset").alias("sent_hour"))
+        .groupBy("sent_hour")
+        .agg(F.count("*").alias("firsts"))
+    )
+    hours = sent.groupBy("sent_hour").agg(
+        *(F.count_if(F.col("kind") == kind).alias(name) for kind, name in kinds.items()),
+        F.avg("delay").alias("avg_delay_seconds"),
+        F.max("delay").alias("max_delay_seconds"),
+    )
+    return hours.join(first_deliveries, "sent_hour", "left").selectExpr(
+        *hours.columns, "new_rows + deletes - coalesce(firsts, 0) AS redelivered"
+    )
+
+
+def city_spellings(staged: DataFrame) -> DataFrame:
+    """Cities that the marts split in two, because of case, surrounding spaces or Unicode form.
+
+    ``usual_spelling`` is the one with the most readings.
+    """
+    spellings = (
+        staged.groupBy("city")
+        .agg(F.count("*").alias("readings"), F.count_distinct("station_id").alias("stations"))
+        .withColumn("folded", F.collate(F.trim("city"), "UNICODE_CI"))
+    )
+    same_city = Window.partitionBy("folded")
+    usual = F.first("city").over(same_city.orderBy(F.desc("readings"), "city"))
+    return (
+        spellings.withColumns({"usual_spelling": usual, "spellings": F.count("*").over(same_city)})
+        .where("spellings > 1")
+        .select("usual_spelling", "city", "readings", "stations")
+    )
+
+
+def clock_offsets(staged: DataFrame, tolerance_minutes: float = 30) -> DataFrame:
+    """Stations whose freshest reading was still far from the time of its poll.
+
+    A slow feed delays only some readings, but a wrong clock shifts them all, so the least delay
+    measures the clock. ``offset_minutes`` is positive if it runs ahead. Such a station lifts the
+    high-water mark, and so makes loads skip the readings of all others.
+    """
+    return (
+        staged.groupBy(*STATION)
+        .agg(
+            F.count("*").alias("readings"),
+            F.max(elapsed("ingestion_timestamp", "reported_at")).alias("offset_minutes"),
+        )
+        .where(F.abs("offset_minutes") > tolerance_minutes)
+    )

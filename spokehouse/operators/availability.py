@@ -51,6 +51,32 @@ def station_history(staged: DataFrame) -> DataFrame:
     )
 
 
+def network_growth(staged: DataFrame, silent_days: int = 3) -> DataFrame:
+    """Per city and date on which its network changed: stations opened, closed and then in service.
+
+    A station opens on the date of its first reading. It closes the day after its last, provided
+    that its city went on reporting for at least ``silent_days`` more.
+    """
+    date = utc_date("reported_at")
+    cohorts = (
+        staged.groupBy(*STATION)
+        .agg(F.min(date).alias("first_day"), F.max(date).alias("last_day"))
+        .groupBy("city", "first_day", "last_day")
+        .agg(F.count("*").alias("stations"))
+    )
+    silence = F.datediff(F.max("last_day").over(Window.partitionBy("city")), "last_day")
+    events = "stack(2, first_day, stations, 0L, date_add(last_day, 1), 0L, IF(is_gone, stations, 0L))"
+    so_far = Window.partitionBy("city").orderBy("date")
+    return (
+        cohorts.withColumn("is_gone", silence >= silent_days)
+        .selectExpr("city", f"{events} AS (date, opened, closed)")
+        .groupBy("city", "date")
+        .agg(F.sum("opened").alias("opened"), F.sum("closed").alias("closed"))
+        .where("opened + closed > 0")
+        .withColumn("in_service", F.expr("sum(opened - closed)").over(so_far))
+    )
+
+
 def stockout_episodes(staged: DataFrame) -> DataFrame:
     """Each unbroken period in which a station was empty, or full; the last may still be open."""
     episodes = (

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from spokehouse.functions import json_values as js
 from spokehouse.functions.times import format_time, parse_time
 from spokehouse.operators.rows import with_computed
-from spokehouse.schemas import LAKE_FILE, READING_KEY
+from spokehouse.schemas import LAKE_FILE, READING_KEY, TIMES
 
 SOURCE_SCHEMA, SOURCE_TABLE = "bikeshare", "stations"
 TOPIC = f"pg.{SOURCE_SCHEMA}.{SOURCE_TABLE}"
@@ -53,8 +53,7 @@ def _with_schema(fields: list[dict], payload: Column) -> Column:
 
 def times_as_text(stored: DataFrame) -> DataFrame:
     """Store rows as messages and the lake hold them, with both times as ISO-8601 text."""
-    times = ("reported_at", "ingestion_timestamp")
-    return stored.withColumns({name: format_time(name) for name in times})
+    return stored.withColumns({name: format_time(name) for name in TIMES})
 
 
 def encode(stored: DataFrame, op: str, at: dt.datetime) -> DataFrame:

@@ -15,7 +15,7 @@ from spokehouse.functions.geo import AXES, EARTH_RADIUS, metres_to, with_point
 from spokehouse.operators.components import connected_components
 from spokehouse.operators.rows import lookup
 from spokehouse.schemas import PLACE
-from spokehouse.session import checkpointed
+from spokehouse.session import checkpointed, shuffle_tasks
 
 # Rows of one grid cube that one task compares with the rows around it.
 _BLOCK_ROWS = 256
@@ -67,9 +67,8 @@ def pairs_within(left: DataFrame, right: DataFrame, group: str, radius: float) -
     )
     block = [*cube, "block"]
     # A fixed number of tasks, because few rows go into this join and many come out.
-    tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
-        probes.repartition(tasks, *block)
+        probes.repartition(shuffle_tasks(left.sparkSession), *block)
         .join(_as_other(members, *block), block)
         .withColumn("metres", metres_to("other_"))
         .where(F.col("metres") <= radius)

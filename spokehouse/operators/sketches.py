@@ -30,8 +30,10 @@ def daily_station_sketches(staged: DataFrame) -> DataFrame:
 def weekly_station_counts(sketches: DataFrame) -> DataFrame:
     """Distinct active and ever-empty stations over the seven dates up to each sketched day."""
     week = Window.partitionBy("city").orderBy(F.unix_date("date")).rangeBetween(-6, 0)
+    # An unmerged sketch estimates by the order in which it was filled. Merged with itself, it goes
+    # by its registers alone, so the layout of the table can't change the answer.
     estimates = [
-        F.hll_sketch_estimate(F.hll_union_agg(name).over(week)).alias(f"{name}_7d")
+        F.hll_sketch_estimate(F.hll_union_agg(F.hll_union(name, name)).over(week)).alias(f"{name}_7d")
         for name in ("active", "ever_empty")
     ]
     return sketches.select("city", "date", "readings", *estimates)

@@ -7,10 +7,9 @@ from pyspark.sql import functions as F
 
 from spokehouse.functions.times import parse_time
 from spokehouse.operators.rows import lookup, with_computed
-from spokehouse.schemas import STAGING
+from spokehouse.schemas import STAGING, TIMES
 
 MERGE_KEY = ("station_id", "reported_at")
-_TIMES = ("reported_at", "ingestion_timestamp")
 
 
 def with_instants(lake: DataFrame, times: Sequence[str] = ("reported_at",)) -> DataFrame:
@@ -20,12 +19,12 @@ def with_instants(lake: DataFrame, times: Sequence[str] = ("reported_at",)) -> D
 
 def stage(lake: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """The ten staging columns, and those in ``keep``, of the rows whose two times are readable."""
-    return with_instants(lake, _TIMES).select(*STAGING.names, *keep)
+    return with_instants(lake, TIMES).select(*STAGING.names, *keep)
 
 
 def unreadable_rows(lake: DataFrame) -> DataFrame:
     """The rows that ``stage`` leaves out, unchanged."""
-    reported, ingested = (parse_time(name) for name in _TIMES)
+    reported, ingested = (parse_time(name) for name in TIMES)
     return lake.where(reported.isNull() | ingested.isNull())
 
 

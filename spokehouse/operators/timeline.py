@@ -16,11 +16,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spokehouse.operators.rows import lookup
-from spokehouse.session import materialized, max_group_rows
+from spokehouse.session import materialized, max_group_rows, shuffle_tasks
 
 # A key outside the largest 10,000 holds under 0.01% of the rows, which a plain window can take.
 _MAX_CROWDED_KEYS = 10_000
 _MIN_TASKS = 16
+_SO_FAR = "ROWS UNBOUNDED PRECEDING"
+_WHOLE = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
 
 
 def crowded_key_test(rows: DataFrame, key: Sequence[str]) -> Column | None:
@@ -32,7 +34,7 @@ def crowded_key_test(rows: DataFrame, key: Sequence[str]) -> Column | None:
     largest = large.orderBy(F.desc("size")).limit(_MAX_CROWDED_KEYS).collect()
     if not largest:
         return None
-    share = rows.count() / max(int(spark.conf.get("spark.sql.shuffle.partitions")), _MIN_TASKS)
+    share = rows.count() / max(shuffle_tasks(spark), _MIN_TASKS)
     crowded = [row.digest for row in largest if row.size > share]
     return digest.isin(crowded) if crowded else None
 
@@ -92,19 +94,19 @@ class Timeline:
         next run for each name in ``following``.
         """
         starts = (
-            self.apply(lambda rows: rows.withColumn("state", F.struct(*same)))
-            .walk(order, previous=["state"], numbered=True)
+            self.apply(lambda rows: rows.withColumn("_state", F.struct(*same)))
+            .walk(order, previous=["_state"], numbered=True)
             .apply(
-                lambda rows: rows.where("NOT state <=> prev_state")
-                .withColumnsRenamed({"position": "start", "length": "key_rows"})
-                .drop("state", "prev_state")
+                lambda rows: rows.where("NOT _state <=> prev__state")
+                .withColumnsRenamed({"position": "_start", "length": "_rows"})
+                .drop("_state", "prev__state")
             )
         )
-        run_rows = F.expr("coalesce(next_start, key_rows + 1) - start")
-        return starts.walk(["start"], following=["start", *following], numbered=True).apply(
+        run_rows = F.expr("coalesce(next__start, _rows + 1) - _start")
+        return starts.walk(["_start"], following=["_start", *following], numbered=True).apply(
             lambda rows: rows.withColumn("run_rows", run_rows)
             .withColumnRenamed("position", "run_number")
-            .drop("start", "next_start", "key_rows", "length")
+            .drop("_start", "next__start", "_rows", "length")
         )
 
 
@@ -119,80 +121,74 @@ class _Walk:
     numbered: bool
 
     def in_one_window(self, rows: DataFrame) -> DataFrame:
-        return rows.selectExpr("*", *self._window_columns(self.key, self.numbered))
+        numbers = self._numbering(self.key, "position", "length") if self.numbered else []
+        return rows.selectExpr("*", *self._neighbors(self.key), *numbers)
 
     def in_slices(self, rows: DataFrame) -> DataFrame:
         # The source partition breaks ties, so that even identical rows spread over slices. The
         # slices are written once, because both readers below must see the same cut.
         sliced = materialized(
-            rows.withColumn("origin", F.spark_partition_id())
-            .repartitionByRange(*self.key, *self.order, "origin")
-            .withColumn("slice", F.spark_partition_id())
-            .drop("origin")
+            rows.withColumn("_origin", F.spark_partition_id())
+            .repartitionByRange(*self.key, *self.order, "_origin")
+            .select(*rows.columns, F.spark_partition_id().alias("_slice"))
+        )
+        slice_key = [*self.key, "_slice"]
+        local = sliced.selectExpr(
+            "*", *self._neighbors(slice_key), *self._numbering(slice_key, "_nth", "_slice_rows")
         )
-        slice_key = [*self.key, "slice"]
-        local = sliced.selectExpr("*", *self._window_columns(slice_key, numbered=True))
-        # Ranges are contiguous, so there are at most (partitions + crowded keys) borders.
-        joined = lookup(local, F.broadcast(self._borders(sliced)), slice_key)
         columns = [
-            *(
-                f"IF(position = 1, row_before.{name}, prev_{name}) AS prev_{name}"
-                for name in self.previous
-            ),
-            *(
-                f"IF(position = length, row_after.{name}, next_{name}) AS next_{name}"
-                for name in self.following
-            ),
-            *(f"coalesce(upcoming_{name}, {name}_after) AS upcoming_{name}" for name in self.upcoming),
-            *(f"running_{name} + {name}_before AS running_{name}" for name in self.running),
+            *(f"IF(_nth = 1, _row_before.{n}, prev_{n}) AS prev_{n}" for n in self.previous),
+            *(f"IF(_nth = _slice_rows, _row_after.{n}, next_{n}) AS next_{n}" for n in self.following),
+            *(f"coalesce(upcoming_{n}, _{n}_after) AS upcoming_{n}" for n in self.upcoming),
+            *(f"running_{n} + _{n}_before AS running_{n}" for n in self.running),
         ]
         if self.numbered:
-            columns += ["position + rows_before AS position", "all_rows AS length"]
+            columns += ["_nth + _rows_before AS position", "_key_rows AS length"]
+        # Ranges are contiguous, so there are at most (partitions + crowded keys) borders.
+        joined = lookup(local, F.broadcast(self._borders(sliced)), slice_key)
         return joined.selectExpr(*rows.columns, *columns)
 
-    def _window_columns(self, partition: Sequence[str], numbered: bool) -> list[str]:
-        window = f"PARTITION BY {', '.join(partition)} ORDER BY {', '.join(self.order)}"
-        so_far = f"{window} ROWS UNBOUNDED PRECEDING"
-        columns = [
-            *(f"lag({name}) OVER ({window}) AS prev_{name}" for name in self.previous),
-            *(f"lead({name}) OVER ({window}) AS next_{name}" for name in self.following),
-            *(f"lead({name}) IGNORE NULLS OVER ({window}) AS upcoming_{name}" for name in self.upcoming),
-            *(
-                f"coalesce(sum({name}) OVER ({so_far}), 0) AS running_{name}"
-                for name in self.running
-            ),
+    def _window(self, partition: Sequence[str], frame: str = "") -> str:
+        return f"OVER (PARTITION BY {', '.join(partition)} ORDER BY {', '.join(self.order)} {frame})"
+
+    def _neighbors(self, partition: Sequence[str]) -> list[str]:
+        window, so_far = self._window(partition), self._window(partition, _SO_FAR)
+        return [
+            *(f"lag({n}) {window} AS prev_{n}" for n in self.previous),
+            *(f"lead({n}) {window} AS next_{n}" for n in self.following),
+            *(f"lead({n}) IGNORE NULLS {window} AS upcoming_{n}" for n in self.upcoming),
+            *(f"coalesce(sum({n}) {so_far}, 0) AS running_{n}" for n in self.running),
         ]
-        if numbered:
-            whole = f"{window} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
-            columns.append(f"count(*) OVER ({so_far}) AS position")
-            columns.append(f"count(*) OVER ({whole}) AS length")
-        return columns
+
+    def _numbering(self, partition: Sequence[str], position: str, length: str) -> list[str]:
+        frames = {position: _SO_FAR, length: _WHOLE}
+        return [f"count(*) {self._window(partition, frame)} AS {name}" for name, frame in frames.items()]
 
     def _borders(self, sliced: DataFrame) -> DataFrame:
         """For each slice of a key, the rows next to it and the totals of the slices before it."""
         row = F.struct(*self.order)
-        ends = sliced.groupBy(*self.key, "slice").agg(
-            F.min(row).alias("first_row"),
-            F.max(row).alias("last_row"),
-            F.count("*").alias("size"),
+        ends = sliced.groupBy(*self.key, "_slice").agg(
+            F.min(row).alias("_first"),
+            F.max(row).alias("_last"),
+            F.count("*").alias("_size"),
             *(F.min(F.when(F.isnotnull(name), row))[name].alias(f"first_{name}") for name in self.upcoming),
             *(F.sum(name).alias(name) for name in self.running),
         )
         whole_key = Window.partitionBy(*self.key)
-        slices = whole_key.orderBy("slice")
+        slices = whole_key.orderBy("_slice")
         earlier = slices.rowsBetween(Window.unboundedPreceding, -1)
-        later = whole_key.orderBy(F.desc("slice")).rowsBetween(Window.unboundedPreceding, -1)
+        later = whole_key.orderBy(F.desc("_slice")).rowsBetween(Window.unboundedPreceding, -1)
 
         def before(name: str) -> Column:
             return F.coalesce(F.sum(name).over(earlier), F.lit(0))
 
         return ends.select(
             *self.key,
-            "slice",
-            F.lag("last_row").over(slices).alias("row_before"),
-            F.lead("first_row").over(slices).alias("row_after"),
-            before("size").alias("rows_before"),
-            F.sum("size").over(whole_key).alias("all_rows"),
-            *(F.last(f"first_{name}", True).over(later).alias(f"{name}_after") for name in self.upcoming),
-            *(before(name).alias(f"{name}_before") for name in self.running),
+            "_slice",
+            F.lag("_last").over(slices).alias("_row_before"),
+            F.lead("_first").over(slices).alias("_row_after"),
+            before("_size").alias("_rows_before"),
+            F.sum("_size").over(whole_key).alias("_key_rows"),
+            *(F.last(f"first_{name}", True).over(later).alias(f"_{name}_after") for name in self.upcoming),
+            *(before(name).alias(f"_{name}_before") for name in self.running),
         )

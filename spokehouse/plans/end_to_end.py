@@ -8,8 +8,9 @@ from spokehouse.plans import ingestion, marts, staging
 from spokehouse.schemas import MESSAGES
 from spokehouse.sources import topic
 from spokehouse.sources.lake import read_lake
+from spokehouse.sources.logs import FailureLog
 from spokehouse.sources.serving import ServingSchema
-from spokehouse.sources.stores import FailureLog, ParquetStore
+from spokehouse.sources.stores import ParquetStore
 from spokehouse.sources.warehouse import Warehouse
 from spokehouse.streaming import capture
 from spokehouse.streaming.runner import drain, follow_folder

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from spokehouse.operators import audits
 from spokehouse.queries.inputs import staged
-from spokehouse.sources.dataset import load
+from spokehouse.sources.dataset import load, load_documents
 
 
 def reading_quality(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,3 +31,18 @@ def station_id_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
 def stalled_stations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stations that are still listed but keep repeating an old reading."""
     return audits.stalled_stations(load(spark, data_dir, "snapshot_batches"))
+
+
+def change_stream_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly volume, damage, redeliveries and delay of the change stream."""
+    return audits.change_stream_health(load_documents(spark, data_dir, "change_messages"))
+
+
+def city_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cities that appear under several spellings, and so are split in every mart."""
+    return audits.city_spellings(staged(spark, data_dir))
+
+
+def clock_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stations whose clocks run ahead or behind, and by how much."""
+    return audits.clock_offsets(staged(spark, data_dir))

@@ -1,5 +1,6 @@
 """DuckDB SQL for the data tests and reconciliations."""
 
+from spokehouse.queries.capture_sql import DECODED_MESSAGES
 from spokehouse.queries.inputs_sql import KEY, LAKE_WITH_INSTANTS, instant
 
 READING_QUALITY = f"""
@@ -60,3 +61,28 @@ FROM (SELECT * REPLACE ({instant("reported_at")} AS reported_at) FROM snapshot_b
 WHERE city IS NOT NULL AND station_id IS NOT NULL AND reported_at IS NOT NULL
   AND ingestion_timestamp IS NOT NULL
 GROUP BY {KEY} HAVING batches >= 4"""
+
+CHANGE_STREAM_HEALTH = f"""
+SELECT date_trunc('hour', sent_at) AS sent_hour, count(*) FILTER (is_change AND op != 'd') AS new_rows,
+       count(*) FILTER (is_change AND op = 'd') AS deletes, count(*) - count(msg_value) AS tombstones,
+       count(*) FILTER (source_table != 'stations') AS other_tables,
+       count(*) - new_rows - deletes - tombstones - other_tables AS damaged,
+       avg(delay) FILTER (is_change) AS avg_delay_seconds,
+       max(delay) FILTER (is_change) AS max_delay_seconds,
+       count(*) FILTER (is_change AND msg_offset > first_offset) AS redelivered
+FROM (SELECT *, (epoch_ms(sent_at) - ts_ms) / 1000 AS delay,
+             min(msg_offset) OVER (PARTITION BY msg_value) AS first_offset
+      FROM ({DECODED_MESSAGES}))
+GROUP BY sent_hour"""
+
+CITY_SPELLINGS = """
+SELECT first(city) OVER (same_city ORDER BY readings DESC, city) AS usual_spelling, *
+FROM (SELECT city, count(*) AS readings, count(DISTINCT station_id) AS stations
+      FROM staged_readings GROUP BY city)
+WINDOW same_city AS (PARTITION BY lower(nfc_normalize(trim(city, ' '))))
+QUALIFY count(*) OVER same_city > 1"""
+
+CLOCK_OFFSETS = """
+SELECT city, station_id, count(*) AS readings,
+       -min(epoch_us(ingestion_timestamp) - epoch_us(reported_at)) / 6e7 AS offset_minutes
+FROM staged_readings GROUP BY ALL HAVING abs(offset_minutes) > 30"""

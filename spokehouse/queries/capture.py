@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from spokehouse.functions.times import parse_time
 from spokehouse.operators import changes
 from spokehouse.queries.inputs import recorded_messages
-from spokehouse.schemas import COUNTS, LAKE_FILE, READING_KEY
+from spokehouse.schemas import COUNTS, READING_KEY
 from spokehouse.session import scratch_folder
 from spokehouse.sources.dataset import load, load_documents
 from spokehouse.sources.lake import RECORDS_PER_FILE, read_lake

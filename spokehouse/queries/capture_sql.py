@@ -25,7 +25,7 @@ def _row_field(name: str) -> str:
     return string(value)
 
 
-_DECODED = f"""
+DECODED_MESSAGES = f"""
 SELECT *, {instant("reported_at")} AS instant, coalesce(
     source_table = 'stations' AND op IN ('r', 'c', 'u', 'd')
     AND city IS NOT NULL AND station_id IS NOT NULL AND instant IS NOT NULL, false) AS is_change
@@ -37,7 +37,7 @@ FROM (SELECT *, {", ".join(f"{_row_field(name)} AS {name}" for name in _ROW_NAME
             FROM (SELECT *, {member(parsed("msg_value"), "payload")} AS envelope
                   FROM change_messages)))"""
 
-STATION_CHANGES = f"WITH decoded AS MATERIALIZED ({_DECODED}) FROM decoded WHERE is_change"
+STATION_CHANGES = f"WITH decoded AS MATERIALIZED ({DECODED_MESSAGES}) FROM decoded WHERE is_change"
 
 # Without the two messages, whose key order and spacing are free.
 SNAPSHOT_FIELDS = f"""
@@ -57,7 +57,7 @@ SELECT msg_offset, kind, if(is_change, op, NULL) AS op, {_KEY_FIELDS},
 FROM (SELECT *, CASE WHEN msg_value IS NULL THEN 'tombstone'
                      WHEN source_table != 'stations' THEN 'other_table'
                      WHEN NOT is_change THEN 'damaged' WHEN op = 'd' THEN 'delete' ELSE 'row' END AS kind
-      FROM ({_DECODED}))"""
+      FROM ({DECODED_MESSAGES}))"""
 
 CDC_STREAM = f"SELECT msg_offset, {STORE_COLUMNS}, op, {_FOLDER} FROM ({STATION_CHANGES})"
 

@@ -86,7 +86,7 @@ def _kept_kind(name: str) -> str:
     return f"CASE WHEN {is_number(value)} THEN to_json({whole_number(value)}) ELSE {value} END"
 
 
-_RENTAL_URIS = f"json_normalize({_object(member('more', 'rental_uris'))})"
+_RENTAL_URIS = f"json_normalize({_object(member('more', 'rental_uris'))})::JSON"
 _EXTRA_JSON = f"""CASE WHEN {has_type("more", "OBJECT")} THEN CAST(json_object(
     'uid', {string(member("more", "uid"))}, 'renting', {_kept_kind("renting")},
     'returning', {_kept_kind("returning")}, 'last_updated', {_kept_kind("last_updated")},

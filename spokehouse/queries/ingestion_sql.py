@@ -17,7 +17,8 @@ chosen AS (
     FROM (SELECT run_id, started_at, unnest(CASE
               WHEN coalesce(networks, '') = '' THEN (SELECT list(network_id) FROM default_networks)
               ELSE [trimmed FOR trimmed IN
-                    [regexp_replace(item, '^[\s\p{Z}]+|[\s\p{Z}]+$', '', 'g') FOR item IN split(networks, ',')]
+                    [regexp_replace(item, '^[\s\p{Z}]+|[\s\p{Z}]+$', '', 'g')
+                     FOR item IN split(networks, ',')]
                     IF trimmed != ''] END) AS network_id
           FROM ingest_runs)
     GROUP BY ALL)"""

@@ -12,6 +12,11 @@ def station_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return availability.station_history(staged(spark, data_dir))
 
 
+def network_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stations opened, closed and in service per city, on each date with a change."""
+    return availability.network_growth(staged(spark, data_dir))
+
+
 def reporting_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Holes in station histories, telling a silent station from a city-wide outage."""
     return availability.reporting_gaps(staged(spark, data_dir))

@@ -39,6 +39,18 @@ SELECT city, station_id, run AS version, name, latitude, longitude, slots, repor
        ended_at AS valid_to, readings
 FROM ({_runs(_DESCRIBED, "name, latitude, longitude, slots")})"""
 
+NETWORK_GROWTH = """
+WITH lives AS (
+    SELECT city, min(reported_at)::DATE AS first_day, max(reported_at)::DATE AS last_day
+    FROM staged_readings GROUP BY city, station_id),
+events AS (
+    SELECT city, first_day AS date, 1 AS step FROM lives
+    UNION ALL SELECT city, last_day + 1, -1 FROM lives
+    QUALIFY max(last_day) OVER (PARTITION BY city) - last_day >= 3)
+SELECT city, date, count(*) FILTER (step > 0) AS opened, count(*) FILTER (step < 0) AS closed,
+       sum(sum(step)) OVER (PARTITION BY city ORDER BY date)::BIGINT AS in_service
+FROM events GROUP BY city, date"""
+
 STOCKOUT_EPISODES = f"""
 SELECT city, station_id, reported_at AS started_at, status, ended_at, readings,
        (epoch_us(ended_at) - epoch_us(reported_at)) / 6e7 AS minutes
@@ -62,7 +74,8 @@ pieces AS (
     SELECT *, (least(epoch_us(held_until), epoch_us(date + 1))
                - greatest(epoch_us(reported_at), epoch_us(date))) / 6e7 AS held
     FROM (SELECT *, CAST(reported_at AS DATE) + unnest([0, 1]) AS date FROM holds))
-SELECT city, station_id, date, sum(held) AS covered_minutes, sum(held * free_bikes) / sum(held) AS avg_free_bikes,
+SELECT city, station_id, date, sum(held) AS covered_minutes,
+       sum(held * free_bikes) / sum(held) AS avg_free_bikes,
        sum(if(free_bikes = 0, held, 0)) AS empty_minutes, sum(if(empty_slots = 0, held, 0)) AS full_minutes
 FROM pieces WHERE held > 0 GROUP BY ALL"""
 
@@ -134,7 +147,8 @@ ANOMALY_BACKTEST = """
 SELECT city, station_id, date, count(*) AS scored, count(*) FILTER (score > 2 + 1e-9) AS flagged,
        max(score) AS max_z_score
 FROM (SELECT *, if(min(free_bikes) OVER earlier = max(free_bikes) OVER earlier, 0,
-                   abs(free_bikes - avg(free_bikes) OVER earlier) / stddev_samp(free_bikes) OVER earlier) AS score
+                   abs(free_bikes - avg(free_bikes) OVER earlier)
+                   / stddev_samp(free_bikes) OVER earlier) AS score
       FROM (SELECT *, CAST(reported_at AS DATE) AS date FROM staged_readings WHERE free_bikes IS NOT NULL)
       WINDOW earlier AS (PARTITION BY city, station_id, hour(reported_at) ORDER BY date
                          RANGE BETWEEN UNBOUNDED PRECEDING AND INTERVAL 1 DAY PRECEDING)
@@ -143,7 +157,8 @@ GROUP BY ALL"""
 
 EBIKE_SHARE = f"""
 SELECT city, CAST(reported_at AS DATE) AS date, count(*) AS readings, count(*) FILTER (reports) AS reporting,
-       sum(if(reports, ebikes, 0))::BIGINT AS total_ebikes, sum(if(reports, free_bikes, 0))::BIGINT AS total_bikes,
+       sum(if(reports, ebikes, 0))::BIGINT AS total_ebikes,
+       sum(if(reports, free_bikes, 0))::BIGINT AS total_bikes,
        100 * total_ebikes / nullif(total_bikes, 0) AS percent_ebikes
 FROM (SELECT *, {integer(member(parsed("extra"), "ebikes"))} AS ebikes,
              ebikes BETWEEN 0 AND free_bikes AS reports

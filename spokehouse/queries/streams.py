@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from spokehouse.queries.inputs import STAGING_DAY, recorded_lake, recorded_messages, staged
 from spokehouse.session import run_together, scratch_folder
 from spokehouse.sources.dataset import load, load_documents
-from spokehouse.sources.stores import FailureLog, ParquetStore
+from spokehouse.sources.logs import FailureLog
+from spokehouse.sources.stores import ParquetStore
 from spokehouse.streaming import capture, ingestion, live
 from spokehouse.streaming.runner import LiveView, Recording, replay
 

@@ -18,6 +18,7 @@ STATION = ("city", "station_id")
 READING_KEY = ("city", "station_id", "reported_at")
 COUNTS = ("free_bikes", "empty_slots", "slots")
 PLACE = ("latitude", "longitude")
+TIMES = ("reported_at", "ingestion_timestamp")
 
 
 def _schema(**columns: DataType) -> StructType:

@@ -37,22 +37,31 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run inside the application's own process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
+def shuffle_tasks(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def max_group_rows(spark: SparkSession) -> int:
     """Rows of one key that a single task may take; operators split larger groups."""
     return int(spark.conf.get(GROUP_ROWS_SETTING, str(_DEFAULT_GROUP_ROWS)))
 
 
 def _shared_folder(spark: SparkSession) -> str:
-    """The session's checkpoint folder, which every executor can reach."""
+    """The folder that every executor can reach: the session's ``spark.checkpoint.dir``."""
     context = spark.sparkContext
+    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if not folder:
+        if not is_local(spark):
+            raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
+        folder = tempfile.mkdtemp(prefix="spokehouse-")
     if context.getCheckpointDir() is None:
-        folder = spark.conf.get("spark.checkpoint.dir", None)
-        if not folder:
-            if not context.master.startswith("local"):
-                raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
-            folder = tempfile.mkdtemp(prefix="spokehouse-")
         context.setCheckpointDir(folder)
-    return context.getCheckpointDir()
+    return folder.rstrip("/")
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:

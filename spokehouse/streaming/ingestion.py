@@ -7,8 +7,9 @@ from pyspark.sql.types import StructType
 from spokehouse.operators.staging import stage
 from spokehouse.plans.ingestion import ingest_everything
 from spokehouse.schemas import COUNTS, LAKE, PLACE, READING_KEY, STAGING
+from spokehouse.sources.logs import FailureLog
 from spokehouse.sources.merging import keep_greatest
-from spokehouse.sources.stores import FailureLog, Store
+from spokehouse.sources.stores import Store
 from spokehouse.sources.table import Table
 from spokehouse.streaming.runner import for_each_batch
 

@@ -52,6 +52,7 @@ def assert_same_rows(actual, expected) -> None:
 def _comparable(row: dict) -> tuple:
     """Exact values first, so that rounding errors don't decide the order of rows."""
     values = [_canonical(value) if name in _JSON_COLUMNS else value for name, value in row.items()]
+    values = ["NaN" if isinstance(value, float) and math.isnan(value) else value for value in values]
     return tuple(sorted(values, key=lambda value: isinstance(value, float)))
 
 

@@ -5,6 +5,7 @@ Values come from short lists, so keys repeat and rows tie far more often than in
 
 import datetime as dt
 import json
+import math
 import random
 from pathlib import Path
 
@@ -19,6 +20,7 @@ _IDS = ["0", "0", "0", "1", "1 ", "", "B", "～", "🚲"]
 _NAMES = ["Alpha"] * 12 + ["alpha", "", 'tab\t"quote"\nline\\', "🚲" * 255]
 _PLACES = [(50.0 + step / 400, 8.165) for step in range(6)] * 3 + [
     (None, 8.0), (0.0, 0.0), (-0.001, -0.005), (91.0, 8.0), (10.0, 179.9995), (10.0, -179.9995),
+    (math.nan, math.inf),
 ]
 _COUNTS = [0, 0, 0, 0, 1, 2, 3, 7, 12, 20] * 6 + [None] * 4 + [-1, 2**31 - 1, -(2**31)]
 _NETWORKS = ["net", "net", "Net", "other", "third"]
@@ -31,6 +33,7 @@ _JSON_VALUES = [
     MISSING, None, 0, 1, 7, -3, 7.0, 7.5, 1e2, 3_000_000_000, "", "7", " +12 ", "12.5", "YES", "off",
     'é"\\', [], ["a", "a"], ["a", None], [1], {}, {"web": {"b": [1, None], "a": "x"}},
 ]
+_COPIED = make.reading("0", "2025-03-27 08:15", 3)
 _BAD_BODIES = [
     None, "", " ", "<html>", "null", "7", "[]", "{}", '{"network": null}', '{"network": []}',
     '{"Network": {}}', '{"network": {}}', make.body()[:-1], make.body() + " trailing",
@@ -44,9 +47,11 @@ def generate(seed: int) -> dict[str, list[dict]]:
     recent = [_reading(rng, "2025-03-30", days=4) | {"extra": _extra(rng)} for _ in range(500)]
     stored = list({(r["city"], r["station_id"], r["reported_at"]): r for r in recent[:200]}.values())
     lake = [_as_text(rng, row) for row in recent[100:] + staged[-60:]]
+    busy = [make.lake_row("0", f"2025-04-01T08:{minute:02d}:07Z", minute % 7) for minute in range(60)]
+    copies = rng.choices(staged, k=100) + [_COPIED] * 200
     return {
-        "staged_readings": staged + rng.choices(staged, k=100) + staged[:1] * 200,
-        "lake_rows": lake + rng.choices(lake, k=60),
+        "staged_readings": staged + copies + _near_the_alert_threshold(),
+        "lake_rows": lake + rng.choices(lake, k=60) + busy,
         "stored_snapshots": stored,
         "change_messages": _messages(rng, recent[:150]),
         "snapshot_batches": _batches(rng, recent[170:230]),
@@ -89,6 +94,16 @@ def _reading(rng: random.Random, first_day: str, days: int) -> dict:
     }
 
 
+def _near_the_alert_threshold() -> list[dict]:
+    """Stations whose last count is just beyond, exactly at, or without two deviations."""
+    histories = {"beyond": [1, 2, 3, 5], "exactly": [1, 2, 3, 4], "constant": [2, 2, 2, 9]}
+    return [
+        make.reading(name, f"2025-03-{day} 08:00", bikes)
+        for name, counts in histories.items()
+        for day, bikes in enumerate(counts, 28)
+    ]
+
+
 def _spelled(rng: random.Random, instant: dt.datetime, unreadable: float = 0.0) -> str:
     if rng.random() < unreadable:
         return rng.choice(_BAD_TIMES)
@@ -117,7 +132,7 @@ def _extra(rng: random.Random) -> str | None:
 def _messages(rng: random.Random, rows: list[dict]) -> list[dict]:
     messages = []
     for offset in _ids(rng, 400):
-        row = _as_text(rng, rng.choice(rows))
+        row = _as_text(rng, rng.choice([row for row in rows if row["longitude"] != math.inf]))
         if rng.random() < 0.2:
             row[rng.choice(list(row))] = rng.choice([None, "7", 7.5, 3_000_000_000, [], {}, True])
         sent = rng.choice(["2025-04-02 23:59:59.999", "2025-04-03 00:00", "2025-04-03 06:00"])
@@ -183,7 +198,8 @@ def _ordinary_body(rng: random.Random) -> str:
         make.station(**seen(id=rng.choice(_IDS), free_bikes=rng.randrange(4)))
         for _ in range(rng.randrange(6))
     ]
-    vehicles = [make.vehicle(**seen(id=f"v{rng.randrange(25)}")) for _ in range(rng.randrange(8))]
+    ids = [f"v{max(rng.randrange(-12, 25), 0)}" for _ in range(rng.randrange(8))]
+    vehicles = [make.vehicle(**seen(id=name)) for name in ids]
     return make.body(*stations, vehicles=vehicles, location=make.location(city=rng.choice(_CITIES)))
 
 

@@ -37,8 +37,8 @@ def test_kafka_records_are_read_as_messages(spark):
     sent = message(9, row=lake_row("🚲"))
     record = {"offset": 9, "topic": "changes", "timestamp": sent["sent_at"]}
     record |= {"key": sent["msg_key"].encode(), "value": sent["msg_value"].encode()}
-    records = frame(spark, "key binary, value binary, topic string, offset long, timestamp timestamp", [record])
-    assert_same_rows(topic.from_kafka_records(records), [sent])
+    schema = "key binary, value binary, topic string, offset long, timestamp timestamp"
+    assert_same_rows(topic.from_kafka_records(frame(spark, schema, [record])), [sent])
 
 
 def test_each_inserted_row_is_published_once(spark, tmp_path):
@@ -53,10 +53,11 @@ def test_each_inserted_row_is_published_once(spark, tmp_path):
 
 
 def test_the_archive_files_by_message_time_and_limits_file_size(spark, tmp_path):
-    late = [message(n, row=lake_row(str(n), "2025-04-01T23:59:00Z"), sent="2025-04-02 00:01") for n in range(5)]
-    land(tmp_path / "topic", MESSAGES, [*late, message(5, "d", lake_row("0")), message(6) | {"msg_value": None}])
-    lake = tmp_path / "lake"
-    job = capture.archive(follow_folder(spark, str(tmp_path / "topic"), MESSAGES), str(lake), records_per_file=2)
+    rows = [lake_row(str(number), "2025-04-01T23:59:00Z") for number in range(5)]
+    late = [message(offset, row=row, sent="2025-04-02 00:01") for offset, row in enumerate(rows)]
+    land(tmp_path / "topic", MESSAGES, [*late, message(5, "d", rows[0]), message(6) | {"msg_value": None}])
+    lake, messages = tmp_path / "lake", follow_folder(spark, str(tmp_path / "topic"), MESSAGES)
+    job = capture.archive(messages, str(lake), records_per_file=2)
     running = keep_running(job, str(tmp_path / "checkpoint"), every="1 second")
     running.processAllAvailable()
     running.stop()
@@ -64,13 +65,15 @@ def test_the_archive_files_by_message_time_and_limits_file_size(spark, tmp_path)
     files = list(lake.glob("year=2025/month=04/day=02/*.parquet"))
     assert sorted(pq.read_metadata(file).num_rows for file in files) == [1, 2, 2]
     shutil.copy(files[0], files[0].with_name("left-by-a-lost-task.parquet"))
-    assert tuples(read_lake(spark, str(lake)), "station_id", "folder") == [(str(n), "2025/04/02") for n in range(5)]
+    archived = tuples(read_lake(spark, str(lake)), "station_id", "folder")
+    assert archived == [(str(n), "2025/04/02") for n in range(5)]
 
 
 def test_bootstrap_loads_the_stored_rows_only_once(spark, tmp_path):
     lake, checkpoint, start = str(tmp_path / "lake"), str(tmp_path / "checkpoint"), at("2025-04-03 06:00")
     messages = follow_folder(spark, str(tmp_path / "topic"), MESSAGES)
-    drain(capture.bootstrap(frame(spark, STORE, [reading("A")]), messages, lake, start, checkpoint), checkpoint)
+    stored = frame(spark, STORE, [reading("A")])
+    drain(capture.bootstrap(stored, messages, lake, start, checkpoint), checkpoint)
     before = message(1, row=lake_row("A"), sent="2025-04-03 05:59:59.999")
     land(tmp_path / "topic", MESSAGES, [before, message(2, row=lake_row("B"), sent="2025-04-03 06:00")])
     grown = frame(spark, STORE, [reading("A"), reading("B")])

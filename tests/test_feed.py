@@ -43,8 +43,8 @@ def test_verdicts_name_the_first_fault(spark):
 
 
 def test_capacity_is_declared_or_inferred(spark):
-    declared = [12, "12", " 12 ", 12.0, 0, "12.5", "n/a", None, MISSING]
-    snapshots = feed.normalize(_payloads(spark, [body(station(extra={"slots": d} if d is not MISSING else {})) for d in declared]))
+    extras = [{"slots": slots} for slots in (12, "12", " 12 ", 12.0, 0, "12.5", "n/a", None)] + [{}]
+    snapshots = feed.normalize(_payloads(spark, [body(station(extra=extra)) for extra in extras]))
     assert _in_order(snapshots, "slots") == [12, 12, 12, 12, 0, 10, 10, 10, 10]
 
 

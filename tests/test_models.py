@@ -30,7 +30,7 @@ def profiles_of(spark, vectors):
 
 
 def with_other_counts(readings, where):
-    return readings.withColumn("free_bikes", F.when(where, F.col("free_bikes") * 3).otherwise(F.col("free_bikes")))
+    return readings.withColumn("free_bikes", F.col("free_bikes") * F.when(where, 3).otherwise(1))
 
 
 @pytest.mark.parametrize(
@@ -107,7 +107,7 @@ def test_the_forecast_beats_the_mean_and_ignores_its_own_day(spark, sample):
     result = forecast.forecast_bikes(readings, STAGING_DAY)
     hours = pandas_of(result)
     assert set(hours.groupby(list(STATION)).size()) == {24}
-    errors = {name: ((hours[name] - hours["actual"]) ** 2).mean() ** 0.5 for name in ("predicted", "baseline")}
+    errors = (hours[["predicted", "baseline"]].sub(hours["actual"], axis=0) ** 2).mean() ** 0.5
     assert errors["predicted"] < 0.85 * errors["baseline"]
     altered = with_other_counts(readings, F.col("reported_at") >= at("2025-03-31"))
     assert_same_rows(forecast.forecast_bikes(altered, STAGING_DAY).drop("actual"), result.drop("actual"))
@@ -133,31 +133,33 @@ def test_site_demand_ranks_well_without_a_stations_own_counts(spark, sample):
     chosen = sites.sort_values("actual").iloc[len(sites) // 2]
     is_chosen = (F.col("city") == chosen["city"]) & (F.col("station_id") == chosen["station_id"])
     altered = siting.new_station_demand(with_other_counts(readings, is_chosen)).where(is_chosen).first()
-    assert (altered.actual, altered.predicted) == pytest.approx((3 * chosen["actual"], chosen["predicted"]), rel=1e-9)
+    assert altered.actual == pytest.approx(3 * chosen["actual"], rel=1e-9)
+    assert altered.predicted == pytest.approx(chosen["predicted"], rel=1e-9)
 
 
 def test_a_planned_site_gets_a_prediction(spark, small_sample):
     readings = staged(spark, small_sample)
     site = readings.where("latitude != 0").first().asDict() | {"station_id": "planned", "slots": 20}
-    planned = frame(spark, "city string, station_id string, latitude double, longitude double, slots int", [site])
+    planned = frame(spark, STAGING, [site]).select(*STATION, "latitude", "longitude", "slots")
     row = siting.new_station_demand(readings, planned).where("station_id = 'planned'").first()
     assert row.actual is None and row.predicted > 0
 
 
 def _polls(station_id: str, counts: list[int], **changes) -> list[dict]:
-    start = at("2025-03-03")
-    return [reading(station_id, start + dt.timedelta(minutes=30 * n), c, **changes) for n, c in enumerate(counts)]
+    start, step = at("2025-03-03"), dt.timedelta(minutes=30)
+    return [reading(station_id, start + n * step, count, **changes) for n, count in enumerate(counts)]
 
 
 def test_lost_rides_equal_the_demand_that_was_turned_away(spark):
     """One rider comes every half hour, and every night a truck resets the station, once too little."""
     stocks = [max(start - poll, 0) for start in (60, 60, 60, 24, 60) for poll in range(48)]
-    rows = [row | {"empty_slots": 100 - row["free_bikes"]} for row in _polls("drains", stocks, slots=100)]
-    rows += [row | {"empty_slots": 100 - row["free_bikes"]} for row in _polls("fills", [100 - n for n in stocks], slots=100, city="Y")]
+    mirrored = _polls("drains", stocks) + _polls("fills", [100 - n for n in stocks], city="Y")
+    rows = [row | {"empty_slots": 100 - row["free_bikes"], "slots": 100} for row in mirrored]
     rows += _polls("docks unknown", [9, 8, 10] * 50, empty_slots=0, city="Z")
-    totals = pandas_of(unmet_demand.unmet_demand(frame(spark, STAGING, rows))).groupby("station_id").sum(numeric_only=True)
-    assert totals.loc["drains", ["empty_minutes", "lost_rentals", "lost_returns"]].tolist() == pytest.approx([720, 23, 0], rel=0.1)
-    assert totals.loc["fills", ["full_minutes", "lost_rentals", "lost_returns"]].tolist() == pytest.approx([720, 0, 23], rel=0.1)
+    daily = pandas_of(unmet_demand.unmet_demand(frame(spark, STAGING, rows)))
+    totals, lost = daily.groupby("station_id").sum(numeric_only=True), ["lost_rentals", "lost_returns"]
+    assert totals.loc["drains", ["empty_minutes", *lost]].tolist() == pytest.approx([720, 23, 0], rel=0.1)
+    assert totals.loc["fills", ["full_minutes", *lost]].tolist() == pytest.approx([720, 0, 23], rel=0.1)
     assert totals.loc["docks unknown", "full_minutes"] == 0
 
 

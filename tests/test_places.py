@@ -12,6 +12,7 @@ from spokehouse.operators.components import connected_components
 from spokehouse.queries import places as queries
 from spokehouse.queries import places_sql
 from spokehouse.schemas import STAGING
+from spokehouse.session import GROUP_ROWS_SETTING
 from tests import odd_tables
 from tests.builders import body, frame, payload, reading, station, vehicle
 from tests.comparing import assert_same_rows, records, run_sql, tuples
@@ -37,11 +38,13 @@ def sites():
     spots += [("town", 0.0, 0.0)] * 50 + [("town", 0.001, 0.0), ("town", -50.0, -172.0)]
     spots += [("depot", 10.0, 10.0)] * 40 + [("depot", 10.000001, 10.0)] * 3
     spots += [("pole", 90 - rng.random() / 100, rng.uniform(-180, 180)) for _ in range(15)]
-    spots += [("date line", rng.gauss(0, 0.002), rng.choice([-1, 1]) * (180 - rng.random() / 200)) for _ in range(15)]
+    for side in [-1, 1] * 8:
+        spots.append(("date line", rng.gauss(0, 0.002), side * (180 - rng.random() / 200)))
     rng.shuffle(spots)
+    columns = ("station_id", "city", "latitude", "longitude", "balance")
     return [
-        {"city": city, "station_id": str(n), "latitude": lat, "longitude": lon, "balance": rng.choice([-9, -4, -1, 2, 3, 10])}
-        for n, (city, lat, lon) in enumerate(spots)
+        dict(zip(columns, (str(number), *spot, rng.choice([-9, -4, -1, 2, 3, 10]))))
+        for number, spot in enumerate(spots)
     ]
 
 
@@ -55,9 +58,12 @@ def mapped(sites, tmp_path_factory):
     return odd_tables.write(tables, tmp_path_factory.mktemp("mapped"))
 
 
-@pytest.mark.parametrize("name", ["nearest_bike_station", "service_areas", "stray_vehicles", "vehicle_hotspots"])
+@pytest.mark.parametrize(
+    "name", ["nearest_bike_station", "service_areas", "stray_vehicles", "vehicle_hotspots"]
+)
 def test_searches_equal_comparing_every_pair(spark, mapped, name):
-    assert_same_rows(getattr(queries, name)(spark, mapped), run_sql(getattr(places_sql, name.upper()), mapped))
+    expected = run_sql(getattr(places_sql, name.upper()), mapped)
+    assert_same_rows(getattr(queries, name)(spark, mapped), expected)
 
 
 @pytest.mark.parametrize("radius", [10, 500, 20_000])
@@ -79,10 +85,14 @@ def test_a_long_chain_in_shuffled_order_is_one_component(crowded_spark):
     edges = [{"group": "chain", "node": a, "other": b} for a, b in zip(nodes, nodes[1:])]
     edges.append({"group": "apart", "node": max(nodes), "other": 2**62})
     labels = connected_components(frame(crowded_spark, "group string, node bigint, other bigint", edges))
-    assert Counter(tuples(labels, "group", "component")) == {("chain", min(nodes)): 60, ("apart", max(nodes)): 2}
+    sizes = Counter(tuples(labels, "group", "component"))
+    assert sizes == {("chain", min(nodes)): 60, ("apart", max(nodes)): 2}
 
 
-def test_the_plan_equals_serving_pairs_one_by_one(either_spark, sites):
+@pytest.mark.parametrize("pairs_per_task", [50_000, 400])
+def test_the_plan_equals_serving_pairs_one_by_one(spark, sites, pairs_per_task):
+    session = spark.newSession()
+    session.conf.set(GROUP_ROWS_SETTING, pairs_per_task)
     left = {site["station_id"]: abs(site["balance"]) for site in sites}
     givers, takers = ([site for site in sites if site["balance"] * sign > 0] for sign in (1, -1))
     expected = []
@@ -96,7 +106,7 @@ def test_the_plan_equals_serving_pairs_one_by_one(either_spark, sites):
             left[b["station_id"]] -= bikes
             ends = {"from_station_id": a["station_id"], "to_station_id": b["station_id"]}
             expected.append({"city": a["city"], **ends, "bikes": bikes, "metres": metres(a, b)})
-    assert_same_rows(rebalancing.rebalancing_plan(frame(either_spark, SITES, sites)), expected)
+    assert_same_rows(rebalancing.rebalancing_plan(frame(session, SITES, sites)), expected)
 
 
 def test_trips_equal_plain_proportional_fitting(either_spark, sites):
@@ -106,7 +116,8 @@ def test_trips_equal_plain_proportional_fitting(either_spark, sites):
         counts = [first, first - rentals, None, first - rentals + returns]
         rows += [reading(time=f"2025-04-01 0{hour}:00", free_bikes=n) | site for hour, n in enumerate(counts)]
         stations.append(site | {"rentals": rentals, "returns": returns})
-    pairs = [(a, b) for a, b in close_pairs(stations, stations, 1_500) if a != b and a["rentals"] and b["returns"]]
+    nearby = close_pairs(stations, stations, 1_500)
+    pairs = [(a, b) for a, b in nearby if a != b and a["rentals"] and b["returns"]]
     flows = [math.exp(-metres(a, b) / 1_000) for a, b in pairs]
     for end, total in [(1, "returns"), (0, "rentals")] * 20:
         sums = defaultdict(float)

@@ -9,7 +9,7 @@ import pytest
 
 from spokehouse.operators import activity, availability, changes, feed, marts
 from spokehouse.operators.rows import lookup
-from spokehouse.session import checkpointed, materialized, scratch_folder
+from spokehouse.session import materialized, workspace
 from spokehouse.sources.dataset import load
 
 
@@ -81,8 +81,12 @@ def test_a_message_is_parsed_once_and_never_shuffled(spark, small_sample):
     assert (plan_of(rows).count("from_json("), steps(rows, "Exchange")) == (1, 0)
 
 
-def test_intermediate_results_go_to_the_sessions_shared_folder(spark):
-    files = materialized(checkpointed(spark.range(3))).inputFiles()
-    shared = spark.sparkContext.getCheckpointDir()
-    assert scratch_folder(spark, "test").startswith(shared)
-    assert files and all(shared.removeprefix("file:") in file for file in files)
+def test_intermediate_results_go_to_the_sessions_shared_folder(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")
+    session.conf.set("spark.checkpoint.dir", str(tmp_path))
+    with workspace(session) as keep:
+        assert keep(session.range(3)).count() == 3
+        assert list(tmp_path.rglob("*.parquet"))
+    assert not list(tmp_path.iterdir())
+    assert all(str(tmp_path) in file for file in materialized(session.range(3)).inputFiles())

@@ -28,7 +28,8 @@ def test_weekly_station_counts(spark, data_dir):
     for row in read_table(data_dir, "staged_readings"):
         days[row["city"], row["reported_at"].date()].append(row)
     result = records(reports.approx_active_stations(spark, data_dir))
-    assert {(row["city"], row["date"]): row["readings"] for row in result} == {k: len(v) for k, v in days.items()}
+    readings = {(row["city"], row["date"]): row["readings"] for row in result}
+    assert readings == {day: len(rows) for day, rows in days.items()}
     for row in result:
         week = [r for back in range(7) for r in days.get((row["city"], row["date"] - dt.timedelta(back)), [])]
         assert row["active_7d"] == len({r["station_id"] for r in week})
@@ -44,8 +45,11 @@ def test_sketches_of_many_stations_stay_small_and_close(spark):
     )
     daily = sketches.daily_station_sketches(staged)
     assert all(len(sketch) < 2**sketches.SKETCH_BITS + 100 for (sketch,) in tuples(daily, "active"))
-    _, active, ever_empty = tuples(sketches.weekly_station_counts(daily), "date", "active_7d", "ever_empty_7d")[-1]
+    weekly = tuples(sketches.weekly_station_counts(daily).drop("readings"))
+    *_, active, ever_empty = weekly[-1]
     assert (active, ever_empty) == pytest.approx((150_000, 30_000), rel=0.03)
+    reordered = sketches.daily_station_sketches(staged.union(staged).repartition(7))
+    assert tuples(sketches.weekly_station_counts(reordered).drop("readings")) == weekly
 
 
 def test_lag_percentiles(spark, data_dir):

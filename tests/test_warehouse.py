@@ -1,6 +1,7 @@
 """Staging loads, the incremental velocity mart, publishing and the whole system."""
 
 import datetime as dt
+import itertools
 import uuid
 
 import pytest
@@ -58,9 +59,13 @@ def test_an_empty_staging_table_takes_everything(spark, warehouse):
 
 
 def test_a_late_reading_corrects_a_later_day_and_spares_earlier_ones(spark, tmp_path):
-    held = [reading(name, f"2025-04-0{day} 0{hour}:00", day) for name in "AB" for day in (1, 2, 9) for hour in (7, 8)]
+    held = [
+        reading(name, f"2025-04-0{day} 0{hour}:00", day)
+        for name, day, hour in itertools.product("AB", (1, 2, 9), (7, 8))
+    ]
     late = [reading("A", "2025-04-05", 0), reading("C", "2025-04-06"), reading("C", "2025-04-06")]
-    staged, incoming = frame(spark, STAGING, held), frame(spark, STAGING, [*late, held[0] | {"free_bikes": 9}])
+    staged = frame(spark, STAGING, held)
+    incoming = frame(spark, STAGING, [*late, held[0] | {"free_bikes": 9}])
     velocity = Table(spark, str(tmp_path), dated_by="date")
     velocity.replace(station_velocity(staged))
     early_files = velocity.read(["2025-04-01", "2025-04-02"]).inputFiles()
@@ -80,17 +85,20 @@ def test_publishing_replaces_views_and_tables_of_the_same_name_only(spark, wareh
         spark.sql(f"CREATE TABLE {name} USING parquet AS SELECT 'old' AS text")
     for _ in range(2):
         assert marts.publish(warehouse, serving) == ["was_table", "was_view"]
-    served = {table.name: tuples(serving.read(table.name)) for table in spark.catalog.listTables(serving.name)}
+    names = [table.name for table in spark.catalog.listTables(serving.name)]
+    served = {name: tuples(serving.read(name)) for name in names}
     assert served == {"was_view": [(0,), (1,)], "was_table": [], "unrelated": [("old",)]}
     assert not spark.catalog.tableExists("default.was_table")
 
 
 def test_the_whole_system_resumes_after_a_stop_at_any_stage(spark, tmp_path, warehouse, serving):
     def response(number: int, time: str, bikes: int) -> dict:
-        return payload(number, body(station(timestamp=f"2025-04-05T{time}:00Z", free_bikes=bikes)), run_id=number)
+        listed = station(timestamp=f"2025-04-05T{time}:00Z", free_bikes=bikes)
+        return payload(number, body(listed), run_id=number)
 
     def run(responses: list[dict]) -> None:
-        end_to_end.feed_to_marts(frame(spark, PAYLOADS, responses), str(tmp_path), serving, dt.date(2025, 4, 7))
+        payloads = frame(spark, PAYLOADS, responses)
+        end_to_end.feed_to_marts(payloads, str(tmp_path), serving, dt.date(2025, 4, 7))
 
     first = [response(1, "07:00", 8), response(2, "09:00", 5), response(3, "09:00", 1), payload(4, None)]
     for stage in ("/store/", "/topic/", "/staged_readings/", "/station_personas/"):
