@@ -11,8 +11,9 @@ from spokehouse.session import checkpointed
 
 _SEED_PROFILES = 5_000
 _SEED_ATTEMPTS = 12
-_MAX_STEPS = 30
-_SETTLED = 1e-3
+_SEED_STEPS = 30
+_LEAST_GAIN = 1e-3
+_NO_ERROR = 1e-12
 
 
 def usage_clusters(profiles: DataFrame, clusters: int = 4) -> DataFrame:
@@ -24,11 +25,9 @@ def usage_clusters(profiles: DataFrame, clusters: int = 4) -> DataFrame:
     """
     profiles = checkpointed(profiles)
     centres = _starting_means(*representative_profiles(profiles, _SEED_PROFILES), clusters)
-    means = _cluster_means(profiles, centres)
-    for _ in range(_MAX_STEPS):
-        if len(means) < len(centres) or np.abs(means - centres).max() < _SETTLED:
-            break
-        moved = _cluster_means(profiles, means)
+    means, gain = _step(profiles, centres)
+    while gain > _LEAST_GAIN:
+        moved, gain = _step(profiles, means)
         if len(moved) < len(means):
             break
         centres, means = means, moved
@@ -51,10 +50,20 @@ def _nearest(centres: np.ndarray) -> Column:
     return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
 
 
-def _cluster_means(profiles: DataFrame, centres: np.ndarray) -> np.ndarray:
-    means = [F.expr(f"avg(profile[{block}])") for block in range(BLOCKS)]
-    rows = profiles.groupBy(_nearest(centres)).agg(*means).collect()
-    return np.array([row[1:] for row in sorted(rows)])
+def _step(profiles: DataFrame, centres: np.ndarray) -> tuple[np.ndarray, float]:
+    """The means of the centres' clusters, and the share of the squared error that moving there saves."""
+    clusters = (
+        profiles.groupBy(_nearest(centres).alias("number"))
+        .agg(
+            F.array(*(F.expr(f"avg(profile[{block}])") for block in range(BLOCKS))).alias("mean"),
+            F.count("*").alias("stations"),
+            F.sum(F.array_min(_squared_distances(centres))).alias("error"),
+        )
+        .collect()
+    )
+    saved = sum(row.stations * ((row.mean - centres[row.number]) ** 2).sum() for row in clusters)
+    error = sum(row.error for row in clusters)
+    return np.array([row.mean for row in sorted(clusters)]), saved / max(error, _NO_ERROR)
 
 
 def _starting_means(vectors: np.ndarray, weights: np.ndarray, clusters: int) -> np.ndarray:
@@ -72,7 +81,7 @@ def _attempt(vectors: np.ndarray, weights: np.ndarray, clusters: int, seed: int)
         chosen.append(vectors[random.choice(len(vectors), p=odds / odds.sum())])
         gaps = np.min([((vectors - centre) ** 2).sum(axis=1) for centre in chosen], axis=0)
     means = candidates = np.array(chosen)
-    for _ in range(_MAX_STEPS):
+    for _ in range(_SEED_STEPS):
         members = np.eye(clusters)[squared_distances(vectors, candidates).argmin(axis=1)].T * weights
         if not members.any(axis=1).all():
             break

@@ -8,12 +8,12 @@ from spokehouse.functions.times import DAY, elapsed
 from spokehouse.models.linear import fit_linear
 from spokehouse.operators.activity import bike_changes
 from spokehouse.operators.rows import lookup
-from spokehouse.schemas import STATION
+from spokehouse.schemas import PLACE, STATION
 from spokehouse.session import checkpointed
 
 _FOLDS = 5
 # The areas whose stations inform a site, by their width in degrees of latitude.
-_AREAS = {"city_wide": None, "district": 0.02, "block": 0.006}
+_AREAS = {"city_wide": 720, "district": 0.02, "block": 0.006}
 # Stations of an area that count as much as the wider area around it.
 _PRIOR_STATIONS = 2
 _SITE_FEATURES = {
@@ -61,7 +61,7 @@ def _sites(staged: DataFrame) -> DataFrame:
     """Each station's mean real place and mean stated capacity."""
     placed = on_earth() & F.expr("latitude != 0 OR longitude != 0")
     return staged.groupBy(*STATION).agg(
-        *(F.avg(F.when(placed, F.col(name))).alias(name) for name in ("latitude", "longitude")),
+        *(F.round(F.avg(F.when(placed, F.col(name))), 7).alias(name) for name in PLACE),
         F.expr("avg(IF(slots > 0, slots, NULL)) AS slots"),
     )
 
@@ -71,13 +71,11 @@ def _with_site_features(sites: DataFrame) -> DataFrame:
         F.expr("percentile_approx(latitude, 0.5) AS centre_latitude"),
         F.expr("percentile_approx(longitude, 0.5) AS centre_longitude"),
     )
-    areas = {name: "xxhash64(city)" for name, width in _AREAS.items() if width is None}
-    for name, width in _AREAS.items():
-        if width is not None:
-            # The half step keeps round coordinates off the grid lines.
-            north = f"floor(round(latitude / {width}, 6) + 0.5)"
-            east = f"floor(round(longitude * cos(radians(centre_latitude)) / {width}, 6) + 0.5)"
-            areas[name] = f"xxhash64(city, {north}, {east})"
+    east = "longitude * cos(radians(centre_latitude))"
+    areas = {
+        name: f"xxhash64(city, rint(latitude / {width}), rint({east} / {width}))"
+        for name, width in _AREAS.items()
+    }
     return (
         lookup(sites, centres, ["city"])
         .withColumn("from_centre", metres_to("centre_"))

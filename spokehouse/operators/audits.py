@@ -102,10 +102,8 @@ def late_row_audit(lake: DataFrame, staged: DataFrame) -> DataFrame:
 
 def station_id_collisions(staged: DataFrame) -> DataFrame:
     """Ids that several cities use, and how much reading them as one station distorts the marts."""
-    shared = (
-        staged.groupBy("station_id")
-        .agg(F.count_distinct("city").alias("cities"))
-        .where("cities > 1")
+    shared = materialized(
+        staged.groupBy("station_id").agg(F.count_distinct("city").alias("cities")).where("cities > 1")
     )
     order = ["reported_at", "ingestion_timestamp", "city", "free_bikes"]
     readings = materialized(lookup(staged.select("station_id", *order), shared, ["station_id"]))

@@ -7,20 +7,20 @@ from spokehouse.functions.geo import on_earth
 from spokehouse.functions.times import DAY, period, utc_hour
 from spokehouse.operators.proximity import linked_places, nearest, pairs_within
 from spokehouse.operators.rows import lookup, newest_per_key
-from spokehouse.schemas import COUNTS, PLACE, STATION
-from spokehouse.session import checkpointed
+from spokehouse.schemas import COUNTS, PLACE, STATION, TIMES
+from spokehouse.session import checkpointed, materialized
 
 
 def current_stations(staged: DataFrame) -> DataFrame:
     """Each station's place and counts in its newest reading, unless that has no valid place."""
-    order = ["reported_at", "ingestion_timestamp", *COUNTS, *PLACE]
+    order = [*TIMES, *COUNTS, *PLACE]
     newest = newest_per_key(staged.select(*STATION, *order), STATION, order)
-    return checkpointed(newest.where(on_earth()).select(*STATION, *PLACE, "free_bikes", "slots"))
+    return newest.where(on_earth()).select(*STATION, *PLACE, "free_bikes", "slots")
 
 
 def nearest_bike_station(staged: DataFrame, count: int = 3) -> DataFrame:
     """For every empty station, the nearest stations of its city that have bikes."""
-    stations = current_stations(staged).drop("slots")
+    stations = checkpointed(current_stations(staged).drop("slots"))
     empty, stocked = stations.where("free_bikes = 0"), stations.where("free_bikes > 0")
     closest_first = Window.partitionBy(*STATION).orderBy(F.round("metres"), "other_station_id")
     return (
@@ -33,7 +33,8 @@ def nearest_bike_station(staged: DataFrame, count: int = 3) -> DataFrame:
 
 def service_areas(staged: DataFrame, walk_metres: float = 400) -> DataFrame:
     """Group stations into areas connected by short walks, with each area's size and bikes."""
-    stations = checkpointed(linked_places(current_stations(staged), "city", walk_metres))
+    placed = checkpointed(current_stations(staged))
+    stations = checkpointed(linked_places(placed, "city", walk_metres))
     areas = stations.groupBy("city", "cluster").agg(
         F.expr("min(station_id) AS area_id"),
         F.expr("count(*) AS area_stations"),
@@ -59,10 +60,16 @@ def neighbor_correlation(staged: DataFrame, radius: float = 500, least_hours: in
 
     Series are joined to pairs a day at a time, and unpacked only inside the aggregating task.
     """
-    places = current_stations(staged).select(*STATION, *PLACE)
+    series = materialized(_daily_series(staged))
+    long_enough = (
+        series.groupBy(*STATION)
+        .agg(F.expr("sum(array_size(array_compact(bikes))) AS hours"))
+        .where(F.col("hours") >= least_hours)
+    )
+    placed = current_stations(staged).select(*STATION, *PLACE)
+    places = checkpointed(placed.join(long_enough, list(STATION), "left_semi"))
     pair = [*STATION, "other_station_id", "metres"]
     pairs = pairs_within(places, places, "city", radius).where("station_id < other_station_id")
-    series = _daily_series(staged)
     others = series.withColumnsRenamed({"station_id": "other_station_id", "bikes": "other_bikes"})
     varies = "min(own) < max(own) AND min(other) < max(other)"
     pearson = "try_divide(covar_pop(own, other), stddev_pop(own) * stddev_pop(other))"

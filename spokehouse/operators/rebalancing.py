@@ -1,20 +1,22 @@
 """Plans for moving bikes from overfull stations to depleted ones."""
 
+import math
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spokehouse.functions.geo import EARTH_RADIUS, with_point
+from spokehouse.functions.geo import AXES, EARTH_RADIUS, with_point
 from spokehouse.functions.kernels import greedy_transfers, truck_tour
 from spokehouse.operators.neighbors import current_stations
 from spokehouse.operators.proximity import pairs_within
-from spokehouse.operators.rows import least_per_key, split_by_group_size
+from spokehouse.operators.rows import least_per_key, lookup, split_by_group_size
 from spokehouse.operators.timeline import Timeline
 from spokehouse.schemas import PLACE, STATION
-from spokehouse.session import checkpointed, materialized, max_group_rows
+from spokehouse.session import checkpointed, materialized, shuffle_tasks
 
 _GIVER, _TAKER = ["city", "from_station_id"], ["city", "to_station_id"]
+_SITE = ["city", *PLACE]
 _PAIR = ["city", "from_station_id", "to_station_id"]
 _NEAREST_FIRST = ("whole_metres", "from_station_id", "to_station_id")
 _TRANSFERS = "city string, from_station_id string, to_station_id string, bikes bigint, metres double"
@@ -24,13 +26,16 @@ _TOURS = """city string, route bigint, stop int, station_id string, latitude dou
 # More stations than this at one place are matched in bulk instead of being paired up.
 _CROWD_STATIONS = 32
 _BIKES_PER_BUCKET = 256
+# The first reach is chosen to take in about this many stations where they stand closest.
+_STATIONS_IN_REACH = 200
+_SHORTEST_REACH = 10
 # No rack holds more; a count beyond this is a feed error that no truck should be sent to.
 _LARGEST_RACK = 2_000
 
 
 def imbalances(staged: DataFrame) -> DataFrame:
     """Stations that aren't half full, with their ``balance``: surplus bikes, or minus their need."""
-    return (
+    return checkpointed(
         current_stations(staged)
         .where("slots > 0 AND free_bikes >= 0")
         .selectExpr(*STATION, *PLACE, "free_bikes - slots DIV 2 AS balance")
@@ -41,32 +46,64 @@ def imbalances(staged: DataFrame) -> DataFrame:
 def rebalancing_plan(stations: DataFrame, radius: float = 1_000) -> DataFrame:
     """Transfers between ``imbalances``, as if pairs were served one by one, nearest first.
 
+    Where stations stand very close, short distances are served first. That settles most stations
+    before their many farther pairs would have to be listed.
+    """
+    transfers, stations = _settle_crowds(stations)
+    for reach in _shorter_reaches(stations, radius):
+        candidates = _candidates(stations, reach + 0.5).where(F.col("whole_metres") <= reach)
+        transfers.append(checkpointed(_serve(candidates)))
+        stations = _remaining(stations, transfers[-1])
+    return reduce(DataFrame.unionByName, transfers, _serve(_candidates(stations, radius)))
+
+
+def _shorter_reaches(stations: DataFrame, radius: float) -> list[int]:
+    """Whole metres that double up to the radius; none unless some district is very dense."""
+    district = [F.floor(F.col(axis) / radius) for axis in AXES]
+    densest = with_point(stations).groupBy("city", *district).count().agg(F.max("count")).first()[0]
+    halvings = math.ceil(math.log((densest or 1) / _STATIONS_IN_REACH, 4))
+    reaches = (int(radius / 2**times) for times in range(halvings, 0, -1))
+    return [reach for reach in reaches if reach >= _SHORTEST_REACH]
+
+
+def _candidates(stations: DataFrame, radius: float) -> DataFrame:
+    givers, takers = stations.where("balance > 0"), stations.where("balance < 0")
+    return pairs_within(givers, takers, "city", radius).selectExpr(
+        "city",
+        "station_id AS from_station_id",
+        "other_station_id AS to_station_id",
+        "balance AS surplus",
+        "-other_balance AS need",
+        "metres",
+        "round(metres) AS whole_metres",
+    )
+
+
+def _remaining(stations: DataFrame, served: DataFrame) -> DataFrame:
+    """The imbalances that are left after some transfers."""
+    effects = "stack(2, from_station_id, -bikes, to_station_id, bikes) AS (station_id, bikes)"
+    changes = served.selectExpr("city", effects).groupBy(*STATION).agg(F.sum("bikes").alias("change"))
+    changed = stations.join(changes, list(STATION), "left").selectExpr(
+        *STATION, *PLACE, "balance + coalesce(change, 0) AS balance"
+    )
+    return materialized(changed.where("balance != 0"))
+
+
+def _serve(candidates: DataFrame) -> DataFrame:
+    """Serve candidates nearest first, each as far as surplus and need allow.
+
     A pair that comes first for both of its stations can't be affected by any other, so all such
     pairs are served at once, again and again. As soon as what is left of a city fits one task, it
     is finished there.
     """
-    within_crowds, stations = _settle_crowds(stations)
-    givers, takers = stations.where("balance > 0"), stations.where("balance < 0")
-    candidates = checkpointed(
-        pairs_within(givers, takers, "city", radius).selectExpr(
-            "city",
-            "station_id AS from_station_id",
-            "other_station_id AS to_station_id",
-            "balance AS surplus",
-            "-other_balance AS need",
-            "metres",
-            "round(metres) AS whole_metres",
-        )
-    )
-    transfers = within_crowds
+    candidates, transfers = checkpointed(candidates), []
     while True:
-        small, large = split_by_group_size(candidates, "city", max_group_rows(stations.sparkSession))
+        small, large = split_by_group_size(candidates, "city")
         transfers.append(small.groupBy("city").applyInPandas(greedy_transfers, _TRANSFERS))
         if large is None:
             return reduce(DataFrame.unionByName, transfers)
-        served = materialized(_mutual_firsts(large))
-        transfers.append(served)
-        candidates = materialized(_still_open(large, served))
+        transfers.append(materialized(_mutual_firsts(large)))
+        candidates = materialized(_still_open(large, transfers[-1]))
 
 
 def _mutual_firsts(candidates: DataFrame) -> DataFrame:
@@ -91,47 +128,39 @@ def _still_open(candidates: DataFrame, served: DataFrame) -> DataFrame:
 def _settle_crowds(stations: DataFrame) -> tuple[list[DataFrame], DataFrame]:
     """Serve the pairs within places that many stations share, and return what is left to do.
 
-    Such pairs come before all others, unless another place is less than half a metre away. Taken
-    in id order they hand the n-th spare bike of a place to its n-th gap, so running totals find
-    them without listing all pairs.
+    Such pairs come before all others, unless another place is less than half a metre away.
     """
-    place = ["city", *PLACE]
-    places = stations.groupBy(place).count()
-    crowds = places.where(F.col("count") > _CROWD_STATIONS).select(place)
+    places = stations.groupBy(_SITE).count()
+    crowds = places.where(F.col("count") > _CROWD_STATIONS).select(_SITE)
     if crowds.isEmpty():
         return [], stations
-    beside = pairs_within(crowds, places.select(place), "city", radius=10).where("round(metres) = 0")
-    alone = checkpointed(beside.groupBy(place).count().where("count = 1").select(place))
-    members = stations.join(alone, place, "left_semi").selectExpr(
-        "*", "balance > 0 AS gives", "abs(balance) AS amount"
-    )
-    numbered = Timeline.of(members, [*place, "gives"]).walk(["station_id"], running=["amount"]).rows()
-    spans = numbered.selectExpr("*", "running_amount - amount AS low", "running_amount AS high")
+    beside = pairs_within(crowds, places.select(_SITE), "city", radius=10).where("round(metres) = 0")
+    alone = checkpointed(beside.groupBy(_SITE).count().where("count = 1"))
+    served = checkpointed(_transfers_in_place(lookup(stations, alone, _SITE, "left_semi")))
+    return [served], _remaining(stations, served)
+
+
+def _transfers_in_place(stations: DataFrame) -> DataFrame:
+    """Pairs of one place, taken in id order, hand its n-th spare bike to its n-th missing one.
+
+    So the transfers are the overlaps of two running totals, and no other pair need be listed.
+    """
+    sided = stations.selectExpr("*", "balance > 0 AS gives", "abs(balance) AS amount")
+    totals = Timeline.of(sided, [*_SITE, "gives"]).walk(["station_id"], running=["amount"]).rows()
+    spans = totals.selectExpr("*", "running_amount - amount AS low", "running_amount AS high")
     buckets = f"sequence(low DIV {_BIKES_PER_BUCKET}, (high - 1) DIV {_BIKES_PER_BUCKET})"
 
-    def side(name: str, gives: bool) -> DataFrame:
+    def side(name: str, condition: str) -> DataFrame:
         named = [f"{column} AS {name}_{column}" for column in ("station_id", "low", "high")]
-        chosen = spans.where(F.col("gives") == gives)
-        return chosen.selectExpr(*place, *named, f"explode({buckets}) AS bucket")
+        return spans.where(condition).selectExpr(*_SITE, *named, f"explode({buckets}) AS bucket")
 
-    served = checkpointed(
-        side("from", gives=True)
-        .join(side("to", gives=False), [*place, "bucket"])
+    return (
+        side("from", "gives")
+        .join(side("to", "NOT gives"), [*_SITE, "bucket"])
         .where(f"greatest(from_low, to_low) DIV {_BIKES_PER_BUCKET} = bucket")
-        .selectExpr(
-            *_PAIR, "least(from_high, to_high) - greatest(from_low, to_low) AS bikes", "0D AS metres"
-        )
+        .selectExpr(*_PAIR, "least(from_high, to_high) - greatest(from_low, to_low) AS bikes", "0D AS metres")
         .where("bikes > 0")
     )
-    effects = served.selectExpr(
-        "city", "stack(2, from_station_id, -bikes, to_station_id, bikes) AS (station_id, bikes)"
-    )
-    remaining = (
-        stations.join(effects.groupBy(*STATION).agg(F.sum("bikes").alias("bikes")), list(STATION), "left")
-        .selectExpr(*STATION, *PLACE, "balance + coalesce(bikes, 0) AS balance")
-        .where("balance != 0")
-    )
-    return [served], checkpointed(remaining)
 
 
 def truck_routes(stations: DataFrame, capacity: int = 20, zone_stations: int = 40) -> DataFrame:
@@ -143,30 +172,26 @@ def truck_routes(stations: DataFrame, capacity: int = 20, zone_stations: int = 4
     ``metres`` is the straight way from the stop before. Stations at the placeholder place (0, 0)
     or with impossible counts aren't visited.
     """
-    reachable = stations.where("latitude != 0 OR longitude != 0").where(
-        F.abs("balance") <= _LARGEST_RACK
-    )
-    strips = f"ceil(sqrt(length DIV {zone_stations} + 1) - 0.5)"
-    in_strips = (
-        Timeline.of(reachable, ["city"])
-        .walk(["latitude", "station_id"], numbered=True)
-        .rows()
-        .selectExpr(*stations.columns, f"(position - 1) * {strips} DIV length AS strip")
-    )
-    in_zones = checkpointed(
-        Timeline.of(in_strips, ["city", "strip"])
-        .walk(["longitude", "station_id"], numbered=True)
-        .rows()
-        .selectExpr(
-            *in_strips.columns, f"(position - 1) * ceil(length / {zone_stations}) DIV length AS tile"
-        )
-    )
-    zone = ["city", "strip", "tile"]
-    useful = in_zones.groupBy(zone).agg(F.expr("min(balance) < 0 AND max(balance) > 0 AS useful"))
-    routes = Timeline.of(useful.where("useful"), ["city"]).walk(["strip", "tile"], numbered=True)
-    stops = in_zones.join(routes.rows().selectExpr(*zone, "position AS route"), zone)
+    reachable = stations.where(f"(latitude != 0 OR longitude != 0) AND abs(balance) <= {_LARGEST_RACK}")
+    zoned, zone = checkpointed(_in_zones(reachable, zone_stations)), ["city", "strip", "tile"]
+    sides = zoned.groupBy(zone).agg(F.expr("min(balance) < 0 AND max(balance) > 0 AS has_both"))
+    routes = Timeline.of(sides.where("has_both"), ["city"]).walk(["strip", "tile"], numbered=True)
+    stops = zoned.join(routes.rows().selectExpr(*zone, "position AS route"), zone)
+    # A fixed number of tasks, because a tour takes long for its few rows.
     return (
         with_point(stops.drop("strip", "tile"))
+        .repartition(shuffle_tasks(stations.sparkSession), "city", "route")
         .groupBy("city", "route")
         .applyInPandas(lambda stops: truck_tour(stops, capacity, EARTH_RADIUS), _TOURS)
     )
+
+
+def _in_zones(stations: DataFrame, most: int) -> DataFrame:
+    """Add ``strip`` and ``tile``, which cut each city into equal parts of at most ``most`` stations."""
+
+    def cut(rows: DataFrame, key: list[str], axis: str, parts: str, name: str) -> DataFrame:
+        numbered = Timeline.of(rows, key).walk([axis, "station_id"], numbered=True).rows()
+        return numbered.selectExpr(*rows.columns, f"(position - 1) * {parts} DIV length AS {name}")
+
+    strips = cut(stations, ["city"], "latitude", f"bigint(round(sqrt(ceil(length / {most}))))", "strip")
+    return cut(strips, ["city", "strip"], "longitude", f"ceil(length / {most})", "tile")

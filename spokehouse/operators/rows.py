@@ -5,7 +5,12 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from spokehouse.session import max_group_rows
+
 _TIME_FLOORS = 2**21
+# In NumPy arrays, a task can take this many times the usual rows of a group.
+_NARROW_ROWS_GAIN = 20
+_MOST_LISTED_GROUPS = 10_000
 
 
 def greatest_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -71,11 +76,14 @@ def with_computed(rows: DataFrame, columns: Mapping[str, Column | str]) -> DataF
     return rows.select(*kept, F.inline(F.array(computed)))
 
 
-def split_by_group_size(
-    rows: DataFrame, group: str, most: int
-) -> tuple[DataFrame, DataFrame | None]:
-    """The rows of groups with at most ``most`` rows, and those of larger ones if there are any."""
+def split_by_group_size(rows: DataFrame, group: str) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of groups that fit one task's memory, and those of larger ones if there are any."""
+    most = _NARROW_ROWS_GAIN * max_group_rows(rows.sparkSession)
     large = rows.groupBy(group).count().where(F.col("count") > most).select(group)
-    if large.isEmpty():
+    names = [row[0] for row in large.limit(_MOST_LISTED_GROUPS + 1).collect()]
+    if not names:
         return rows, None
-    return lookup(rows, large, [group], "left_anti"), lookup(rows, large, [group], "left_semi")
+    if len(names) > _MOST_LISTED_GROUPS:
+        return lookup(rows, large, [group], "left_anti"), lookup(rows, large, [group], "left_semi")
+    is_large = F.col(group).isin(names)
+    return rows.where(~is_large), rows.where(is_large)

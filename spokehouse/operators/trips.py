@@ -11,12 +11,10 @@ from spokehouse.operators.proximity import pairs_within
 from spokehouse.operators.rows import split_by_group_size
 from spokehouse.operators.timeline import Timeline
 from spokehouse.schemas import PLACE, STATION
-from spokehouse.session import cached, checkpointed, materialized, max_group_rows
+from spokehouse.session import cached, checkpointed, materialized
 
 _ORIGIN, _DESTINATION = ["city", "from_station_id"], ["city", "to_station_id"]
 _FLOWS = "city string, from_station_id string, to_station_id string, metres double, trips double"
-# Scaling is vectorized, so one task can take this many times the usual rows of a group.
-_VECTORIZED_GAIN = 20
 
 
 def estimate_trips(
@@ -43,8 +41,7 @@ def estimate_trips(
             "other_returns AS returns",
         )
     )
-    most = _VECTORIZED_GAIN * max_group_rows(staged.sparkSession)
-    small, large = split_by_group_size(pairs, "city", most)
+    small, large = split_by_group_size(pairs, "city")
     flows = small.groupBy("city").applyInPandas(lambda city: fitted_trips(city, iterations), _FLOWS)
     return flows if large is None else flows.unionByName(_fit_by_joins(large, iterations))
 

@@ -16,9 +16,16 @@ VEHICLE = ("network_id", "vehicle_id")
 _FIRST_REPORT = ("payload_id", "position")
 
 
+def _checked_with_vehicles(payloads: DataFrame) -> DataFrame:
+    """Most networks list no vehicles, so bodies that can't hold the key, even escaped, go unparsed."""
+    body = F.col("body")
+    may_list_some = body.contains("vehicles") | body.contains(r"\u006") | body.contains(r"\u007")
+    return feed.check_payloads(payloads.where(may_list_some))
+
+
 def sightings(payloads: DataFrame) -> DataFrame:
     """Every vehicle of a valid response that has a real place and a readable time."""
-    vehicles = feed.explode_vehicles(feed.check_payloads(payloads)).where(on_earth())
+    vehicles = feed.explode_vehicles(_checked_with_vehicles(payloads)).where(on_earth())
     return with_computed(vehicles, {"seen_at": parse_time("seen_at")}).dropna(subset=["seen_at"])
 
 
@@ -55,7 +62,7 @@ def stray_vehicles(payloads: DataFrame, reach_metres: float = 300) -> DataFrame:
 
     both = f"concat({listed('vehicles', 'item.kind')}, {listed('stations', 'NULL')})"
     places = materialized(
-        feed.check_payloads(payloads)
+        _checked_with_vehicles(payloads)
         .where("array_size(vehicles) > 0")
         .selectExpr("payload_id", "network_id", f"inline({both})")
         .where(on_earth())

@@ -1,4 +1,8 @@
-"""The ten marts, each written as a table and read back, and the views around them."""
+"""The ten marts and the views around them.
+
+Each mart is written as a table and read back. It replaces the table of its name in the
+``warehouse`` folder, or goes to scratch space if none is given.
+"""
 
 import datetime as dt
 
@@ -6,66 +10,72 @@ from pyspark.sql import DataFrame, SparkSession
 
 from spokehouse.operators import marts
 from spokehouse.queries.inputs import STAGING_DAY, empty_warehouse, staged
+from spokehouse.sources.warehouse import Warehouse
 
 
-def _saved(name: str, mart: DataFrame) -> DataFrame:
-    return empty_warehouse(mart.sparkSession).save(name, mart)
+def _saved(name: str, mart: DataFrame, warehouse: str | None) -> DataFrame:
+    spark = mart.sparkSession
+    return (Warehouse(spark, warehouse) if warehouse else empty_warehouse(spark)).save(name, mart)
 
 
-def daily_city_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_city_metrics(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Daily station count and bike availability per city, newest first."""
     mart = marts.daily_city_metrics(staged(spark, data_dir))
-    return marts.newest_first(_saved("daily_city_metrics", mart))
+    return marts.newest_first(_saved("daily_city_metrics", mart, warehouse))
 
 
-def city_hourly_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+def city_hourly_trends(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Mean bikes and free docks per city, weekday and hour."""
-    return _saved("city_hourly_trends", marts.city_hourly_trends(staged(spark, data_dir)))
+    return _saved("city_hourly_trends", marts.city_hourly_trends(staged(spark, data_dir)), warehouse)
 
 
-def station_health_latest(spark: SparkSession, data_dir: str) -> DataFrame:
+def station_health_latest(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Every station's newest reading, labelled empty, full or healthy."""
-    return _saved("station_health_latest", marts.station_health_latest(staged(spark, data_dir)))
+    return _saved("station_health_latest", marts.station_health_latest(staged(spark, data_dir)), warehouse)
 
 
-def station_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
+def station_velocity(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Daily rentals and returns per station, estimated from changes of its bike count."""
-    return _saved("station_velocity", marts.station_velocity(staged(spark, data_dir)))
+    return _saved("station_velocity", marts.station_velocity(staged(spark, data_dir)), warehouse)
 
 
-def commuter_flow(spark: SparkSession, data_dir: str) -> DataFrame:
+def commuter_flow(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Stations as morning sources or sinks of bikes."""
-    return _saved("commuter_flow", marts.commuter_flow(staged(spark, data_dir)))
+    return _saved("commuter_flow", marts.commuter_flow(staged(spark, data_dir)), warehouse)
 
 
-def station_personas(spark: SparkSession, data_dir: str) -> DataFrame:
+def station_personas(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Stations as commuter, recreational or balanced."""
     velocity = marts.station_velocity(staged(spark, data_dir))
-    return _saved("station_personas", marts.station_personas(velocity))
+    return _saved("station_personas", marts.station_personas(velocity), warehouse)
 
 
-def rebalancing_needs(spark: SparkSession, data_dir: str, today: dt.date = STAGING_DAY) -> DataFrame:
+def rebalancing_needs(
+    spark: SparkSession, data_dir: str, warehouse: str | None = None, today: dt.date = STAGING_DAY
+) -> DataFrame:
     """How often each station was empty or full during the last week."""
-    return _saved("rebalancing_needs", marts.rebalancing_needs(staged(spark, data_dir), today))
+    return _saved("rebalancing_needs", marts.rebalancing_needs(staged(spark, data_dir), today), warehouse)
 
 
-def fleet_size_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+def fleet_size_daily(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Daily dock capacity and active stations per city, newest first."""
     mart = marts.fleet_size_daily(staged(spark, data_dir))
-    return marts.newest_first(_saved("fleet_size_daily", mart))
+    return marts.newest_first(_saved("fleet_size_daily", mart, warehouse))
 
 
-def neighborhood_density(spark: SparkSession, data_dir: str) -> DataFrame:
+def neighborhood_density(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Current bikes and capacity per map cell of about a kilometre."""
     latest = marts.station_health_latest(staged(spark, data_dir))
-    return _saved("neighborhood_density", marts.neighborhood_density(latest))
+    return _saved("neighborhood_density", marts.neighborhood_density(latest), warehouse)
 
 
-def station_anomalies(spark: SparkSession, data_dir: str, today: dt.date = STAGING_DAY) -> DataFrame:
+def station_anomalies(
+    spark: SparkSession, data_dir: str, warehouse: str | None = None, today: dt.date = STAGING_DAY
+) -> DataFrame:
     """Stations whose newest bike count is unusual for that hour of the day."""
     readings = staged(spark, data_dir)
     latest = marts.station_health_latest(readings)
-    return _saved("station_anomalies", marts.station_anomalies(readings, latest, today))
+    return _saved("station_anomalies", marts.station_anomalies(readings, latest, today), warehouse)
 
 
 def station_deltas(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -35,6 +35,10 @@ def load_documents(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return rows.repartition(cores, TABLES[name].names[0])
 
 
-def load_default_networks(spark: SparkSession, data_dir: str) -> list[str]:
+def read_default_networks(spark: SparkSession, path: str) -> list[str]:
     """The networks that a run polls unless told otherwise: a short, fixed piece of configuration."""
-    return [row.network_id for row in load(spark, data_dir, "default_networks").collect()]
+    return [row.network_id for row in spark.read.schema(schemas.DEFAULT_NETWORKS).parquet(path).collect()]
+
+
+def load_default_networks(spark: SparkSession, data_dir: str) -> list[str]:
+    return read_default_networks(spark, f"{data_dir}/default_networks.parquet")

@@ -200,7 +200,8 @@ def _ordinary_body(rng: random.Random) -> str:
     ]
     ids = [f"v{max(rng.randrange(-12, 25), 0)}" for _ in range(rng.randrange(8))]
     vehicles = [make.vehicle(**seen(id=name)) for name in ids]
-    return make.body(*stations, vehicles=vehicles, location=make.location(city=rng.choice(_CITIES)))
+    text = make.body(*stations, vehicles=vehicles, location=make.location(city=rng.choice(_CITIES)))
+    return text.replace("vehicles", rng.choice(["vehicles", "vehicles", r"v\u0065hicles", r"vehicle\u0073"]))
 
 
 def _payloads(rng: random.Random) -> list[dict]:

@@ -89,10 +89,7 @@ def test_a_long_chain_in_shuffled_order_is_one_component(crowded_spark):
     assert sizes == {("chain", min(nodes)): 60, ("apart", max(nodes)): 2}
 
 
-@pytest.mark.parametrize("pairs_per_task", [50_000, 400])
-def test_the_plan_equals_serving_pairs_one_by_one(spark, sites, pairs_per_task):
-    session = spark.newSession()
-    session.conf.set(GROUP_ROWS_SETTING, pairs_per_task)
+def _served_one_by_one(sites: list[dict]) -> list[dict]:
     left = {site["station_id"]: abs(site["balance"]) for site in sites}
     givers, takers = ([site for site in sites if site["balance"] * sign > 0] for sign in (1, -1))
     expected = []
@@ -106,7 +103,31 @@ def test_the_plan_equals_serving_pairs_one_by_one(spark, sites, pairs_per_task):
             left[b["station_id"]] -= bikes
             ends = {"from_station_id": a["station_id"], "to_station_id": b["station_id"]}
             expected.append({"city": a["city"], **ends, "bikes": bikes, "metres": metres(a, b)})
-    assert_same_rows(rebalancing.rebalancing_plan(frame(session, SITES, sites)), expected)
+    return expected
+
+
+@pytest.mark.parametrize("group_rows", [50_000, 20])
+def test_the_plan_equals_serving_pairs_one_by_one(spark, sites, group_rows):
+    session = spark.newSession()
+    session.conf.set(GROUP_ROWS_SETTING, group_rows)
+    assert_same_rows(rebalancing.rebalancing_plan(frame(session, SITES, sites)), _served_one_by_one(sites))
+
+
+def test_serving_a_dense_district_in_growing_reaches_gives_the_same_plan(spark):
+    rng = random.Random(8)
+    dense = [
+        {
+            "city": "fair",
+            "station_id": str(number),
+            "latitude": rng.gauss(50 + number % 2 / 200, 0.002),
+            "longitude": rng.gauss(8, 0.002),
+            "balance": rng.randint(1, 9) * (-1) ** number,
+        }
+        for number in range(900)
+    ]
+    stations = frame(spark, SITES, dense)
+    assert rebalancing._shorter_reaches(stations, 1_000)
+    assert_same_rows(rebalancing.rebalancing_plan(stations), _served_one_by_one(dense))
 
 
 def test_trips_equal_plain_proportional_fitting(either_spark, sites):
