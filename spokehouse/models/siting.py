@@ -36,7 +36,9 @@ def new_station_demand(staged: DataFrame, planned: DataFrame | None = None) -> D
     sites = _sites(staged).join(_daily_activity(staged), list(STATION))
     if planned is not None:
         sites = sites.unionByName(planned, allowMissingColumns=True)
-    worlds = checkpointed(_with_surroundings(_with_site_features(checkpointed(sites))))
+    # City centres are estimates, so they are fixed before several aggregates depend on them.
+    described = checkpointed(_with_site_features(checkpointed(sites)))
+    worlds = checkpointed(_with_surroundings(described))
     features = [*_SITE_FEATURES, *(f"{area}_{kind}" for area in _AREAS for kind in ("lift", "size"))]
     estimate = fit_linear(worlds, features, "target", separately_by="world")
     # No site is predicted beyond the busiest station that its model has seen.

@@ -70,7 +70,7 @@ def anomaly_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ebike_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily share of electric bikes per city."""
-    return extras.ebike_share(load(spark, data_dir, "lake_rows"))
+    return extras.ebike_share(load_documents(spark, data_dir, "lake_rows"))
 
 
 def payment_coverage(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,6 +5,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from spokehouse.sources.files import Files
+
 
 def _quoted(*parts: str) -> str:
     return ".".join("`" + part.replace("`", "``") + "`" for part in parts)
@@ -23,9 +25,14 @@ class ServingSchema:
     location: str
     default_schema: str = "default"
 
+    @property
+    def _folder(self) -> str:
+        """The catalog would look for a relative location under its own folder."""
+        return Files(self.spark, self.location).absolute(self.location)
+
     def create_if_missing(self) -> None:
         statement = f"CREATE SCHEMA IF NOT EXISTS {_quoted(self.name)} LOCATION :location"
-        self.spark.sql(statement, {"location": self.location})
+        self.spark.sql(statement, {"location": self._folder})
 
     def read(self, table: str) -> DataFrame:
         return self.spark.table(_quoted(self.name, table))
@@ -34,9 +41,10 @@ class ServingSchema:
         """Serve ``rows`` as ``table``, in place of any table or view of that name.
 
         The rows are copied to a new folder before the name moves over, so the old table serves
-        throughout the copy, and a failed copy changes nothing.
+        throughout the copy, and a failed copy changes nothing. The name is missing only between two
+        catalog calls.
         """
-        path = f"{self.location}/{table}-{uuid.uuid4().hex[:12]}"
+        path = f"{self._folder}/{table}-{uuid.uuid4().hex[:12]}"
         rows.write.parquet(path)
         self._drop(self.name, table)
         self.spark.catalog.createTable(_quoted(self.name, table), path, "parquet", rows.schema)

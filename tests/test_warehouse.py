@@ -2,6 +2,7 @@
 
 import datetime as dt
 import itertools
+import os
 import uuid
 
 import pytest
@@ -91,6 +92,15 @@ def test_publishing_replaces_views_and_tables_of_the_same_name_only(spark, wareh
     assert not spark.catalog.tableExists("default.was_table")
 
 
+def test_relative_folders_with_spaces_are_served_from_where_they_were_written(spark, tmp_path):
+    root = os.path.relpath(tmp_path / "a folder")
+    warehouse = Warehouse(spark, f"{root}/warehouse")
+    serving = ServingSchema(spark, "relative", f"{root}/serving")
+    warehouse.save("numbers", spark.range(2))
+    marts.publish(warehouse, serving)
+    assert tuples(serving.read("numbers")) == [(0,), (1,)]
+
+
 def test_the_whole_system_resumes_after_a_stop_at_any_stage(spark, tmp_path, warehouse, serving):
     def response(number: int, time: str, bikes: int) -> dict:
         listed = station(timestamp=f"2025-04-05T{time}:00Z", free_bikes=bikes)
