@@ -107,6 +107,8 @@ def update_velocity(
     ``velocity`` is dated by ``date``. Only stations with a reading that isn't staged are worked
     out again, from the day of their earliest one on. Their last reading before that day comes
     along as a predecessor. Days before the earliest change are not rewritten.
+
+    Stage the new readings afterwards; until then, repeating the update gives the same mart.
     """
     days = velocity.days_of(incoming.select(F.col("reported_at").alias("date")))
     if not days:

@@ -10,6 +10,8 @@ STAGING_TABLE = "staged_readings"
 
 
 class Warehouse:
+    """The tables under ``root``. ``set_aside`` holds the lake rows that a rebuild couldn't read."""
+
     def __init__(self, spark: SparkSession, root: str):
         self.spark, self.root = spark, root
         self.staging = Table(spark, f"{root}/{STAGING_TABLE}", STAGING, dated_by="reported_at")
