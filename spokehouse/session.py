@@ -85,11 +85,18 @@ def materialized(rows: DataFrame, folder: str | None = None) -> DataFrame:
 
 
 @contextmanager
-def workspace(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
-    """Give a ``materialized`` whose files are removed after the block, for jobs that recur."""
+def work_folder(spark: SparkSession) -> Iterator[str]:
+    """Make a new folder in shared storage that is removed after the block."""
     path = f"{_shared_folder(spark)}/work-{uuid.uuid4().hex[:12]}"
     with Files(spark, path).folder_for_block(path):
-        yield lambda rows: materialized(rows, path)
+        yield path
+
+
+@contextmanager
+def workspace(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Give a ``materialized`` whose files are removed after the block, for jobs that recur."""
+    with work_folder(spark) as folder:
+        yield lambda rows: materialized(rows, folder)
 
 
 @contextmanager
