@@ -90,8 +90,9 @@ def pack(tokens: DataFrame, capacity: int = 2048, end_id: int = 1) -> DataFrame:
     full sequences and a rest. A piece has ``doc_id``, ``start``, ``length``, ``ids``, ``doc_tokens``,
     and its ``sequence_id`` and ``offset``. Sequence ids are unique but have gaps.
 
-    Each partition is packed as one stream, in the order of its ids, so no token is shuffled and a
-    repeated task gives the same layout.
+    Each partition is one stream whose pieces are placed as they come and never moved, so no token is
+    shuffled. A stream needs a fixed order for a repeated task to give the same layout; longest rest
+    first is the one that leaves least padding.
 
     Null or empty ids give a piece of ``end_id`` alone. Repeated rows are each packed.
     """
@@ -99,7 +100,8 @@ def pack(tokens: DataFrame, capacity: int = 2048, end_id: int = 1) -> DataFrame:
         raise ValueError("capacity must be positive")
     ended = F.concat(F.coalesce("ids", F.lit(b"")), F.lit(_as_bytes(end_id)))
     documents = tokens.select(F.col("doc_id").cast("long").alias("doc_id"), ended.alias("ids"))
-    streams = documents.sortWithinPartitions("doc_id", "ids")
+    rest = F.octet_length("ids") % (capacity * TOKEN.itemsize)
+    streams = documents.sortWithinPartitions(rest.desc(), "doc_id", "ids")
     return streams.mapInArrow(lambda batches: _pack_stream(batches, capacity), _PIECES)
 
 
