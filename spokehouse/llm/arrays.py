@@ -76,6 +76,8 @@ def to_binary(values: np.ndarray, bounds: np.ndarray) -> pa.BinaryArray:
 
 def from_binary(column: pa.Array | pa.ChunkedArray, dtype=np.uint8) -> tuple[np.ndarray, np.ndarray]:
     """The flat values and bounds of a binary or text column; the inverse of ``to_binary``."""
+    if not len(column):
+        return np.empty(0, dtype), np.zeros(1, np.int64)
     if isinstance(column, pa.ChunkedArray):
         column = column.combine_chunks()
     column = column.cast(pa.binary())

@@ -91,6 +91,15 @@ def stored_by_block(rows: DataFrame, folder: str | None = None) -> DataFrame:
         spark.sql(f"DROP TABLE {name}")
 
 
+def for_each_block(
+    blocks: DataFrame, sent: DataFrame, step: Callable[[pa.Table, pa.Table], pa.Table], schema: str
+) -> DataFrame:
+    """Apply ``step`` to each stored block and the rows of ``sent`` with its number; only those move."""
+    # Both sides come from the same table, and new column identities keep them apart.
+    left, right = (side.toDF(*side.columns).groupBy("block") for side in (blocks, sent))
+    return left.cogroup(right).applyInArrow(step, schema)
+
+
 def bucket_count(docs: DataFrame, size: int) -> int:
     """As many buckets as there are blocks, so that a bucket gets about as many keys as a block has."""
     total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
@@ -101,12 +110,14 @@ def corpus_totals(requests: DataFrame, keys_of: Callable[[pa.ChunkedArray], pa.A
     """Answer requests ``(block, bucket, keys, counts)`` with each key's ``totals`` over all blocks.
 
     ``keys_of`` unpacks a column of keys. Counts are packed as 32-bit and totals as 64-bit integers.
+    Every reply also says how many distinct keys its bucket has ``counted`` at least once.
     """
 
     def reply(bucket: pa.Table) -> pa.Table:
         key = keys_of(bucket["keys"]).dictionary_encode().indices.to_numpy()
         counts, bounds = from_binary(bucket["counts"], np.int32)
-        totals = np.bincount(key, counts).astype(np.int64)[key]
-        return bucket.select(["block", "bucket"]).append_column("totals", to_binary(totals, bounds))
+        totals = np.bincount(key, counts).astype(np.int64)
+        replies = bucket.select(["block", "bucket"]).append_column("totals", to_binary(totals[key], bounds))
+        return replies.append_column("counted", pa.repeat(int(np.count_nonzero(totals)), len(bucket)))
 
-    return requests.groupBy("bucket").applyInArrow(reply, "block long, bucket int, totals binary")
+    return requests.groupBy("bucket").applyInArrow(reply, "block long, bucket int, totals binary, counted long")

@@ -1,18 +1,35 @@
 """Ready-made runs of the text operators over a folder that holds ``documents`` and ``labels``.
 
 Vocabulary files are read from ``tokenizer_dir``, by default the folder that TOKENIZER_DIR names.
+Models learn from all documents but one fold, which is marked ``held_out`` so that they can be judged.
 """
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+import numpy as np
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spokehouse.llm import byte_bpe, exact_dedup, packing
+from spokehouse.llm import (
+    byte_bpe,
+    exact_dedup,
+    license_scan,
+    line_dedup,
+    near_dedup,
+    packing,
+    ppm,
+    quality_classifier,
+    quality_rules,
+    toxicity,
+)
 from spokehouse.llm.arrays import TOKEN
 
 BYTE_RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
 WORD_TOKENIZER_FILE = "word_bpe_49k.json"
+# The scores from which a text counts as toxic, and as good.
+TOXIC_FROM, GOOD_FROM = 0.3, 0.5
+# The fold that each model leaves out, and of how many.
+_TOXICITY_FOLD, _QUALITY_FOLD, _LANGUAGE_MODEL_FOLD = (2, 4), (1, 3), (0, 10)
 
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,6 +43,34 @@ def tokenizer_path(name: str, tokenizer_dir: str | None = None) -> str:
     return os.path.join(folder, name)
 
 
+def toxicity_model(spark: SparkSession, data_dir: str) -> toxicity.ToxicityModel:
+    return toxicity.fit(documents(spark, data_dir), _training_labels(spark, data_dir, "toxic", _TOXICITY_FOLD))
+
+
+def quality_model(spark: SparkSession, data_dir: str) -> np.ndarray:
+    labels = _training_labels(spark, data_dir, "quality", _QUALITY_FOLD)
+    return quality_classifier.fit(documents(spark, data_dir), labels)
+
+
+def _in_fold(fold: int, folds: int) -> Column:
+    return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)
+
+
+def _training_labels(spark: SparkSession, data_dir: str, column: str, held_out: tuple[int, int]) -> DataFrame:
+    labels = spark.read.parquet(f"{data_dir}/labels.parquet")
+    return labels.where(~_in_fold(*held_out)).select("doc_id", F.col(column).alias("label"))
+
+
+def _predictions(scored: DataFrame, score: str, threshold: float, held_out: tuple[int, int], *more: str) -> DataFrame:
+    predicted = (F.col(score) >= threshold).cast("int").alias("predicted")
+    return scored.select("doc_id", _in_fold(*held_out).alias("held_out"), F.col(score).alias("score"), predicted, *more)
+
+
+def near_copy_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with its class of near copies: five-word shingles, weighted similarity of 0.8."""
+    return near_dedup.find_near_copies(documents(spark, data_dir))
+
+
 def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode every text and decode it again; per document, digests of the ids and of the bytes."""
     ranks = byte_bpe.read_ranks(tokenizer_path(BYTE_RANKS_FILE, tokenizer_dir))
@@ -45,6 +90,41 @@ def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
     )
 
 
+def license_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The known licence names and notices that each document contains."""
+    return license_scan.scan(documents(spark, data_dir))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log probability by a PPM model of the corpus, and by its word counts."""
+    scored = ppm.score(documents(spark, data_dir), learn_from=~_in_fold(*_LANGUAGE_MODEL_FOLD))
+    return scored.withColumn("learned", ~F.col("learned")).withColumnRenamed("learned", "held_out")
+
+
+def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's text without the lines that occur earlier in the corpus, and where those stood."""
+    return line_dedup.remove_repeated_lines(documents(spark, data_dir).select("doc_id", "text"))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's probability of being toxic, with the clause that weighs most."""
+    scored = toxicity.score(documents(spark, data_dir), toxicity_model(spark, data_dir))
+    evidence = "toxicity.n_clauses", "toxicity.worst_clause"
+    return _predictions(scored, "toxicity.score", TOXIC_FROM, _TOXICITY_FOLD, *evidence)
+
+
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with the largest id among those whose texts are equal but for the case of A-Z."""
     return exact_dedup.find_copies(documents(spark, data_dir), keep="largest")
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's quality by a classifier fitted to the labels."""
+    scored = quality_classifier.score(documents(spark, data_dir), quality_model(spark, data_dir))
+    return _predictions(scored, "quality", GOOD_FROM, _QUALITY_FOLD)
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's verdict by quality rules whose accuracies are learned without labels."""
+    counts = "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"
+    return quality_rules.judge(documents(spark, data_dir)).select("doc_id", *counts, "base_failed", "kept", "quality")

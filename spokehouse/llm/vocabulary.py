@@ -19,7 +19,14 @@ from spokehouse.llm.arrays import (
     to_binary,
     to_lists,
 )
-from spokehouse.llm.blocks import block_bytes, bucket_count, numbered_blocks, stored_by_block, texts_of
+from spokehouse.llm.blocks import (
+    block_bytes,
+    bucket_count,
+    for_each_block,
+    numbered_blocks,
+    stored_by_block,
+    texts_of,
+)
 
 # The columns in which a stored block keeps the word at each position of its documents.
 POSITIONS = "block long, doc_ids array<long>, bounds array<int>, slots binary"
@@ -112,5 +119,4 @@ def encode_by_word(
         .groupBy("bucket")
         .applyInArrow(encode, "block long, bucket int, ids binary, lengths binary")
     )
-    joined = blocks.drop("requests").groupBy("block").cogroup(replies.groupBy("block"))
-    return joined.applyInArrow(reassemble, "doc_id long, ids binary")
+    return for_each_block(blocks.drop("requests"), replies, reassemble, "doc_id long, ids binary")

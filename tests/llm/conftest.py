@@ -1,7 +1,8 @@
+from pathlib import Path
+
 import pytest
 
 from spokehouse.llm.blocks import BLOCK_BYTES_SETTING
-from spokehouse.session import GROUP_ROWS_SETTING
 
 
 @pytest.fixture(scope="session")
@@ -9,5 +10,9 @@ def cramped_spark(spark):
     """A session whose blocks hold a few documents each, so that small corpora are split like large ones."""
     session = spark.newSession()
     session.conf.set(BLOCK_BYTES_SETTING, "4000")
-    session.conf.set(GROUP_ROWS_SETTING, "5")
     return session
+
+
+@pytest.fixture(scope="session")
+def large_sample(sample):
+    return str(Path(sample).with_name("sf0.1"))

@@ -71,3 +71,24 @@ def token_ids(packed: bytes) -> list[int]:
 
 def in_any_order(rows) -> list[tuple]:
     return sorted(map(tuple, rows), key=repr)
+
+
+def labels_frame(spark: SparkSession, labels: list[tuple[int | None, int | None]]) -> DataFrame:
+    ids, values = zip(*labels) if labels else ((), ())
+    return spark.createDataFrame(pa.table({"doc_id": pa.array(ids, pa.int64()), "label": pa.array(values, pa.int32())}))
+
+
+def held_out_accuracy(result: DataFrame, labels: list[dict], column: str) -> tuple[float, float]:
+    """The shares of held-out rows with label 0 and with label 1 that were predicted right."""
+    predicted = {row.doc_id: row.predicted for row in result.where("held_out").collect()}
+    hits = [[predicted[row["doc_id"]] == value for row in labels if row["doc_id"] in predicted and row[column] == value] for value in (0, 1)]
+    return float(np.mean(hits[0])), float(np.mean(hits[1]))
+
+
+def components(count: int, links) -> list[int]:
+    """For each of ``count`` items, the least item that the pairs in ``links`` connect it with."""
+    least = list(range(count))
+    for first, second in links:
+        low, high = sorted((least[first], least[second]))
+        least = [low if label == high else label for label in least]
+    return least
