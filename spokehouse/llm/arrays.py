@@ -69,8 +69,10 @@ def to_lists(values: np.ndarray | pa.Array, bounds: np.ndarray) -> pa.ListArray:
 def to_binary(values: np.ndarray, bounds: np.ndarray) -> pa.BinaryArray:
     """Each row's values as one string of bytes. Spark moves these much faster than lists."""
     values = np.ascontiguousarray(values)
-    offsets = pa.array(np.asarray(bounds, np.int64) * values.itemsize, pa.int32())
-    buffers = [None, offsets.buffers()[1], pa.py_buffer(values.view(np.uint8))]
+    if values.nbytes >= 2**31:
+        raise OverflowError("A binary column holds less than 2 GB")
+    offsets = np.multiply(bounds, values.itemsize, dtype=np.int32)
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(values.view(np.uint8))]
     return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, buffers)
 
 
@@ -82,9 +84,9 @@ def from_binary(column: pa.Array | pa.ChunkedArray, dtype=np.uint8) -> tuple[np.
         column = column.combine_chunks()
     column = column.cast(pa.binary())
     _, offsets, data = column.buffers()
-    bounds = np.frombuffer(offsets, np.int32, len(column) + 1, 4 * column.offset).astype(np.int64)
-    values = np.frombuffer(data or b"", np.uint8)[bounds[0] : bounds[-1]].view(dtype)
-    return values, (bounds - bounds[0]) // values.itemsize
+    offsets = np.frombuffer(offsets, np.int32, len(column) + 1, 4 * column.offset)
+    values = np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]].view(dtype)
+    return values, np.floor_divide(offsets - offsets[0], values.itemsize, dtype=np.int64)
 
 
 def spelled_out(parts: pa.Array, slots: np.ndarray, bounds: np.ndarray) -> pa.BinaryArray:

@@ -40,6 +40,12 @@ def texts_of(docs: DataFrame, *more: Column) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), valid_text().alias("text"), *more)
 
 
+def _release_memory() -> None:
+    """Hand freed memory back to the system. Workers are reused, and would each keep their peak for good."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def in_blocks(batches: Iterable[pa.RecordBatch], size: int, column: str = "text") -> Iterator[pa.RecordBatch]:
     """Regroup rows into blocks that end with the row at which ``column`` reaches ``size`` bytes."""
     held, room = [], size
@@ -52,10 +58,15 @@ def in_blocks(batches: Iterable[pa.RecordBatch], size: int, column: str = "text"
             room -= bounds[stop] - bounds[start]
             start = stop
             if room <= 0:
-                yield pa.concat_batches(held)
+                yield from _as_block(held)
                 held, room = [], size
     if held:
-        yield pa.concat_batches(held)
+        yield from _as_block(held)
+
+
+def _as_block(parts: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    yield pa.concat_batches(parts) if len(parts) > 1 else parts[0]
+    _release_memory()
 
 
 def numbered_blocks(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[tuple[int, pa.RecordBatch]]:
@@ -97,7 +108,16 @@ def for_each_block(
     """Apply ``step`` to each stored block and the rows of ``sent`` with its number; only those move."""
     # Both sides come from the same table, and new column identities keep them apart.
     left, right = (side.toDF(*side.columns).groupBy("block") for side in (blocks, sent))
-    return left.cogroup(right).applyInArrow(step, schema)
+    return left.cogroup(right).applyInArrow(lambda block, rows: _tidily(step(block, rows)), schema)
+
+
+def for_each_bucket(requests: DataFrame, reply: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
+    return requests.groupBy("bucket").applyInArrow(lambda bucket: _tidily(reply(bucket)), schema)
+
+
+def _tidily(result: pa.Table) -> pa.Table:
+    _release_memory()
+    return result
 
 
 def bucket_count(docs: DataFrame, size: int) -> int:
@@ -120,4 +140,4 @@ def corpus_totals(requests: DataFrame, keys_of: Callable[[pa.ChunkedArray], pa.A
         replies = bucket.select(["block", "bucket"]).append_column("totals", to_binary(totals[key], bounds))
         return replies.append_column("counted", pa.repeat(int(np.count_nonzero(totals)), len(bucket)))
 
-    return requests.groupBy("bucket").applyInArrow(reply, "block long, bucket int, totals binary, counted long")
+    return for_each_bucket(requests, reply, "block long, bucket int, totals binary, counted long")

@@ -65,11 +65,7 @@ def pre_tokens(texts: pa.Array) -> Words:
     that the pattern has to run only once on each distinct stretch.
     """
     data, bounds = from_binary(texts)
-    is_edge = np.zeros(len(data) + 1, bool)
-    is_edge[bounds] = True
-    spaces = np.flatnonzero(data[:-1] == ord(" "))
-    is_edge[spaces[~is_edge[spaces + 1] & ~np.isin(data[spaces + 1], _SPACE_LEADS)]] = True
-    edges = np.flatnonzero(is_edge)
+    edges = _stretch_edges(data, bounds)
     stretches = to_binary(data, edges).dictionary_encode()
     matches = _matches(stretches.dictionary.cast(pa.string()))
     coded = matches.flatten().dictionary_encode()
@@ -78,6 +74,14 @@ def pre_tokens(texts: pa.Array) -> Words:
     return Words(coded.dictionary, placed.flatten().to_numpy(), starts)
 
 
+def _stretch_edges(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    is_edge, may_be_space = np.zeros(len(data) + 1, bool), np.isin(np.arange(256), _SPACE_LEADS)
+    is_edge[bounds] = True
+    following = np.flatnonzero(data[:-1] == ord(" ")).astype(np.int32) + 1
+    is_edge[following[~(is_edge[following] | may_be_space[data[following]])] - 1] = True
+    return np.flatnonzero(is_edge).astype(np.int32)
+
+
 def _matches(stretches: pa.Array) -> pa.ListArray:
     find = regex.compile(SPLIT_PATTERN).findall
     starts = range(0, len(stretches) + 1, _STRETCHES_AT_ONCE)

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from spokehouse.llm.arrays import TOKEN, bounds_of, from_binary, rows_of, split_words, to_binary
+from spokehouse.llm.blocks import block_bytes, in_blocks
 from spokehouse.llm.vocabulary import encode_by_word
 
 _PIECES = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
@@ -102,7 +103,8 @@ def pack(tokens: DataFrame, capacity: int = 2048, end_id: int = 1) -> DataFrame:
     documents = tokens.select(F.col("doc_id").cast("long").alias("doc_id"), ended.alias("ids"))
     rest = F.octet_length("ids") % (capacity * TOKEN.itemsize)
     streams = documents.sortWithinPartitions(rest.desc(), "doc_id", "ids")
-    return streams.mapInArrow(lambda batches: _pack_stream(batches, capacity), _PIECES)
+    size = block_bytes(tokens.sparkSession)
+    return streams.mapInArrow(lambda batches: _pack_stream(in_blocks(batches, size, "ids"), capacity), _PIECES)
 
 
 def _pack_stream(batches: Iterator[pa.RecordBatch], capacity: int) -> Iterator[pa.RecordBatch]:

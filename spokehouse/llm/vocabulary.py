@@ -23,6 +23,7 @@ from spokehouse.llm.blocks import (
     block_bytes,
     bucket_count,
     for_each_block,
+    for_each_bucket,
     numbered_blocks,
     stored_by_block,
     texts_of,
@@ -114,9 +115,6 @@ def encode_by_word(
 
     layout = f"{POSITIONS}, requests array<struct<bucket: int, keys: binary>>"
     blocks = stored_by_block(texts_of(docs).mapInArrow(explode, layout))
-    replies = (
-        blocks.select("block", F.inline("requests"))
-        .groupBy("bucket")
-        .applyInArrow(encode, "block long, bucket int, ids binary, lengths binary")
-    )
+    requests = blocks.select("block", F.inline("requests"))
+    replies = for_each_bucket(requests, encode, "block long, bucket int, ids binary, lengths binary")
     return for_each_block(blocks.drop("requests"), replies, reassemble, "doc_id long, ids binary")
