@@ -38,7 +38,7 @@ def _least_reachable(count: int, left: np.ndarray, right: np.ndarray) -> np.ndar
 
 
 def greedy_transfers(candidates: pd.DataFrame) -> pd.DataFrame:
-    """Serve one city's candidate transfers in order, each as far as surplus and need allow."""
+    """Serve candidate transfers of one city in order, each as far as surplus and need allow."""
     ordered = candidates.sort_values(["whole_metres", "from_station_id", "to_station_id"])
     surplus = dict(zip(ordered["from_station_id"], ordered["surplus"]))
     need = dict(zip(ordered["to_station_id"], ordered["need"]))
@@ -49,7 +49,7 @@ def greedy_transfers(candidates: pd.DataFrame) -> pd.DataFrame:
         need[taker] -= bikes
         moved.append(bikes)
     served = ordered.assign(bikes=moved)
-    return served.loc[served["bikes"] > 0].drop(columns=["whole_metres", "surplus", "need"])
+    return served.loc[served["bikes"] > 0, ["city", "from_station_id", "to_station_id", "bikes", "metres"]]
 
 
 def fitted_trips(pairs: pd.DataFrame, iterations: int) -> pd.DataFrame:
@@ -64,10 +64,10 @@ def fitted_trips(pairs: pd.DataFrame, iterations: int) -> pd.DataFrame:
 
 
 def truck_tour(stops: pd.DataFrame, capacity: int, earth_radius: float) -> pd.DataFrame:
-    """Drive through one zone, always to the nearest station where the truck can do a full job.
+    """Drive through a few stations, always to the nearest station where the truck can do a full job.
 
     A stop is a full job if it settles the station, or fills or empties the whole truck. Only when
-    there is none does the truck make a partial stop. It loads no more than the zone still needs,
+    there is none does the truck make a partial stop. It loads no more than they still need,
     so it starts and ends empty.
     """
     stops = stops.sort_values("station_id")
@@ -102,6 +102,29 @@ def _in_pieces(count: int, width: int) -> Iterator[slice]:
     return (slice(start, start + step) for start in range(0, count, step))
 
 
+def nearest_centre(vectors: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each vector's nearest of a few centres, and its squared distance, which is 0 only on a centre."""
+    squares = np.array([((vectors - centre) ** 2).sum(axis=1) for centre in centres])
+    return squares.argmin(axis=0), squares.min(axis=0)
+
+
+def cluster_totals(batch: pd.DataFrame, attempts: list[np.ndarray]) -> pd.DataFrame:
+    """For each centre of each attempt, the number, squared error and summed ``profile`` of its rows."""
+    vectors, totals = np.stack(batch["profile"].to_numpy()), []
+    for attempt, centres in enumerate(attempts):
+        cluster, error = nearest_centre(vectors, centres)
+        rows = pd.DataFrame(vectors).add_prefix("sum_").assign(cluster=cluster, error=error, stations=1)
+        totals.append(rows.groupby("cluster", as_index=False).sum().assign(attempt=attempt))
+    return pd.concat(totals)
+
+
+def with_cluster(batch: pd.DataFrame, centres: np.ndarray, means: np.ndarray) -> pd.DataFrame:
+    """Add ``cluster``, the nearest centre, and the ``distance`` to that cluster's entry in ``means``."""
+    vectors = np.stack(batch["profile"].to_numpy())
+    cluster, _ = nearest_centre(vectors, centres)
+    return batch.assign(cluster=cluster, distance=np.linalg.norm(vectors - means[cluster], axis=1))
+
+
 def with_nearest_pivot(batch: pd.DataFrame, pivots: np.ndarray) -> pd.DataFrame:
     """Add ``cell``, the number of the pivot nearest to each row's ``profile``."""
     vectors = np.stack(batch["profile"].to_numpy())

@@ -11,11 +11,16 @@ from spokehouse.schemas import COUNTS, PLACE, STATION, TIMES
 from spokehouse.session import checkpointed, materialized
 
 
-def current_stations(staged: DataFrame) -> DataFrame:
-    """Each station's place and counts in its newest reading, unless that has no valid place."""
+def newest_states(staged: DataFrame) -> DataFrame:
+    """Each station's place and counts in its newest reading."""
     order = [*TIMES, *COUNTS, *PLACE]
     newest = newest_per_key(staged.select(*STATION, *order), STATION, order)
-    return newest.where(on_earth()).select(*STATION, *PLACE, "free_bikes", "slots")
+    return newest.select(*STATION, *PLACE, "free_bikes", "slots")
+
+
+def current_stations(staged: DataFrame) -> DataFrame:
+    """The ``newest_states`` that have a valid place."""
+    return newest_states(staged).where(on_earth())
 
 
 def nearest_bike_station(staged: DataFrame, count: int = 3) -> DataFrame:

@@ -8,7 +8,7 @@ import itertools
 import math
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spokehouse.functions.geo import AXES, EARTH_RADIUS, metres_to, with_point
@@ -23,6 +23,7 @@ _BLOCK_ROWS = 256
 _LEAF_ROWS = 64
 _CUTS_PER_AXIS = 4
 _AXIS_BITS = 21
+_PART = ["group", "node", "part"]
 _ROUNDING_SLACK = 1e-6
 
 
@@ -115,24 +116,27 @@ def nearest(
 
 def _regions(members: DataFrame, group: str) -> DataFrame:
     """Each region's number of targets and the box around them."""
+    is_leaf = F.expr(f"size <= {_LEAF_ROWS} OR width < {_ROUNDING_SLACK}")
+    return _boxes(members, [group, "parent", "region"]).withColumn("is_leaf", is_leaf)
+
+
+def _boxes(points: DataFrame, key: list[str], *more: Column) -> DataFrame:
+    """For each key, its ``size`` and the corners and ``width`` of the box around its points."""
     corners = [F.expr(f"min({a}) AS low_{a}") for a in AXES]
     corners += [F.expr(f"max({a}) AS high_{a}") for a in AXES]
-    return (
-        members.groupBy(group, "parent", "region")
-        .agg(F.count("*").alias("size"), *corners)
-        .withColumn("width", F.greatest(*(F.expr(f"high_{a} - low_{a}") for a in AXES)))
-        .withColumn("is_leaf", F.expr(f"size <= {_LEAF_ROWS} OR width < {_ROUNDING_SLACK}"))
-    )
+    width = F.greatest(*(F.expr(f"high_{a} - low_{a}") for a in AXES))
+    return points.groupBy(key).agg(F.count("*").alias("size"), *corners, *more).withColumn("width", width)
 
 
-def _promising(visits: DataFrame, query: list[str], count: int) -> DataFrame:
-    """Tighten each query's bound by the regions it visits, and drop those beyond the bound."""
+def _length(offset: str) -> str:
+    """The length of a vector, given its offset along axis ``{a}``."""
+    return "sqrt(" + " + ".join(f"pow({offset.format(a=a)}, 2)" for a in AXES) + ")"
 
-    def length(offset: str) -> str:
-        return "sqrt(" + " + ".join(f"pow({offset.format(a=a)}, 2)" for a in AXES) + ")"
 
-    begins = length("greatest(low_{a} - {a}, {a} - high_{a}, 0)")
-    ends = length("greatest({a} - low_{a}, high_{a} - {a})")
+def _promising(visits: DataFrame, query: list[str], count: int) -> DataFrame:
+    """Tighten each query's bound by the regions it visits, and drop those beyond the bound."""
+    begins = _length("greatest(low_{a} - {a}, {a} - high_{a}, 0)")
+    ends = _length("greatest({a} - low_{a}, high_{a} - {a})")
     sure = F.min(F.expr(f"IF(size >= {count}, {ends}, NULL)")).over(Window.partitionBy(query))
     return visits.withColumn("bound", F.least("bound", sure)).where(f"{begins} <= bound + 1")
 
@@ -166,27 +170,73 @@ def linked_places(places: DataFrame, group: str, radius: float) -> DataFrame:
     """Add ``cluster``, equal for rows that chains of steps of at most ``radius`` metres connect.
 
     Cubes are made so small that all rows in one are linked. The graph is then one of cubes, with
-    a bounded number of edges each, and a single close pair proves an edge.
+    a bounded number of edges each, and a single close pair proves an edge. A crowded cube is cut into
+    small parts. One point of each part proves most edges, and the boxes around the parts rule out
+    most others. Only the points of parts that are still in doubt are compared.
     """
     side = _clique_side(radius)
     located = with_point(places).withColumn("node", F.expr(_cube(side)))
     points = located.select(F.col(group).alias("group"), *PLACE, *AXES, "node").distinct()
+    members, parts = _in_parts(points)
+    neighbours = checkpointed(_neighbouring_parts(parts, side, radius))
+    edge = ["group", "node", "other_node"]
+    edges = neighbours.where("is_close").select(edge).distinct()
+    if not neighbours.where("NOT is_close").isEmpty():
+        probes = _probes(lookup(neighbours, edges, edge, "left_anti"), members, radius)
+        targets = members.selectExpr(f"struct({', '.join(_PART)}) AS home", *PLACE)
+        close = F.expr("struct(group, other_node, other_part) = other_home") & (metres_to("other_") <= radius)
+        edges = edges.union(probes.join(_as_other(targets), close, "left_semi").select(edge).distinct())
+    labels = connected_components(edges.toDF("group", "node", "other")).withColumnRenamed("group", group)
+    return lookup(located, labels, [group, "node"], "left").selectExpr(
+        *places.columns, "coalesce(component, node) AS cluster"
+    )
+
+
+def _in_parts(points: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The points with their ``part`` of a cube, and each part's box and one of its places.
+
+    A part with too many points is cut by a grid over its box, again and again.
+    """
+    members = points.selectExpr("*", "'' AS part")
+    is_crowded = f"size > {_BLOCK_ROWS} AND width > {_ROUNDING_SLACK}D"
+    cuts = f"ceil(sqrt(size / {_BLOCK_ROWS}))"
+    cell = ", ".join(f"string(floor(({a} - low_{a}) / width * {cuts}))" for a in AXES)
+    while True:
+        members = checkpointed(members)
+        parts = checkpointed(_boxes(members, _PART, F.min(F.struct(*PLACE)).alias("example")))
+        if parts.where(is_crowded).isEmpty():
+            return members, parts.select("*", "example.*").drop("example")
+        members = lookup(members, parts.where(is_crowded), _PART, "left")
+        members = members.selectExpr(*points.columns, f"concat_ws(' ', part, {cell}) AS part")
+
+
+def _neighbouring_parts(parts: DataFrame, side: float, radius: float) -> DataFrame:
+    """Pairs of parts of different cubes whose boxes are within reach, and whether they are surely close."""
+    reach = radius + _ROUNDING_SLACK
     steps = ", ".join(
         f"({x}, {y}, {z}, {_cube_step(x, y, z)}L)"
         for x, y, z in itertools.product(range(-2, 3), repeat=3)
         if _cube_step(x, y, z) > 0
     )
-    inside = "({a} / {side}D - floor({a} / {side}D))"
-    gap = f"pow(greatest(step_{{a}} - {inside}, {inside} - step_{{a}} - 1, 0), 2)"
-    squared_gap = " + ".join(gap.format(a=a, side=side) for a in AXES)
-    probes = (
-        points.selectExpr("*", f"inline(array({steps})) AS (step_x, step_y, step_z, step)")
-        .where(f"sqrt({squared_gap}) * {side}D <= {radius + _ROUNDING_SLACK}D")
-        .selectExpr("group", *PLACE, "node", "node + step AS other")
+    start = f"(floor(low_{{a}} / {side}D) + step_{{a}}) * {side}D"
+    to_cube = _length(f"greatest({start} - high_{{a}}, low_{{a}} - {start} - {side}D, 0)")
+    to_box = _length("greatest(other_low_{a} - high_{a}, low_{a} - other_high_{a}, 0)")
+    return (
+        parts.selectExpr("*", f"inline(array({steps})) AS (step_x, step_y, step_z, step)")
+        .where(f"{to_cube} <= {reach}D")
+        .selectExpr(*parts.columns, "node + step AS other_node")
+        .join(_as_other(parts, "group"), ["group", "other_node"])
+        .where(f"{to_box} <= {reach}D")
+        .withColumn("is_close", metres_to("other_") <= radius)
     )
-    close = F.expr("group = other_group AND other = other_node") & (metres_to("other_") <= radius)
-    edges = probes.join(_as_other(points), close, "left_semi").select("group", "node", "other")
-    labels = connected_components(edges.distinct()).withColumnRenamed("group", group)
-    return lookup(located, labels, [group, "node"], "left").selectExpr(
-        *places.columns, "coalesce(component, node) AS cluster"
+
+
+def _probes(doubtful: DataFrame, members: DataFrame, radius: float) -> DataFrame:
+    """Each point once for every part in doubt whose box it reaches."""
+    corners = [f"other_{end}_{a}" for end in ("low", "high") for a in AXES]
+    to_box = _length("greatest(other_low_{a} - {a}, {a} - other_high_{a}, 0)")
+    return (
+        members.join(doubtful.select(*_PART, "other_node", "other_part", *corners), _PART)
+        .where(f"{to_box} <= {radius + _ROUNDING_SLACK}D")
+        .select("group", "node", "other_node", "other_part", *PLACE)
     )

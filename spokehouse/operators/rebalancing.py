@@ -6,11 +6,12 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spokehouse.functions.geo import AXES, EARTH_RADIUS, with_point
+from spokehouse.functions.geo import AXES, EARTH_RADIUS, on_earth, with_point
 from spokehouse.functions.kernels import greedy_transfers, truck_tour
-from spokehouse.operators.neighbors import current_stations
+from spokehouse.operators.components import connected_components
+from spokehouse.operators.neighbors import newest_states
 from spokehouse.operators.proximity import pairs_within
-from spokehouse.operators.rows import least_per_key, lookup, split_by_group_size
+from spokehouse.operators.rows import least_per_key, lookup, most_narrow_rows, split_by_group_size
 from spokehouse.operators.timeline import Timeline
 from spokehouse.schemas import PLACE, STATION
 from spokehouse.session import checkpointed, materialized, shuffle_tasks
@@ -29,14 +30,14 @@ _BIKES_PER_BUCKET = 256
 # The first reach is chosen to take in about this many stations where they stand closest.
 _STATIONS_IN_REACH = 200
 _SHORTEST_REACH = 10
-# No rack holds more; a count beyond this is a feed error that no truck should be sent to.
-_LARGEST_RACK = 2_000
+# The truckloads that a haul moves, and that a zone's truck moves at any one station.
+_LOADS_PER_TOUR = 5
 
 
 def imbalances(staged: DataFrame) -> DataFrame:
     """Stations that aren't half full, with their ``balance``: surplus bikes, or minus their need."""
     return checkpointed(
-        current_stations(staged)
+        newest_states(staged)
         .where("slots > 0 AND free_bikes >= 0")
         .selectExpr(*STATION, *PLACE, "free_bikes - slots DIV 2 AS balance")
         .where("balance != 0")
@@ -49,7 +50,7 @@ def rebalancing_plan(stations: DataFrame, radius: float = 1_000) -> DataFrame:
     Where stations stand very close, short distances are served first. That settles most stations
     before their many farther pairs would have to be listed.
     """
-    transfers, stations = _settle_crowds(stations)
+    transfers, stations = _settle_crowds(stations.where(on_earth()))
     for reach in _shorter_reaches(stations, radius):
         candidates = _candidates(stations, reach + 0.5).where(F.col("whole_metres") <= reach)
         transfers.append(checkpointed(_serve(candidates)))
@@ -81,43 +82,68 @@ def _candidates(stations: DataFrame, radius: float) -> DataFrame:
 
 def _remaining(stations: DataFrame, served: DataFrame) -> DataFrame:
     """The imbalances that are left after some transfers."""
-    effects = "stack(2, from_station_id, -bikes, to_station_id, bikes) AS (station_id, bikes)"
-    changes = served.selectExpr("city", effects).groupBy(*STATION).agg(F.sum("bikes").alias("change"))
-    changed = stations.join(changes, list(STATION), "left").selectExpr(
-        *STATION, *PLACE, "balance + coalesce(change, 0) AS balance"
-    )
+    loads = "stack(2, from_station_id, bikes, to_station_id, -bikes) AS (station_id, bikes)"
+    return _after_loading(stations, served.selectExpr("city", loads))
+
+
+def _after_loading(stations: DataFrame, loads: DataFrame) -> DataFrame:
+    """The imbalances that are left when ``bikes`` are taken from stations, or brought if negative."""
+    taken = loads.groupBy(*STATION).agg(F.sum("bikes").alias("taken"))
+    changed = stations.join(taken, list(STATION), "left")
+    changed = changed.withColumn("balance", F.expr("balance - coalesce(taken, 0)")).drop("taken")
     return materialized(changed.where("balance != 0"))
 
 
 def _serve(candidates: DataFrame) -> DataFrame:
     """Serve candidates nearest first, each as far as surplus and need allow.
 
-    A pair that comes first for both of its stations can't be affected by any other, so all such
-    pairs are served at once, again and again. As soon as what is left of a city fits one task, it
-    is finished there.
+    A city that fits one task is served there. A larger one falls into networks of stations that
+    candidates connect, which can't affect each other.
     """
-    candidates, transfers = checkpointed(candidates), []
-    while True:
-        small, large = split_by_group_size(candidates, "city")
-        transfers.append(small.groupBy("city").applyInPandas(greedy_transfers, _TRANSFERS))
-        if large is None:
-            return reduce(DataFrame.unionByName, transfers)
-        transfers.append(materialized(_mutual_firsts(large)))
-        candidates = materialized(_still_open(large, transfers[-1]))
+    small, large = split_by_group_size(checkpointed(candidates), "city")
+    transfers = [small.groupBy("city").applyInPandas(greedy_transfers, _TRANSFERS)]
+    if large is not None:
+        waiting = materialized(_with_network(large))
+        while not waiting.isEmpty():
+            transfers.append(materialized(_next_transfers(waiting)))
+            waiting = materialized(_still_open(waiting, transfers[-1]))
+    return reduce(DataFrame.unionByName, transfers)
+
+
+def _with_network(candidates: DataFrame) -> DataFrame:
+    """Add ``network``. Stations are numbered by hash; a collision would only join two networks."""
+    edges = candidates.selectExpr(
+        "*", "city AS group", "xxhash64(from_station_id) AS node", "xxhash64(to_station_id) AS other"
+    )
+    labelled = lookup(edges, connected_components(edges), ["group", "node"])
+    return labelled.selectExpr(*candidates.columns, "component AS network")
+
+
+def _next_transfers(waiting: DataFrame) -> DataFrame:
+    """One pass: a task's worth of each network's first pairs, and the later pairs that needn't wait.
+
+    A pair that comes first for both of its stations can't be affected by any other. Serving those
+    shrinks most networks fast. Serving the first pairs in order bounds the passes even for a chain
+    of ties, where only one pair at a time comes first.
+    """
+    network = ["city", "network"]
+    ranked = materialized(Timeline.of(waiting, network).walk(_NEAREST_FIRST, numbered=True).rows())
+    is_early = F.col("position") <= most_narrow_rows(waiting.sparkSession)
+    in_order = ranked.where(is_early).groupBy(network).applyInPandas(greedy_transfers, _TRANSFERS)
+    unaffected = _mutual_firsts(ranked).where(~is_early)
+    return in_order.unionByName(unaffected.selectExpr(*_PAIR, "least(surplus, need) AS bikes", "metres"))
 
 
 def _mutual_firsts(candidates: DataFrame) -> DataFrame:
     for_giver = least_per_key(candidates, _GIVER, _NEAREST_FIRST)
     for_taker = least_per_key(candidates.select("city", *_NEAREST_FIRST), _TAKER, _NEAREST_FIRST)
-    return for_giver.join(for_taker, _PAIR, "left_semi").selectExpr(
-        *_PAIR, "least(surplus, need) AS bikes", "metres"
-    )
+    return for_giver.join(for_taker, _PAIR, "left_semi")
 
 
 def _still_open(candidates: DataFrame, served: DataFrame) -> DataFrame:
     for station, amount in ((_GIVER, "surplus"), (_TAKER, "need")):
         candidates = (
-            candidates.join(served.select(*station, "bikes"), station, "left")
+            lookup(candidates, served.groupBy(station).agg(F.sum("bikes").alias("bikes")), station, "left")
             .withColumn(amount, F.expr(f"{amount} - coalesce(bikes, 0)"))
             .where(f"{amount} > 0")
             .drop("bikes")
@@ -164,25 +190,68 @@ def _transfers_in_place(stations: DataFrame) -> DataFrame:
 
 
 def truck_routes(stations: DataFrame, capacity: int = 20, zone_stations: int = 40) -> DataFrame:
-    """Tours for trucks of ``capacity`` bikes through each city's ``imbalances``.
+    """Tours for trucks of ``capacity`` bikes that move all of each city's surplus, or meet all its need.
 
     A city is tiled into compact zones of at most ``zone_stations`` stations, first in strips from
-    south to north and then from west to east, and each zone gets one truck. A row is a stop:
-    ``bikes`` are loaded there, or unloaded if negative, ``load`` is what the truck carries on, and
-    ``metres`` is the straight way from the stop before. Stations at the placeholder place (0, 0)
-    or with impossible counts aren't visited.
+    south to north and then from west to east. A truck evens out what it can within each zone. What
+    is left goes to hauls, tours of a few loads that may cross zones.
+
+    A row is a stop: ``bikes`` are loaded there, or unloaded if negative, ``load`` is what the truck
+    carries on, and ``metres`` is the straight way from the stop before. ``kind`` is ``zone`` or
+    ``haul``. An unbalanced station without a valid place, or at the placeholder (0, 0), has one row of
+    kind ``unreachable``, without a route.
     """
-    reachable = stations.where(f"(latitude != 0 OR longitude != 0) AND abs(balance) <= {_LARGEST_RACK}")
-    zoned, zone = checkpointed(_in_zones(reachable, zone_stations)), ["city", "strip", "tile"]
-    sides = zoned.groupBy(zone).agg(F.expr("min(balance) < 0 AND max(balance) > 0 AS has_both"))
-    routes = Timeline.of(sides.where("has_both"), ["city"]).walk(["strip", "tile"], numbered=True)
-    stops = zoned.join(routes.rows().selectExpr(*zone, "position AS route"), zone)
+    has_place = (on_earth() & F.expr("latitude != 0 OR longitude != 0")).eqNullSafe(True)
+    tour_bikes = _LOADS_PER_TOUR * capacity
+    zoned = checkpointed(_with_zone_numbers(_in_zones(stations.where(has_place), zone_stations)))
+    bounded = zoned.withColumn("balance", F.expr(f"greatest(least(balance, {tour_bikes}), -{tour_bikes})"))
+    in_zones = checkpointed(_tours(bounded, capacity, "zone"))
+    hauls = _tours(_in_hauls(_after_loading(zoned, in_zones), tour_bikes), capacity, "haul")
+    unreachable = stations.where(~has_place).selectExpr(*STATION, *PLACE, "0L AS bikes", "'unreachable' AS kind")
+    return in_zones.unionByName(hauls).unionByName(unreachable, allowMissingColumns=True)
+
+
+def _tours(stations: DataFrame, capacity: int, kind: str) -> DataFrame:
     # A fixed number of tasks, because a tour takes long for its few rows.
     return (
-        with_point(stops.drop("strip", "tile"))
+        with_point(stations.select(*STATION, *PLACE, "route", "balance"))
         .repartition(shuffle_tasks(stations.sparkSession), "city", "route")
         .groupBy("city", "route")
         .applyInPandas(lambda stops: truck_tour(stops, capacity, EARTH_RADIUS), _TOURS)
+        .withColumn("kind", F.lit(kind))
+    )
+
+
+def _with_zone_numbers(tiled: DataFrame) -> DataFrame:
+    """Number a city's ``zones`` as ``route`` along a line that winds through its strips."""
+    tiled = checkpointed(tiled.withColumn("tile", F.expr("IF(strip % 2 = 0, tile, -tile)")))
+    zone = ["city", "strip", "tile"]
+    numbers = Timeline.of(tiled.select(zone).distinct(), ["city"]).walk(["strip", "tile"], numbered=True)
+    return tiled.join(numbers.rows().selectExpr(*zone, "position AS route", "length AS zones"), zone)
+
+
+def _in_hauls(stations: DataFrame, bikes: int) -> DataFrame:
+    """Share out the ``balance`` of zoned stations among routes that each move at most ``bikes``.
+
+    A city's spare bikes are lined up in the order of its zones, and so are the missing ones. Both
+    lines are cut into equally many stretches, and a haul takes the start of one stretch of each. So
+    the shorter line is used up, and of the longer one the parts that lie in the same places.
+    """
+    sided = stations.selectExpr("*", "balance > 0 AS gives", "abs(balance) AS amount")
+    lines = Timeline.of(sided, ["city", "gives"]).walk(["route", "longitude", "station_id"], running=["amount"])
+    totals = stations.groupBy("city").agg(
+        F.expr("sum(greatest(balance, 0)) AS surplus"), F.expr("sum(greatest(-balance, 0)) AS need")
+    )
+    return (
+        lookup(lines.rows(), totals.where("surplus > 0 AND need > 0"), ["city"])
+        .selectExpr("*", "running_amount - amount AS low", f"ceil(least(surplus, need) / {bikes}) AS hauls")
+        .selectExpr("*", f"greatest(IF(gives, surplus, need) DIV hauls, {bikes}) AS stretch")
+        .where("low DIV stretch < hauls")
+        .selectExpr("*", "least((running_amount - 1) DIV stretch, hauls - 1) AS last_haul")
+        .selectExpr("*", "explode(sequence(low DIV stretch, last_haul)) AS haul")
+        .selectExpr("*", f"least(running_amount, haul * stretch + {bikes}) - greatest(low, haul * stretch) AS share")
+        .where("share > 0")
+        .selectExpr(*STATION, *PLACE, "zones + haul + 1 AS route", "IF(gives, share, -share) AS balance")
     )
 
 

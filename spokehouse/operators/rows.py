@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokehouse.session import max_group_rows
@@ -76,9 +76,14 @@ def with_computed(rows: DataFrame, columns: Mapping[str, Column | str]) -> DataF
     return rows.select(*kept, F.inline(F.array(computed)))
 
 
+def most_narrow_rows(spark: SparkSession) -> int:
+    """How many rows of a few numbers one task can hold."""
+    return _NARROW_ROWS_GAIN * max_group_rows(spark)
+
+
 def split_by_group_size(rows: DataFrame, group: str) -> tuple[DataFrame, DataFrame | None]:
     """The rows of groups that fit one task's memory, and those of larger ones if there are any."""
-    most = _NARROW_ROWS_GAIN * max_group_rows(rows.sparkSession)
+    most = most_narrow_rows(rows.sparkSession)
     large = rows.groupBy(group).count().where(F.col("count") > most).select(group)
     names = [row[0] for row in large.limit(_MOST_LISTED_GROUPS + 1).collect()]
     if not names:

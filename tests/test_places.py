@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from spokehouse.operators import proximity, rebalancing, trips
 from spokehouse.operators.components import connected_components
+from spokehouse.operators.rows import most_narrow_rows
 from spokehouse.queries import places as queries
 from spokehouse.queries import places_sql
 from spokehouse.schemas import STAGING
@@ -153,22 +154,83 @@ def test_trips_equal_plain_proportional_fitting(either_spark, sites):
     assert_same_rows(trips.estimate_trips(frame(either_spark, STAGING, rows)), expected)
 
 
-def test_tours_respect_trucks_and_stations(either_spark, sites):
-    stops = records(rebalancing.truck_routes(frame(either_spark, SITES, sites), capacity=8, zone_stations=30))
-    tours, moved = defaultdict(list), Counter()
-    for stop in sorted(stops, key=lambda stop: stop["stop"]):
+def _street(balances: list[int], spacing: float = 0.001) -> list[dict]:
+    place = {"city": "town", "latitude": 50.0}
+    return [
+        place | {"station_id": f"{number:04d}", "longitude": 8 + number * spacing, "balance": balance}
+        for number, balance in enumerate(balances)
+    ]
+
+
+def test_a_chain_of_ties_takes_a_pass_per_task_load_of_pairs(crowded_spark, monkeypatch):
+    street, next_transfers, passes = _street([3, -4, 5, -4] * 60, spacing=0.01), rebalancing._next_transfers, []
+
+    def counting(waiting):
+        passes.append(waiting.count())
+        return next_transfers(waiting)
+
+    monkeypatch.setattr(rebalancing, "_next_transfers", counting)
+    plan = rebalancing.rebalancing_plan(frame(crowded_spark, SITES, street))
+    assert_same_rows(plan, _served_one_by_one(street))
+    assert (passes[0], len(passes)) == (239, math.ceil(239 / most_narrow_rows(crowded_spark)))
+
+
+def test_crowds_just_out_of_reach_are_not_compared_pair_by_pair(spark, monkeypatch):
+    """Two slanting strips of 25,000 points, 100 m long and 501 m apart, whose boxes are within 500 m."""
+    along, across = "(id DIV 2) / 250", "id % 2 * 503 + pmod(hash(id), 2000) / 1000"
+    points = spark.range(50_000).selectExpr(
+        "'town' AS group",
+        f"1 + degrees(({along} + {across}) / sqrt(2) / 6371000) AS latitude",
+        f"1 + degrees(({along} - ({across})) / sqrt(2) / 6371000) AS longitude",
+    )
+    probes, comparisons = proximity._probes, []
+
+    def counting(doubtful, members, radius):
+        sizes = members.groupBy("node", "part").count().toDF("other_node", "other_part", "count")
+        made = probes(doubtful, members, radius)
+        comparisons.append(made.join(sizes, ["other_node", "other_part"]).agg(F.sum("count")).first()[0] or 0)
+        return made
+
+    monkeypatch.setattr(proximity, "_probes", counting)
+    linked = proximity.linked_places(points, "group", 500)
+    assert tuples(linked.groupBy("cluster").count(), "count") == [(25_000,), (25_000,)]
+    assert sum(comparisons) < 0.1 * 25_000**2
+
+
+def _check_tours(spark, sites: list[dict], capacity: int) -> None:
+    stops = records(rebalancing.truck_routes(frame(spark, SITES, sites), capacity, zone_stations=30))
+    unreachable = {stop["station_id"] for stop in stops if stop["kind"] == "unreachable"}
+    assert unreachable == {site["station_id"] for site in sites if not (site["latitude"] or site["longitude"])}
+    tours, moved, surplus, need, loaded = defaultdict(list), Counter(), Counter(), Counter(), Counter()
+    for stop in sorted((stop for stop in stops if stop["route"]), key=lambda stop: stop["stop"]):
         tours[stop["city"], stop["route"]].append(stop)
         moved[stop["station_id"]] += stop["bikes"]
+        loaded[stop["city"]] += max(stop["bikes"], 0)
     for tour in tours.values():
         assert [stop["stop"] for stop in tour] == list(range(1, len(tour) + 1))
-        assert len({stop["station_id"] for stop in tour}) <= 30
+        assert len({stop["station_id"] for stop in tour}) <= (30 if tour[0]["kind"] == "zone" else 10 * capacity)
         assert (tour[0]["load"], tour[-1]["load"]) == (tour[0]["bikes"], 0)
         for before, stop in zip(tour, tour[1:]):
-            assert 0 <= stop["load"] == before["load"] + stop["bikes"] <= 8
+            assert 0 <= stop["load"] == before["load"] + stop["bikes"] <= capacity
             assert stop["metres"] == pytest.approx(metres(before, stop), abs=0.01)
-    reachable = [site for site in sites if (site["latitude"], site["longitude"]) != (0, 0)]
-    assert all(0 <= moved[site["station_id"]] / site["balance"] <= 1 for site in reachable)
-    assert sum(map(abs, moved.values())) > 0.7 * sum(abs(site["balance"]) for site in reachable)
+    for site in (site for site in sites if site["station_id"] not in unreachable):
+        assert 0 <= moved[site["station_id"]] / site["balance"] <= 1
+        (surplus if site["balance"] > 0 else need)[site["city"]] += abs(site["balance"])
+    assert loaded == surplus & need
+
+
+def test_tours_respect_trucks_and_stations(either_spark, sites):
+    unplaced = sites[0] | {"station_id": "unplaced", "latitude": None, "longitude": None}
+    _check_tours(either_spark, [*sites, unplaced], capacity=8)
+
+
+@pytest.mark.parametrize(
+    "balances",
+    [[5] * 21 + [-5] * 21, [7] * 2_000 + [-4] * 2_000, [2_001] + [-30] * 70],
+    ids=["street", "split city", "depot"],
+)
+def test_trucks_move_all_that_can_be_moved_however_it_is_spread(spark, balances):
+    _check_tours(spark, _street(balances), capacity=20)
 
 
 def test_a_tour_along_a_street_never_turns_back(spark):
