@@ -1,89 +1,113 @@
 """Station types learned from daily rhythms, in place of fixed persona thresholds."""
 
+from typing import NamedTuple
+
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spokehouse.functions.kernels import squared_distances
-from spokehouse.models.profiles import BLOCKS, representative_profiles
+from spokehouse.functions.kernels import cluster_totals, nearest_centre, with_cluster
+from spokehouse.models.profiles import BLOCKS
 from spokehouse.schemas import STATION
 from spokehouse.session import checkpointed
 
-_SEED_PROFILES = 5_000
-_SEED_ATTEMPTS = 12
-_SEED_STEPS = 30
+_DRAW_ROUNDS, _DRAWS_PER_ROUND = 4, 32
+_ATTEMPTS, _STEPS_PER_ATTEMPT = 16, 30
 _LEAST_GAIN = 1e-3
-_NO_ERROR = 1e-12
+# Sums depend on their order in the last digits, which must not decide between attempts.
+_DIGITS = 9
+_SUMS = [f"sum_{block}" for block in range(BLOCKS)]
+
+
+class _Clusters(NamedTuple):
+    """The non-empty clusters of all stations around some centres."""
+
+    centres: np.ndarray
+    means: np.ndarray
+    sizes: np.ndarray
+    centre_error: float
+
+    @property
+    def error(self) -> float:
+        """The squared distances to the means, which are never more than those to the centres."""
+        return max(self.centre_error - self.sizes @ ((self.means - self.centres) ** 2).sum(axis=1), 0.0)
 
 
 def usage_clusters(profiles: DataFrame, clusters: int = 4) -> DataFrame:
     """k-means over ``station_profiles``: each station's ``cluster`` and ``distance`` to its mean.
 
-    The starting means are the best of several attempts on a bounded draw of profiles. That guards
-    against poor local optima, and unlike MLlib's start doesn't depend on the partitioning. Spark
-    then refines them over all stations.
+    Starts are found by k-means|| (Bahmani et al., 2012), whose draws cover every station and favour
+    the rare types. Several starts are then refined side by side over all stations, and the best wins.
+    Draws are made by hash, so the result doesn't depend on the partitioning.
     """
-    profiles = checkpointed(profiles)
-    centres = _starting_means(*representative_profiles(profiles, _SEED_PROFILES), clusters)
-    means, gain = _step(profiles, centres)
-    while gain > _LEAST_GAIN:
-        moved, gain = _step(profiles, means)
-        if len(moved) < len(means):
-            break
-        centres, means = means, moved
-    distances = _squared_distances(means if len(means) else centres)
-    return profiles.withColumn("cluster", _nearest(centres)).select(
-        *STATION, "readings", "cluster", F.sqrt(F.get(distances, "cluster")).alias("distance")
-    )
-
-
-def _squared_distances(centres: np.ndarray) -> Column:
-    sums = (
-        " + ".join(f"pow(profile[{block}] - ({value}D), 2)" for block, value in enumerate(centre))
-        for centre in centres.tolist()
-    )
-    return F.expr(f"array({', '.join(sums)})")
-
-
-def _nearest(centres: np.ndarray) -> Column:
-    distances = _squared_distances(centres)
-    return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
-
-
-def _step(profiles: DataFrame, centres: np.ndarray) -> tuple[np.ndarray, float]:
-    """The means of the centres' clusters, and the share of the squared error that moving there saves."""
-    clusters = (
-        profiles.groupBy(_nearest(centres).alias("number"))
-        .agg(
-            F.array(*(F.expr(f"avg(profile[{block}])") for block in range(BLOCKS))).alias("mean"),
-            F.count("*").alias("stations"),
-            F.sum(F.array_min(_squared_distances(centres))).alias("error"),
-        )
-        .collect()
-    )
-    saved = sum(row.stations * ((row.mean - centres[row.number]) ** 2).sum() for row in clusters)
-    error = sum(row.error for row in clusters)
-    return np.array([row.mean for row in sorted(clusters)]), saved / max(error, _NO_ERROR)
-
-
-def _starting_means(vectors: np.ndarray, weights: np.ndarray, clusters: int) -> np.ndarray:
-    if len(vectors) <= clusters:
-        return vectors if len(vectors) else np.zeros((1, BLOCKS))
-    attempts = (_attempt(vectors, weights, clusters, seed) for seed in range(_SEED_ATTEMPTS))
-    return min(attempts, key=lambda means: weights @ squared_distances(vectors, means).min(axis=1))
-
-
-def _attempt(vectors: np.ndarray, weights: np.ndarray, clusters: int, seed: int) -> np.ndarray:
-    """A k-means++ start (Arthur and Vassilvitskii, 2007), refined while no cluster runs empty."""
-    random, chosen, gaps = np.random.default_rng(seed), [], np.ones(len(vectors))
+    profiles = checkpointed(profiles.select(*STATION, "readings", "profile"))
+    centres = means = candidates = _candidates(profiles)
+    if len(candidates):
+        (cells,) = _clustered(profiles, [candidates])
+        starts = {start.tobytes(): start for start in (_start(cells, clusters, seed) for seed in range(_ATTEMPTS))}
+        best = _best_refinement(profiles, list(starts.values()))
+        order = np.lexsort(best.means.round(_DIGITS).T)
+        centres, means = best.centres[order], best.means[order]
+    return _assigned(profiles, centres, means).drop("profile")
+
+
+def _assigned(profiles: DataFrame, centres: np.ndarray, means: np.ndarray) -> DataFrame:
+    schema = f"{profiles.schema.toDDL()}, cluster int, distance double"
+    return profiles.mapInPandas(lambda batches: (with_cluster(batch, centres, means) for batch in batches), schema)
+
+
+def _candidates(profiles: DataFrame) -> np.ndarray:
+    """Distinct profiles, each round drawn with odds that grow with the squared distance to the earlier ones."""
+    chosen = np.array([row.profile for row in profiles.orderBy(F.xxhash64(*STATION), *STATION).take(1)])
+    for round_number in range(_DRAW_ROUNDS if len(chosen) else 0):
+        uniform = (F.shiftrightunsigned(F.xxhash64(*STATION, F.lit(round_number)), 12) + 0.5) / 2**52
+        away = _assigned(profiles, chosen, chosen).where("distance > 0")
+        drawn = away.orderBy(-F.log(uniform) / F.col("distance") ** 2, *STATION).take(_DRAWS_PER_ROUND)
+        chosen = np.unique([*chosen, *(row.profile for row in drawn)], axis=0)
+    return chosen
+
+
+def _clustered(profiles: DataFrame, attempts: list[np.ndarray]) -> list[_Clusters]:
+    """One pass over all stations for several sets of centres."""
+    measures = ["stations", "error", *_SUMS]
+    schema = ", ".join(["attempt long", "cluster long", *(f"{name} double" for name in measures)])
+    totals = profiles.mapInPandas(lambda batches: (cluster_totals(batch, attempts) for batch in batches), schema)
+    totals = totals.groupBy("attempt", "cluster").agg(*(F.sum(name).alias(name) for name in measures))
+    found = []
+    for attempt, rows in totals.toArrow().to_pandas().sort_values("cluster").groupby("attempt"):
+        sizes = rows["stations"].to_numpy()
+        means = rows[_SUMS].to_numpy() / sizes[:, None]
+        found.append(_Clusters(attempts[attempt][rows["cluster"]], means, sizes, rows["error"].sum()))
+    return found
+
+
+def _best_refinement(profiles: DataFrame, starts: list[np.ndarray]) -> _Clusters:
+    """Lloyd's steps from every start, for as long as they gain something and empty no cluster."""
+    settled, moving = [], _clustered(profiles, starts)
+    while moving:
+        steps = zip(moving, _clustered(profiles, [before.means for before in moving]))
+        moving = []
+        for before, after in steps:
+            if len(after.sizes) < len(before.sizes):
+                settled.append(before)
+            else:
+                (moving if after.error < (1 - _LEAST_GAIN) * before.error else settled).append(after)
+    return min(settled, key=lambda found: (-len(found.sizes), float(f"{found.error:.{_DIGITS}g}")))
+
+
+def _start(cells: _Clusters, clusters: int, seed: int) -> np.ndarray:
+    """A k-means++ start on the candidates' cells, weighted by their sizes, refined while no cluster runs empty."""
+    if len(cells.sizes) <= clusters:
+        return cells.centres
+    random, chosen, gaps = np.random.default_rng(seed), [], 1.0
     for _ in range(clusters):
-        odds = weights * gaps
-        chosen.append(vectors[random.choice(len(vectors), p=odds / odds.sum())])
-        gaps = np.min([((vectors - centre) ** 2).sum(axis=1) for centre in chosen], axis=0)
-    means = candidates = np.array(chosen)
-    for _ in range(_SEED_STEPS):
-        members = np.eye(clusters)[squared_distances(vectors, candidates).argmin(axis=1)].T * weights
+        odds = cells.sizes * gaps
+        chosen.append(cells.centres[random.choice(len(odds), p=odds / odds.sum())])
+        _, gaps = nearest_centre(cells.centres, chosen)
+    means = moved = np.array(chosen)
+    for _ in range(_STEPS_PER_ATTEMPT):
+        members = np.eye(clusters)[nearest_centre(cells.centres, moved)[0]].T * cells.sizes
         if not members.any(axis=1).all():
             break
-        means, candidates = candidates, members @ vectors / members.sum(axis=1, keepdims=True)
-    return means
+        means, moved = moved, members @ cells.means / members.sum(axis=1, keepdims=True)
+    return means[np.lexsort(means.round(_DIGITS).T)]

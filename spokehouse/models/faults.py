@@ -16,24 +16,28 @@ _FAULTS = {
     "unrentable_bikes": ("floor_pile_up", 0.02),
 }
 SUSPECT_SCORE = 3.0
-_RECENT_DAYS = 7
 # Readings assumed to be healthy before any are seen, so that a short history can't look broken.
 _PRIOR_READINGS = 48
 
 
-def faulty_station_scores(staged: DataFrame, suspect_score: float = SUSPECT_SCORE) -> DataFrame:
+def faulty_station_scores(
+    staged: DataFrame, suspect_score: float = SUSPECT_SCORE, recent_days: int | None = None
+) -> DataFrame:
     """Score every station for three faults and rank each city's stations, worst first.
 
     * A stuck sensor holds one count for far longer than the station's own pace explains.
-    * Dead docks are capacity that has lately been neither a bike nor a free dock.
+    * Dead docks are capacity that is neither a bike nor a free dock.
     * Unrentable bikes make a floor: the count moves, but keeps resting on one value above 0.
 
     What is normal is learned from the fleet. A score is a symptom's distance above the median, in
     units of the distance from the median to the 90th percentile. ``likely_fault`` names the highest
     score if it exceeds ``suspect_score``.
+
+    All history counts. With ``recent_days``, docks and floors are judged on that many of each
+    station's last days only, which shows a new fault sooner.
     """
     counted = staged.where("free_bikes >= 0")
-    symptoms = checkpointed(_stillness(counted).join(_recent_symptoms(counted), list(STATION)))
+    symptoms = checkpointed(_stillness(counted).join(_docks_and_floor(counted, recent_days), list(STATION)))
     usual = symptoms.agg(
         *(F.percentile_approx(symptom, [0.5, 0.9]).alias(symptom) for symptom, _ in _FAULTS.values())
     ).first()
@@ -84,8 +88,8 @@ def _stillness(counted: DataFrame) -> DataFrame:
     )
 
 
-def _recent_symptoms(counted: DataFrame) -> DataFrame:
-    """Missing docks and resting on a floor, over each station's last days of readings."""
+def _docks_and_floor(counted: DataFrame, recent_days: int | None) -> DataFrame:
+    """Each station's missing docks, and how much it rests on a floor."""
     missing = "CAST(slots AS BIGINT) - free_bikes - empty_slots"
     station = "OVER (PARTITION BY city, station_id)"
     tallies = counted.groupBy(*STATION, period("reported_at", DAY).alias("day"), "free_bikes").agg(
@@ -95,10 +99,10 @@ def _recent_symptoms(counted: DataFrame) -> DataFrame:
         F.expr(f"sum(IF(slots > 0, greatest({missing}, 0) / slots, 0)) AS missing_shares"),
         F.expr("bool_or(empty_slots > 0) AS has_docks"),
     )
+    if recent_days is not None:
+        tallies = tallies.selectExpr("*", f"max(day) {station} - day AS age").where(F.col("age") < recent_days)
     totals = (
-        tallies.selectExpr("*", f"max(day) {station} - day AS age")
-        .where(f"age < {_RECENT_DAYS}")
-        .selectExpr("*", f"free_bikes - min(free_bikes) {station} AS height")
+        tallies.selectExpr("*", f"free_bikes - min(free_bikes) {station} AS height")
         .groupBy(*STATION)
         .agg(
             *(F.sum(name).alias(name) for name in ("seen", "sized", "missing", "missing_shares")),

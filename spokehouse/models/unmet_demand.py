@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from spokehouse.functions.measures import excess
 from spokehouse.functions.times import HOUR, MICROS, elapsed, is_weekend, utc_date, utc_hour
-from spokehouse.operators.availability import LONGEST_HOLD, corrected_readings, split_held_time
+from spokehouse.operators.availability import LONGEST_HOLD, POLL_INTERVAL, corrected_readings, split_held_time
 from spokehouse.operators.rows import lookup
 from spokehouse.schemas import STATION
 from spokehouse.session import materialized
@@ -21,19 +21,22 @@ _SERVICES = {
     "rentals": ("free_bikes = 0", "empty"),
     "returns": ("empty_slots <=> 0 AND free_bikes > 0 AND 2L * free_bikes >= coalesce(slots, 0)", "full"),
 }
-# Steps longer than this many hours hide too many rides to say anything about a rate.
-_LONGEST_STEP = 1.5
 # Hours of evidence that count as much as the estimate from the station's size and city.
 _PRIOR_HOURS = 4
 
 
-def unmet_demand(staged: DataFrame) -> DataFrame:
+def unmet_demand(
+    staged: DataFrame, longest_hold: int = LONGEST_HOLD, longest_step: int = 3 * POLL_INTERVAL
+) -> DataFrame:
     """Per station and day: minutes empty and full, rentals and returns seen, and those lost.
 
     A rate is estimated per station, kind of day and hour. Where the station was rarely open then,
     it leans on the city's rate at that time, scaled by how busy the station is otherwise.
+
+    A reading describes its station for at most ``longest_hold`` seconds. Steps between readings of
+    over ``longest_step`` seconds hide too many rides to count towards a rate.
     """
-    hours = materialized(_station_hours(staged))
+    hours = materialized(_station_hours(staged, longest_hold, longest_step))
     time_of_week = ["weekend", "hour"]
     evidence = [f"{name}_{kind}" for name in _SERVICES for kind in ("seen", "open")]
     slots = hours.groupBy(*STATION, *time_of_week).agg(
@@ -70,7 +73,7 @@ def unmet_demand(staged: DataFrame) -> DataFrame:
     )
 
 
-def _station_hours(staged: DataFrame) -> DataFrame:
+def _station_hours(staged: DataFrame, longest_hold: int, longest_step: int) -> DataFrame:
     """Per station and clock hour: time open and closed for each service, and the rides seen."""
     steps = (
         corrected_readings(staged.where("free_bikes >= 0"))
@@ -86,7 +89,7 @@ def _station_hours(staged: DataFrame) -> DataFrame:
     )
     measures = ["bool_or(empty_slots > 0) AS has_docks"]
     for name, (closed, state) in _SERVICES.items():
-        telling = f"NOT ({closed}) AND step <= {_LONGEST_STEP}"
+        telling = f"NOT ({closed}) AND step <= {longest_step / HOUR}"
         measures += [
             f"sum(IF({closed}, hours, 0)) AS {state}_hours",
             f"sum(IF({telling}, hours, 0)) AS {name}_open",
@@ -94,7 +97,7 @@ def _station_hours(staged: DataFrame) -> DataFrame:
         ]
     start = F.timestamp_seconds(F.col("period") * HOUR)
     return (
-        split_held_time(steps, HOUR, LONGEST_HOLD)
+        split_held_time(steps, HOUR, longest_hold)
         .withColumn("hours", F.col("held") / (HOUR * MICROS))
         .groupBy(*STATION, "period")
         .agg(*map(F.expr, measures))

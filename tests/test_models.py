@@ -73,6 +73,15 @@ def test_clusters_recover_four_planted_types_whatever_the_partitioning(spark):
     assert_same_rows(clusters.usage_clusters(profiles.repartition(7)), result)
 
 
+def test_a_type_of_four_stations_is_found_among_sixty_thousand(spark):
+    rng = np.random.default_rng(2)
+    kinds = np.append(rng.integers(3, size=60_000), [3] * 4)
+    centres = rng.normal(size=(4, 12)) * np.array([[0.01], [0.01], [0.01], [0.3]])
+    vectors = centres[kinds] + rng.normal(scale=0.002, size=(len(kinds), 12))
+    found = pandas_of(clusters.usage_clusters(profiles_of(spark, vectors)))
+    assert (found["distance"] ** 2).sum() <= 1.001 * ((vectors - centres[kinds]) ** 2).sum()
+
+
 def test_fewer_distinct_profiles_give_fewer_clusters(spark):
     found = clusters.usage_clusters(profiles_of(spark, [[0.0] * 12] * 5 + [[0.25, -0.25] * 6]))
     assert set(tuples(found, "cluster", "distance")) == {(0, 0.0), (1, 0.0)}
@@ -180,3 +189,10 @@ def test_planted_faults_rank_first(either_spark):
     scores = faults.faulty_station_scores(frame(either_spark, STAGING, rows))
     suspects = tuples(scores.where("rank <= 3 OR likely_fault IS NOT NULL"), "station_id", "likely_fault")
     assert suspects == [(fault, fault) for fault in ("dead_docks", "stuck_sensor", "unrentable_bikes")]
+
+
+def test_faults_are_judged_on_all_history_unless_a_window_is_given(spark):
+    polls = _polls("repaired", [5, 6] * 24 * 20)
+    rows = frame(spark, STAGING, [row | {"slots": 14} for row in polls[: 48 * 10]] + polls[48 * 10 :])
+    assert faults.faulty_station_scores(rows).first().missing_docks == 2
+    assert faults.faulty_station_scores(rows, recent_days=7).first().missing_docks == 0
