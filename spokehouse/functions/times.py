@@ -1,6 +1,7 @@
 """Time expressions. All work in UTC, whatever time zone the session has."""
 
 import datetime as dt
+from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -49,6 +50,15 @@ def period_start(instant: Column | str, seconds: int) -> Column:
     return F.timestamp_seconds(period(instant, seconds) * seconds)
 
 
+def merged_spans(spans: Iterable[tuple[int, int]], most: int) -> list[tuple[int, int]]:
+    """At most ``most`` spans that cover the given ones of equal length, leaving out the widest gaps."""
+    ordered = sorted(set(spans))
+    gaps = [(end, start) for (_, end), (start, _) in zip(ordered, ordered[1:]) if start > end]
+    widest = sorted(sorted(gaps, key=lambda gap: gap[0] - gap[1])[: most - 1])
+    edges = [ordered[0][0], *(edge for gap in widest for edge in gap), ordered[-1][1]] if ordered else []
+    return list(zip(edges[::2], edges[1::2]))
+
+
 def utc_date(instant: Column | str) -> Column:
     return F.date_from_unix_date(period(instant, DAY).cast("int"))
 

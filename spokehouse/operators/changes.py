@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from spokehouse.functions import json_values as js
 from spokehouse.functions.times import format_time, parse_time
 from spokehouse.operators.rows import with_computed
-from spokehouse.schemas import LAKE_FILE, READING_KEY, TIMES
+from spokehouse.schemas import FEED_TIME, LAKE_FILE, READING_KEY, TIMES
 
 SOURCE_SCHEMA, SOURCE_TABLE = "bikeshare", "stations"
 TOPIC = f"pg.{SOURCE_SCHEMA}.{SOURCE_TABLE}"
@@ -73,6 +73,14 @@ def encode(stored: DataFrame, op: str, at: dt.datetime) -> DataFrame:
     )
 
 
+def _typed_fields(keys: Sequence[str]) -> list[Column]:
+    """The lake's columns from the record ``sent``, which holds them under ``keys``."""
+    return [
+        F.expr(js.strictly(f"sent.{key}", field.dataType.simpleString())).alias(key)
+        for key, field in zip(keys, LAKE_FILE)
+    ]
+
+
 def unwrap(messages: DataFrame, table: str = SOURCE_TABLE) -> DataFrame:
     """Add each message's ``kind``, ``op``, ``ts_ms``, ``row`` and the row's ``instant``.
 
@@ -85,10 +93,6 @@ def unwrap(messages: DataFrame, table: str = SOURCE_TABLE) -> DataFrame:
     )
     source_table = js.strictly("try_variant_get(envelope.source, '$.table')", "string")
     sent_row = js.record("IF(op = 'd', envelope.before, envelope.after)", LAKE_FILE.names)
-    typed_row = ", ".join(
-        f"'{field.name}', {js.strictly(f'sent.{field.name}', field.dataType.simpleString())}"
-        for field in LAKE_FILE
-    )
     has_key = "row.city IS NOT NULL AND row.station_id IS NOT NULL AND instant IS NOT NULL"
     kind = f"""CASE WHEN msg_value IS NULL THEN 'tombstone'
                     WHEN NOT followed THEN 'other_table'
@@ -104,7 +108,7 @@ def unwrap(messages: DataFrame, table: str = SOURCE_TABLE) -> DataFrame:
             }
         )
         .withColumn("sent", F.expr(sent_row))
-        .withColumn("row", F.expr(f"named_struct({typed_row})"))
+        .withColumn("row", F.struct(*_typed_fields(LAKE_FILE.names)))
         .withColumn("instant", parse_time("row.reported_at"))
         .withColumn("kind", F.expr(kind))
     )
@@ -131,3 +135,14 @@ def station_changes(messages: DataFrame, table: str = SOURCE_TABLE) -> DataFrame
 def new_rows(messages: DataFrame, table: str = SOURCE_TABLE) -> DataFrame:
     """The changes that carry a new row: snapshot reads, inserts and updates."""
     return station_changes(messages, table).where("op != 'd'")
+
+
+def bare_rows(messages: DataFrame) -> DataFrame:
+    """``sent_at`` and the row of each message whose payload is just a row, with its time as ``timestamp``.
+
+    Tombstones, damaged messages and rows without a key give nothing.
+    """
+    keys = [FEED_TIME if name == "reported_at" else name for name in LAKE_FILE.names]
+    sent = messages.select("sent_at", F.expr(js.record(js.parse_member("msg_value", "payload"), keys)).alias("sent"))
+    rows = with_computed(sent, {"row": F.struct(*_typed_fields(keys))}).select("sent_at", "row.*")
+    return rows.dropna(subset=["city", "station_id", FEED_TIME])

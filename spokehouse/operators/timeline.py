@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spokehouse.operators.rows import lookup
-from spokehouse.session import materialized, max_group_rows, shuffle_tasks
+from spokehouse.session import Keep, materialized, max_group_rows, shuffle_tasks
 
 # A key outside the largest 10,000 holds under 0.01% of the rows, which a plain window can take.
 _MAX_CROWDED_KEYS = 10_000
@@ -46,14 +46,18 @@ class Timeline:
     key: tuple[str, ...]
     ordinary: DataFrame
     crowded: DataFrame | None
+    keep: Keep
 
     @classmethod
-    def of(cls, rows: DataFrame, key: Sequence[str]) -> Timeline:
-        """Group ``rows`` by ``key``. This runs one counting job over the key columns."""
+    def of(cls, rows: DataFrame, key: Sequence[str], keep: Keep = materialized) -> Timeline:
+        """Group ``rows`` by ``key``. This runs one counting job over the key columns.
+
+        ``keep`` writes the slices of crowded keys; a job that recurs passes its ``workspace``.
+        """
         is_crowded = crowded_key_test(rows, key)
         if is_crowded is None:
-            return cls(tuple(key), rows.repartition(*key), None)
-        return cls(tuple(key), rows.where(~is_crowded).repartition(*key), rows.where(is_crowded))
+            return cls(tuple(key), rows.repartition(*key), None, keep)
+        return cls(tuple(key), rows.where(~is_crowded).repartition(*key), rows.where(is_crowded), keep)
 
     def rows(self) -> DataFrame:
         return self.ordinary if self.crowded is None else self.ordinary.unionByName(self.crowded)
@@ -61,7 +65,7 @@ class Timeline:
     def apply(self, step: Callable[[DataFrame], DataFrame]) -> Timeline:
         """Apply a filter, projection or aggregate that never combines rows of different keys."""
         crowded = None if self.crowded is None else step(self.crowded)
-        return Timeline(self.key, step(self.ordinary), crowded)
+        return Timeline(self.key, step(self.ordinary), crowded, self.keep)
 
     def walk(
         self,
@@ -82,8 +86,8 @@ class Timeline:
         """
         order = list(dict.fromkeys([*order, *previous, *following, *upcoming]))
         walk = _Walk(self.key, order, previous, following, upcoming, running, numbered)
-        crowded = None if self.crowded is None else walk.in_slices(self.crowded)
-        return Timeline(self.key, walk.in_one_window(self.ordinary), crowded)
+        crowded = None if self.crowded is None else walk.in_slices(self.crowded, self.keep)
+        return Timeline(self.key, walk.in_one_window(self.ordinary), crowded, self.keep)
 
     def runs(
         self, order: Sequence[str], same: Sequence[str], following: Sequence[str] = ()
@@ -124,10 +128,10 @@ class _Walk:
         numbers = self._numbering(self.key, "position", "length") if self.numbered else []
         return rows.selectExpr("*", *self._neighbors(self.key), *numbers)
 
-    def in_slices(self, rows: DataFrame) -> DataFrame:
+    def in_slices(self, rows: DataFrame, keep: Keep) -> DataFrame:
         # The source partition breaks ties, so that even identical rows spread over slices. The
         # slices are written once, because both readers below must see the same cut.
-        sliced = materialized(
+        sliced = keep(
             rows.withColumn("_origin", F.spark_partition_id())
             .repartitionByRange(*self.key, *self.order, "_origin")
             .select(*rows.columns, F.spark_partition_id().alias("_slice"))

@@ -1,6 +1,7 @@
 """DuckDB SQL for change capture."""
 
 from spokehouse.queries.inputs_sql import (
+    KEY,
     STORE_COLUMNS,
     instant,
     is_number,
@@ -59,7 +60,11 @@ FROM (SELECT *, CASE WHEN msg_value IS NULL THEN 'tombstone'
                      WHEN NOT is_change THEN 'damaged' WHEN op = 'd' THEN 'delete' ELSE 'row' END AS kind
       FROM ({DECODED_MESSAGES}))"""
 
-CDC_STREAM = f"SELECT msg_offset, {STORE_COLUMNS}, op, {_FOLDER} FROM ({STATION_CHANGES})"
+_REAL_FIELDS = ", ".join(
+    name if name in KEY.split(", ") else f"if(op = 'd', NULL, {name}) AS {name}" for name in _ROW_NAMES
+)
+
+CDC_STREAM = f"SELECT msg_offset, {_REAL_FIELDS}, op, {_FOLDER} FROM ({STATION_CHANGES})"
 
 CDC_ARCHIVE = f"SELECT {STORE_COLUMNS}, {_FOLDER} FROM ({STATION_CHANGES}) WHERE op != 'd'"
 

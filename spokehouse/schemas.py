@@ -19,6 +19,8 @@ READING_KEY = ("city", "station_id", "reported_at")
 COUNTS = ("free_bikes", "empty_slots", "slots")
 PLACE = ("latitude", "longitude")
 TIMES = ("reported_at", "ingestion_timestamp")
+# What the feed calls ``reported_at``, and so do lakes, topics and tables that other programs filled.
+FEED_TIME = "timestamp"
 
 
 def _schema(**columns: DataType) -> StructType:

@@ -12,6 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from spokehouse.sources.files import Files
 
+# Computes a DataFrame now and returns it as read back from shared storage.
+Keep = Callable[[DataFrame], DataFrame]
+
 GROUP_ROWS_SETTING = "spark.spokehouse.maxGroupRows"
 _DEFAULT_GROUP_ROWS = 50_000
 _CONCURRENT_JOBS = 10
@@ -93,7 +96,7 @@ def work_folder(spark: SparkSession) -> Iterator[str]:
 
 
 @contextmanager
-def workspace(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+def workspace(spark: SparkSession) -> Iterator[Keep]:
     """Give a ``materialized`` whose files are removed after the block, for jobs that recur."""
     with work_folder(spark) as folder:
         yield lambda rows: materialized(rows, folder)

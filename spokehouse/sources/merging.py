@@ -1,32 +1,83 @@
-"""Keyed writes to a dated table. Each is idempotent and touches only the days its rows fall on.
+"""Keyed writes to a dated table. Each is idempotent, reads only the hours that its rows fall in, and
+writes only rows that change something. A key must determine the time by which its row is filed.
 
-The rows are read twice, first for their days, so costly ones should be cached by the caller.
+The rows are read twice, first for their hours, so costly ones should be cached by the caller.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from spokehouse.operators.rows import greatest_per_key, least_per_key
+from spokehouse.functions.times import HOUR
+from spokehouse.operators.rows import greatest_per_key, least_per_key, lookup
 from spokehouse.sources.table import Table
 
 
-def insert_absent(
-    table: Table, rows: DataFrame, key: Sequence[str], order: Sequence[str] = ()
-) -> None:
+def insert_absent(table: Table, rows: DataFrame, key: Sequence[str], order: Sequence[str] = ()) -> None:
     """Append the first row, by ``order``, of each key that the table lacks."""
-    days = table.days_of(rows)
-    if days:
+    if periods := table.periods_of(rows):
         needed = rows.select(*dict.fromkeys([*table.schema.names, *order]))
         firsts = least_per_key(needed, key, order)
-        table.append(firsts.join(table.read(days), list(key), "left_anti"))
+        table.append(firsts.join(table.read_periods(periods), list(key), "left_anti"))
 
 
-def keep_greatest(
-    table: Table, rows: DataFrame, key: Sequence[str], order: Sequence[str]
-) -> list[str]:
-    """Leave each key with its greatest row by ``order``, old or new. Returns the days touched."""
-    days = table.days_of(rows)
-    if days:
-        table.replace(greatest_per_key(rows.unionByName(table.read(days)), key, order), days)
-    return days
+def unseen(table: Table, rows: DataFrame) -> DataFrame:
+    """The distinct rows that equal no row of the table."""
+    stored = table.read_periods(table.periods_of(rows))
+    return lookup(rows.distinct(), stored, rows.columns, "left_anti")
+
+
+class Winners:
+    """Each key's greatest row by ``order``, or with ``least`` its least, among all rows ever offered.
+
+    A row is written only if it beats the stored one. The beaten row stays in its file, and is passed
+    over on reading until its day has had enough writes to be compacted.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        schema: StructType | str,
+        dated_by: str,
+        key: Sequence[str],
+        order: Sequence[str],
+        least: bool = False,
+    ):
+        self.table = Table(spark, root, schema, dated_by)
+        self._key, self._order, self._least = key, order, least
+
+    def read(self) -> DataFrame:
+        return self.best_of(self.table.read())
+
+    def around(self, rows: DataFrame, seconds: int = HOUR) -> DataFrame:
+        """At least the winners in the periods of that length in which ``rows`` fall."""
+        return self.best_of(self.table.read_periods(self.table.periods_of(rows, seconds)))
+
+    def best_of(self, rows: DataFrame) -> DataFrame:
+        return (least_per_key if self._least else greatest_per_key)(rows, self._key, self._order)
+
+    def offer(self, rows: DataFrame) -> None:
+        if periods := self.table.periods_of(rows):
+            # As the last column to be compared, this lets a stored row win against its equal.
+            stored = self.table.read_periods(periods).withColumn("edge", F.lit(-1 if self._least else 1))
+            best = self.best_of(stored.unionByName(rows.withColumn("edge", F.lit(0))))
+            self.table.append(best.where("edge = 0"))
+            self.table.compact(self.best_of)
+
+
+class Revised(Winners):
+    """Results that are worked out again from time to time; each key's newest ``revision`` counts."""
+
+    def __init__(self, spark: SparkSession, root: str, schema: str, dated_by: str, key: Sequence[str]):
+        super().__init__(spark, root, f"{schema}, revision int", dated_by, key, ["revision"])
+
+    def revise(self, rows: DataFrame, touched: DataFrame) -> None:
+        """``put`` the rows that differ from the stored ones. ``touched`` has their times, and is cheap to read."""
+        self.put(lookup(rows, self.around(touched), rows.columns, "left_anti"))
+
+    def put(self, rows: DataFrame, batch: int | None = None) -> None:
+        self.table.append(rows.withColumn("revision", F.lit(self.table.version + 1)), batch)
+        self.table.compact(self.best_of)

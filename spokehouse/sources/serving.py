@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from spokehouse.sources.files import Files
 
+_COPY_DIGITS = 12
+
 
 def _quoted(*parts: str) -> str:
     return ".".join("`" + part.replace("`", "``") + "`" for part in parts)
@@ -44,13 +46,20 @@ class ServingSchema:
         throughout the copy, and a failed copy changes nothing. The name is missing only between two
         catalog calls.
         """
-        path = f"{self._folder}/{table}-{uuid.uuid4().hex[:12]}"
+        path = f"{self._folder}/{table}-{uuid.uuid4().hex[:_COPY_DIGITS]}"
         rows.write.parquet(path)
         self._drop(self.name, table)
         self.spark.catalog.createTable(_quoted(self.name, table), path, "parquet", rows.schema)
         if self.default_schema.lower() != self.name.lower():
             self._drop(self.default_schema, table)
 
+    def superseded_folders(self, table: str) -> list[str]:
+        """The copies of ``table`` that aren't served, for a retention job to expire once no query reads them."""
+        described = self.spark.sql(f"DESCRIBE EXTENDED {_quoted(self.name, table)}")
+        served = described.where("col_name = 'Location'").tail(1)[0].data_type.rsplit("/", 1)[1]
+        copies = Files(self.spark, self.location).names(self._folder, f"{table}-{'[0-9a-f]' * _COPY_DIGITS}")
+        return [f"{self._folder}/{copy}" for copy in copies if copy != served]
+
     def _drop(self, schema: str, table: str) -> None:
         name = _quoted(schema, table)
         if self.spark.catalog.tableExists(name):

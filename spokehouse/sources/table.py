@@ -15,23 +15,34 @@ one writer at a time.
 import bisect
 import json
 import uuid
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 from dataclasses import asdict, dataclass, field
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructType
 
-from spokehouse.functions.times import utc_date
+from spokehouse.functions.times import HOUR, merged_spans, period, utc_date
 from spokehouse.sources.files import Files
 
 _UNDATED = "all"
+_MOST_FOLDERS_PER_DAY = 64
+_MOST_FILTER_SPANS = 32
 _FORMAT_OPTIONS = {
     "parquet": {},
     "json": {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"},
 }
 
 
+class Period(NamedTuple):
+    """A part of a day, in seconds since 1970."""
+
+    day: str
+    start: int
+    end: int
+
+
 @dataclass
 class _Manifest:
     version: int = 0
@@ -98,6 +109,11 @@ class Table:
         found = rows.select(self._day(rows)).distinct().collect()
         return sorted((row.day for row in found), key=_calendar_order)
 
+    def periods_of(self, rows: DataFrame, seconds: int = HOUR) -> list[Period]:
+        """The periods in which ``rows`` fall. A day must be a whole number of them."""
+        found = rows.select(self._day(rows), period(self.dated_by, seconds) * seconds).distinct().collect()
+        return [Period(day, start, start + seconds) for day, start in found]
+
     def has_batch(self, batch: int) -> bool:
         """Whether a stream's micro-batch is applied already, so that a replay can skip it."""
         return self._manifest().last_batch == batch
@@ -108,6 +124,13 @@ class Table:
         wanted = manifest.folders if days is None else dict.fromkeys(days)
         return self._scan(manifest, [f for day in wanted for f in manifest.folders.get(day, [])])
 
+    def read_periods(self, periods: Collection[Period]) -> DataFrame:
+        """At least the rows of those periods. Files whose statistics rule them out are skipped."""
+        spans = merged_spans(((start, end) for _, start, end in periods), _MOST_FILTER_SPANS)
+        time = f"`{self.dated_by}`"
+        tests = [f"{time} >= timestamp_seconds({start}) AND {time} < timestamp_seconds({end})" for start, end in spans]
+        return self.read([day for day, _, _ in periods]).where(" OR ".join(tests) or "false")
+
     def read_written_after(self, version: int) -> tuple[DataFrame, int]:
         """The rows that writes after ``version`` put in the table, and the current version."""
         manifest = self._manifest()
@@ -135,11 +158,18 @@ class Table:
         after = _Manifest(before.version + 1, rows.schema.jsonValue(), folders, last_batch)
         self._files.publish_text(self._manifest_path(after.version), json.dumps(asdict(after)))
 
+    def compact(self, reduced: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> None:
+        """Rewrite the days that many writes have added to, keeping their ``reduced`` rows."""
+        days = [day for day, held in self._manifest().folders.items() if len(held) > _MOST_FOLDERS_PER_DAY]
+        if days:
+            self.replace(reduced(self.read(days)), days)
+
     def unlisted_folders(self) -> list[str]:
-        """Writes of which nothing is part of the table any more, or which never finished."""
-        live = {folder.split("/")[0] for folder in self._listed(self._manifest())}
-        written = self._files.names(f"{self.root}/data")
-        return [f"{self.root}/data/{name}" for name in written if name not in live]
+        """The writes, and days of writes, that are no part of the table any more or never became one."""
+        listed, data = self._listed(self._manifest()), f"{self.root}/data"
+        live = {folder.split("/")[0] for folder in listed}
+        days = (f"{name}/{day}" for name in sorted(live) for day in self._files.names(f"{data}/{name}", "day=*"))
+        return [f"{data}/{folder}" for folder in (*self._files.names(data), *days) if folder not in live | listed]
 
     def _day(self, rows: DataFrame) -> Column:
         is_date = isinstance(rows.schema[self.dated_by].dataType, DateType)

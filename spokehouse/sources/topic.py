@@ -29,9 +29,16 @@ def from_kafka_records(records: DataFrame) -> DataFrame:
     )
 
 
-def follow_kafka(spark: SparkSession, servers: str, topic: str = changes.TOPIC) -> DataFrame:
-    """A stream of change messages from Kafka. Needs Spark's Kafka connector on the class path."""
+def follow_kafka(
+    spark: SparkSession, servers: str, topic: str = changes.TOPIC, batch_limit: int | None = None
+) -> DataFrame:
+    """A stream of change messages from Kafka, at most ``batch_limit`` in a micro-batch.
+
+    Needs Spark's Kafka connector on the class path.
+    """
     options = {"kafka.bootstrap.servers": servers, "subscribe": topic, "startingOffsets": "earliest"}
+    if batch_limit:
+        options["maxOffsetsPerTrigger"] = batch_limit
     return from_kafka_records(spark.readStream.format("kafka").options(**options).load())
 
 

@@ -8,14 +8,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import BooleanType, StringType, StructField, StructType
 
-from spokehouse.functions.times import HOUR, parse_time, period_start, utc_date
+from spokehouse.functions.times import HOUR, parse_time, period_start
 from spokehouse.operators import changes
 from spokehouse.operators.rows import lookup
 from spokehouse.operators.staging import with_instants
 from spokehouse.schemas import LAKE_FILE, MESSAGES, READING_KEY, STORE
 from spokehouse.sources.files import Files
 from spokehouse.sources.lake import RECORDS_PER_FILE, folder_of, lake_sink
-from spokehouse.sources.merging import keep_greatest
+from spokehouse.sources.merging import Revised, Winners, unseen
 from spokehouse.sources.table import Table
 from spokehouse.streaming.runner import follow_folder, for_each_batch
 
@@ -34,9 +34,22 @@ def archive(
     return lake_sink(rows, lake, records_per_file)
 
 
+def archive_unwrapped(
+    messages: DataFrame, lake: str, records_per_file: int = RECORDS_PER_FILE
+) -> DataStreamWriter:
+    """Like ``archive``, for a topic of rows without envelopes and a lake that calls their time ``timestamp``."""
+    rows = changes.bare_rows(messages).select("*", folder_of("sent_at")).drop("sent_at")
+    return lake_sink(rows, lake, records_per_file)
+
+
 def change_log(messages: DataFrame, folder: str) -> DataStreamWriter:
-    """Like ``archive``, but with offsets, operations and deletes, so that history can be replayed."""
+    """Like ``archive``, but with offsets, operations and deletes, so that history can be replayed.
+
+    A delete has only its key; the other values of its message are placeholders.
+    """
+    values = [name for name in LAKE_FILE.names if name not in READING_KEY]
     logged = changes.station_changes(messages)
+    logged = logged.withColumns({name: F.when(F.col("op") != "d", F.col(name)) for name in values})
     return lake_sink(logged.select(*CHANGE_LOG_FILE.names, folder_of("sent_at")), folder)
 
 
@@ -77,13 +90,13 @@ class Replica:
 
     def __init__(self, spark: SparkSession, root: str):
         schema = StructType([*STORE, MESSAGES["msg_offset"], StructField("deleted", BooleanType())])
-        self._table = Table(spark, root, schema, dated_by="reported_at")
+        self._rows = Winners(spark, root, schema, "reported_at", READING_KEY, ["msg_offset"])
 
     def seed(self, stored: DataFrame) -> None:
         """Start from the store's rows, unless the replica has been started before."""
-        if not self._table.exists():
+        if not self._rows.table.exists():
             unchanged = ["CAST(NULL AS BIGINT) AS msg_offset", "false AS deleted"]
-            self._table.replace(stored.selectExpr("*", *unchanged))
+            self._rows.table.replace(stored.selectExpr("*", *unchanged))
 
     def follow(self, messages: DataFrame) -> DataStreamWriter:
         typed = changes.station_changes(messages).withColumns(
@@ -93,32 +106,33 @@ class Replica:
                 "deleted": F.col("op") == "d",
             }
         )
-        return for_each_batch(typed.select(*self._table.schema.names), self._apply)
+        return for_each_batch(typed.select(*self._rows.table.schema.names), self._apply)
 
     def read(self) -> DataFrame:
-        return self._table.read().where("NOT deleted").select(*STORE.names)
+        return self._rows.read().where("NOT deleted").select(*STORE.names)
 
     def _apply(self, rows: DataFrame, _: int) -> None:
-        keep_greatest(self._table, rows, READING_KEY, ["msg_offset"])
+        self._rows.offer(rows)
 
 
 class ArchiveAudit:
     """How many change messages of each city and hour have reached the lake.
 
     Either side may come first, by any delay, which a stream-to-stream join could only meet with
-    unbounded state. Both sides go to a ledger filed by the day of the reading instead. A message
-    and its lake row share that day, so a batch recounts only the days that it touches.
+    unbounded state. Both sides go to a ledger filed by the time of the reading instead. A message
+    and its lake row share city and hour, so a batch recounts only the city-hours that it touches.
     """
 
     _MATCH = (*READING_KEY, "free_bikes")
     _LEDGER = """city string, station_id string, reported_at timestamp, free_bikes int,
                  sent_hour timestamp, msg_offset bigint"""
-    _COUNTS = """date date, city string, sent_hour timestamp, messages bigint, archived bigint,
-                 first_missing_offset bigint"""
+    _COUNTS = """reading_hour timestamp, city string, sent_hour timestamp, messages bigint,
+                 archived bigint, first_missing_offset bigint"""
 
     def __init__(self, spark: SparkSession, root: str):
         self._ledger = Table(spark, f"{root}/ledger", self._LEDGER, dated_by="reported_at")
-        self._counts = Table(spark, f"{root}/counts", self._COUNTS, dated_by="date")
+        counted = ["reading_hour", "city", "sent_hour"]
+        self._counts = Revised(spark, f"{root}/counts", self._COUNTS, "reading_hour", counted)
 
     def follow(self, messages: DataFrame, lake: DataFrame) -> DataStreamWriter:
         sent = changes.new_rows(messages).withColumns(
@@ -140,22 +154,21 @@ class ArchiveAudit:
             )
         )
 
-    def _apply(self, entries: DataFrame, batch: int) -> None:
-        days = self._ledger.days_of(entries)
-        if not days:
-            return
-        if not self._ledger.has_batch(batch):
-            self._ledger.append(entries, batch)
-        ledger = self._ledger.read(days)
+    def _apply(self, entries: DataFrame, _: int) -> None:
+        self._ledger.append(unseen(self._ledger, entries))
+        hour = period_start("reported_at", HOUR).alias("reading_hour")
+        touched = entries.select("city", hour).distinct()
+        nearby = self._ledger.read_periods(self._ledger.periods_of(entries)).select("*", hour)
+        ledger = lookup(nearby, touched, touched.columns, "left_semi")
         landed = ledger.where("msg_offset IS NULL").selectExpr(*self._MATCH, "true AS landed")
         sent = ledger.where("msg_offset IS NOT NULL")
         counts = (
             lookup(sent, landed.distinct(), self._MATCH, "left")
-            .groupBy(utc_date("reported_at").alias("date"), "city", "sent_hour")
+            .groupBy("reading_hour", "city", "sent_hour")
             .agg(
                 F.expr("count(*) AS messages"),
                 F.expr("count(landed) AS archived"),
                 F.expr("min(IF(landed, NULL, msg_offset)) AS first_missing_offset"),
             )
         )
-        self._counts.replace(counts, days)
+        self._counts.revise(counts, touched)

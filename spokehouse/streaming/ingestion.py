@@ -8,9 +8,8 @@ from spokehouse.operators.staging import stage
 from spokehouse.plans.ingestion import ingest_everything
 from spokehouse.schemas import COUNTS, LAKE, PLACE, READING_KEY, STAGING
 from spokehouse.sources.logs import FailureLog
-from spokehouse.sources.merging import keep_greatest
+from spokehouse.sources.merging import Winners
 from spokehouse.sources.stores import Store
-from spokehouse.sources.table import Table
 from spokehouse.streaming.runner import for_each_batch
 
 _CORRECTION_ORDER = ("folder", "ingestion_timestamp", *COUNTS, "name", *PLACE)
@@ -20,7 +19,7 @@ def ingest(payloads: DataFrame, store: Store, failure_log: FailureLog) -> DataSt
     """Store the new snapshots of arriving responses; a run's responses must arrive together.
 
     A stalled station repeats an old reading indefinitely, so no watermark could bound the keys
-    to remember. The store itself is the memory, and only the days a batch touches are read.
+    to remember. The store itself is the memory, and only the hours a batch touches are read.
     """
     return payloads.writeStream.foreachBatch(
         lambda batch, _: ingest_everything(batch, store, failure_log)
@@ -32,13 +31,13 @@ class DedupedStaging:
 
     def __init__(self, spark: SparkSession, root: str):
         schema = StructType([*STAGING, LAKE["folder"]])
-        self._table = Table(spark, root, schema, dated_by="reported_at")
+        self._rows = Winners(spark, root, schema, "reported_at", READING_KEY, _CORRECTION_ORDER)
 
     def follow(self, lake: DataFrame) -> DataStreamWriter:
         return for_each_batch(stage(lake, keep=["folder"]), self._apply)
 
     def read(self) -> DataFrame:
-        return self._table.read().drop("folder")
+        return self._rows.read().drop("folder")
 
     def _apply(self, rows: DataFrame, _: int) -> None:
-        keep_greatest(self._table, rows, READING_KEY, _CORRECTION_ORDER)
+        self._rows.offer(rows)

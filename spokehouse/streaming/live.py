@@ -1,9 +1,9 @@
 """Live views of stations and cities that stay exact however late or often a reading arrives.
 
 Spark's windowed aggregates and deduplication bound their state with a watermark, and drop what
-comes after it. Feeds here run days late, so each view keeps its state in tables filed by day, and
-a micro-batch reads and rewrites only the days that it can affect. ``follow`` gives a view's
-streaming job and ``read`` its current result.
+comes after it. Feeds here run days late, so each view keeps its state in tables filed by time. A
+micro-batch reads only the hours that it can affect, and writes only the rows that it changes.
+``follow`` gives a view's streaming job and ``read`` its current result.
 """
 
 import datetime as dt
@@ -15,11 +15,12 @@ from pyspark.sql.streaming import DataStreamWriter
 from spokehouse.functions.measures import excess, station_status
 from spokehouse.functions.times import HOUR, MINUTE, period, period_start, shifted, utc_date
 from spokehouse.operators import changes, marts
-from spokehouse.operators.rows import greatest_per_key, least_per_key
+from spokehouse.operators.rows import greatest_per_key, lookup
 from spokehouse.operators.staging import stage, with_instants
 from spokehouse.operators.timeline import Timeline
 from spokehouse.schemas import COUNTS, PLACE, READING_KEY, STATION
-from spokehouse.sources.merging import insert_absent, keep_greatest
+from spokehouse.session import workspace
+from spokehouse.sources.merging import Revised, Winners, insert_absent, unseen
 from spokehouse.sources.table import Table
 from spokehouse.streaming.runner import for_each_batch
 
@@ -59,21 +60,24 @@ class CityWindows:
     """Availability per city over one hour, every half hour, from each reading's first message."""
 
     _SLIDE = HOUR // 2
+    _WINDOW = ("city", "window_start")
     _FIRSTS = f"{_READING}, free_bikes int, msg_offset bigint"
     _TOTALS = """city string, window_start timestamp, readings bigint, empty_readings bigint,
                  avg_free_bikes double"""
 
     def __init__(self, spark: SparkSession, root: str):
-        self._firsts = Table(spark, f"{root}/readings", self._FIRSTS, dated_by="reported_at")
-        self._totals = Table(spark, f"{root}/totals", self._TOTALS, dated_by="window_start")
+        self._firsts = Winners(
+            spark, f"{root}/readings", self._FIRSTS, "reported_at", READING_KEY, ["msg_offset"], least=True
+        )
+        self._totals = Revised(spark, f"{root}/totals", self._TOTALS, "window_start", self._WINDOW)
 
     def follow(self, messages: DataFrame) -> DataStreamWriter:
         created = changes.station_changes(messages).where("op IN ('r', 'c')")
         readings = created.withColumn("reported_at", F.col("instant"))
-        return for_each_batch(readings.select(*self._firsts.schema.names), self._apply)
+        return for_each_batch(readings.select(*self._firsts.table.schema.names), self._apply)
 
     def read(self) -> DataFrame:
-        return self._totals.read()
+        return self._totals.read().drop("revision")
 
     def _in_windows(self, readings: DataFrame) -> DataFrame:
         latest = period_start("reported_at", self._SLIDE)
@@ -81,77 +85,70 @@ class CityWindows:
         return readings.withColumn("window_start", F.explode(starts))
 
     def _apply(self, readings: DataFrame, _: int) -> None:
-        # A window that starts at 23:30 holds readings of two days.
-        spans = self._in_windows(readings).select(
-            utc_date("reported_at").cast("string"),
-            utc_date("window_start").cast("string"),
-            utc_date(shifted("window_start", 24 * HOUR)).cast("string"),
-        )
-        touched = spans.distinct().collect()
-        if not touched:
-            return
-        reading_days, window_days, following_days = (set(days) for days in zip(*touched))
-        known = readings.unionByName(self._firsts.read(reading_days))
-        self._firsts.replace(least_per_key(known, READING_KEY, ["msg_offset"]), reading_days)
+        self._firsts.offer(readings)
+        touched = self._in_windows(readings).select(*self._WINDOW).distinct()
+        halves = F.explode(F.array("window_start", shifted("window_start", self._SLIDE)))
+        nearby = self._in_windows(self._firsts.around(touched.select(halves.alias("reported_at"))))
         totals = (
-            self._in_windows(self._firsts.read(window_days | following_days))
-            .where(utc_date("window_start").cast("string").isin(window_days))
-            .groupBy("city", "window_start")
+            lookup(nearby, touched, self._WINDOW, "left_semi")
+            .groupBy(*self._WINDOW)
             .agg(
                 F.expr("count(*) AS readings"),
                 F.expr("count_if(free_bikes = 0) AS empty_readings"),
                 F.expr("avg(free_bikes) AS avg_free_bikes"),
             )
         )
-        self._totals.replace(totals, window_days)
+        self._totals.revise(totals, touched)
 
 
 class RunningVelocity:
     """Daily rentals and returns per station, corrected when a reading arrives out of order.
 
-    Each station-day keeps its inner totals and its first and last count. A late reading changes
-    only its own day's row; the step from one day to the next is added when the view is read.
+    Each three hours of a station keep their inner totals and their first and last count. A reading
+    changes only its own period's row; the step from one period to the next is added on reading.
     """
 
-    _DAYS = """city string, station_id string, date date, instants bigint, first_count int,
-               last_count int, rentals bigint, returns bigint"""
+    _PERIOD = 3 * HOUR
+    _STATION_PERIOD = (*STATION, "period_start")
+    _TOTALS = """city string, station_id string, period_start timestamp, instants bigint, first_count int,
+                 last_count int, rentals bigint, returns bigint"""
 
     def __init__(self, spark: SparkSession, root: str):
         counts = f"{_READING}, free_bikes int"
-        self._counts = Table(spark, f"{root}/counts", counts, dated_by="reported_at")
-        self._totals = Table(spark, f"{root}/totals", self._DAYS, dated_by="date")
+        self._counts = Winners(spark, f"{root}/counts", counts, "reported_at", READING_KEY, ["free_bikes"])
+        self._totals = Revised(spark, f"{root}/totals", self._TOTALS, "period_start", self._STATION_PERIOD)
 
     def follow(self, lake: DataFrame) -> DataStreamWriter:
         return for_each_batch(_bike_counts(lake), self._apply)
 
     def read(self) -> DataFrame:
-        carried = F.lag("last_count").over(Window.partitionBy(*STATION).orderBy("date"))
+        carried = F.lag("last_count").over(Window.partitionBy(*STATION).orderBy("period_start"))
         return (
             self._totals.read()
             .withColumn("carried", carried)
             .where("instants > 1 OR carried IS NOT NULL")
-            .select(
-                *STATION,
-                "date",
-                (F.col("rentals") + excess("carried", "first_count")).alias("rentals"),
-                (F.col("returns") + excess("first_count", "carried")).alias("returns"),
+            .groupBy(*STATION, utc_date("period_start").alias("date"))
+            .agg(
+                F.sum(F.col("rentals") + excess("carried", "first_count")).alias("rentals"),
+                F.sum(F.col("returns") + excess("first_count", "carried")).alias("returns"),
             )
         )
 
     def _apply(self, counts: DataFrame, _: int) -> None:
-        days = keep_greatest(self._counts, counts, READING_KEY, ["free_bikes"])
-        if not days:
-            return
-        dated = self._counts.read(days).withColumn("date", utc_date("reported_at"))
-        steps = marts.with_bike_changes(Timeline.of(dated, [*STATION, "date"]), ["reported_at"])
-        totals = steps.groupBy(*STATION, "date").agg(
-            F.count("*").alias("instants"),
-            F.min_by("free_bikes", "reported_at").alias("first_count"),
-            F.max_by("free_bikes", "reported_at").alias("last_count"),
-            F.sum("rentals").alias("rentals"),
-            F.sum("returns").alias("returns"),
-        )
-        self._totals.replace(totals, days)
+        self._counts.offer(counts)
+        start, key = period_start("reported_at", self._PERIOD).alias("period_start"), self._STATION_PERIOD
+        touched = counts.select(*STATION, start).distinct()
+        affected = lookup(self._counts.around(counts, self._PERIOD).select("*", start), touched, key, "left_semi")
+        with workspace(counts.sparkSession) as keep:
+            steps = marts.with_bike_changes(Timeline.of(keep(affected), key, keep), ["reported_at"])
+            totals = steps.groupBy(*key).agg(
+                F.count("*").alias("instants"),
+                F.min_by("free_bikes", "reported_at").alias("first_count"),
+                F.max_by("free_bikes", "reported_at").alias("last_count"),
+                F.sum("rentals").alias("rentals"),
+                F.sum("returns").alias("returns"),
+            )
+            self._totals.revise(totals, touched)
 
 
 class AnomalyAlerts:
@@ -183,14 +180,18 @@ class AnomalyAlerts:
 
 
 class EmptyIncidents:
-    """A station's no-bike reports, grouped while each comes within ``gap_minutes`` of the last."""
+    """A station's no-bike reports, grouped while each comes within ``gap_minutes`` of the last.
+
+    An incident that is extended, or united with another, is withdrawn by a revision without reports.
+    """
 
+    _INCIDENT = (*STATION, "first_empty", "last_empty")
     _INCIDENTS = """city string, station_id string, first_empty timestamp, last_empty timestamp,
                     reports bigint"""
 
     def __init__(self, spark: SparkSession, root: str, gap_minutes: int = 75):
         self._seen = Table(spark, f"{root}/reports", _READING, dated_by="reported_at")
-        self._incidents = Table(spark, f"{root}/incidents", self._INCIDENTS, dated_by="last_empty")
+        self._incidents = Revised(spark, f"{root}/incidents", self._INCIDENTS, "last_empty", self._INCIDENT)
         self._gap = gap_minutes * MINUTE
 
     def follow(self, lake: DataFrame) -> DataStreamWriter:
@@ -198,21 +199,28 @@ class EmptyIncidents:
         return for_each_batch(reports, self._apply)
 
     def read(self) -> DataFrame:
-        return self._incidents.read()
+        return self._incidents.read().where("reports > 0").drop("revision")
 
     def _apply(self, reports: DataFrame, batch: int) -> None:
-        reach = F.explode(F.array(shifted("reported_at", -self._gap), "reported_at"))
-        days = self._seen.days_of(reports.select(reach.alias("reported_at")))
-        if not days:
-            return
-        new = reports.distinct().join(self._seen.read(days), list(READING_KEY), "left_anti")
-        # Incidents are written first: until the reports are marked as seen, a replay finds the
-        # same new ones, and the batch number keeps them from being counted twice.
-        if not self._incidents.has_batch(batch):
-            open_days = self._incidents.days(since=days[0])
-            pieces = self._pieces(new).unionByName(self._incidents.read(open_days))
-            self._incidents.replace(self._united(pieces), open_days, batch)
-        self._seen.append(new)
+        with workspace(reports.sparkSession) as keep:
+            new = keep(unseen(self._seen, reports))
+            days = self._seen.days_of(new.withColumn("reported_at", shifted("reported_at", -self._gap)))
+            if not days:
+                return
+            # Incidents are written first: until the reports are marked as seen, a replay finds the
+            # same new ones, and the batch number keeps them from being counted twice.
+            if not self._incidents.table.has_batch(batch):
+                before = keep(self._ending_since(days[0], new))
+                after = keep(self._united(self._pieces(new).unionByName(before)).select(before.columns))
+                withdrawn = before.join(after, list(self._INCIDENT), "left_anti").withColumn("reports", F.lit(0))
+                self._incidents.put(after.exceptAll(before).unionByName(withdrawn), batch)
+            self._seen.append(new)
+
+    def _ending_since(self, day: str, reports: DataFrame) -> DataFrame:
+        """The incidents of the reporting stations that end on that day or later."""
+        table = self._incidents.table
+        revisions = lookup(table.read(table.days(since=day)), reports.select(*STATION).distinct(), STATION, "left_semi")
+        return self._incidents.best_of(revisions).where("reports > 0").drop("revision")
 
     def _pieces(self, reports: DataFrame) -> DataFrame:
         """Reports within one period of the gap's length always share an incident.

@@ -27,14 +27,20 @@ class LiveView(Protocol):
         """The result as of the last finished micro-batch."""
 
 
-def follow_folder(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
+def follow_folder(
+    spark: SparkSession, folder: str, schema: StructType, batch_limit: int | None = None
+) -> DataFrame:
     """A stream of the Parquet files that appear anywhere under ``folder``.
 
     Files that belong together, such as one run's responses, should arrive as one renamed folder.
+    ``batch_limit`` is the most files in a micro-batch, so that a backlog is worked off in steps. It
+    never splits a file, and so never a run that is landed as one file.
     """
     Files(spark, folder).make_folder(folder)
     # By default Spark ignores a file that is a week older than the newest it has seen.
     options = {"recursiveFileLookup": "true", "maxFileAge": "36500d"}
+    if batch_limit:
+        options["maxFilesPerTrigger"] = batch_limit
     return spark.readStream.schema(schema).options(**options).parquet(folder)
 
 

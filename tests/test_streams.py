@@ -1,16 +1,18 @@
 """Streaming views under shuffled arrival and stops in the middle of a micro-batch."""
 
 import datetime as dt
+import itertools
 import random
 
+import pyarrow.parquet as pq
 import pytest
 
 from spokehouse.queries import streams_sql
-from spokehouse.schemas import LAKE
+from spokehouse.schemas import LAKE, MESSAGES
 from spokehouse.sources.dataset import TABLES, load
 from spokehouse.streaming import capture, ingestion, live
 from spokehouse.streaming.runner import drain, follow_folder
-from tests.builders import at, lake_row, land
+from tests.builders import at, lake_row, land, message
 from tests.comparing import assert_same_rows, read_table, run_sql, tuples
 from tests.stops import stop_at_commit
 
@@ -53,6 +55,38 @@ def test_arrival_order_and_stops_change_nothing(spark, odd_rows, tmp_path, kind,
     assert_same_rows(run().read(), run_sql(sql, odd_rows))
 
 
+@pytest.mark.parametrize(
+    "kind, inputs, late_rows",
+    [
+        (capture.Replica, [_MESSAGES], 1),
+        (capture.ArchiveAudit, [_MESSAGES, _LAKE], 3),
+        (ingestion.DedupedStaging, [_LAKE], 1),
+        (live.CityWindows, [_MESSAGES], 3),
+        (live.RunningVelocity, [_LAKE], 2),
+        (live.EmptyIncidents, [_LAKE], 3),
+    ],
+)
+def test_a_batch_writes_only_the_rows_that_it_changes(spark, tmp_path, kind, inputs, late_rows):
+    view = kind(spark, str(tmp_path / "view"))
+    job = view.follow(*(follow_folder(spark, str(tmp_path / name), TABLES[name]) for name in inputs))
+
+    def cities_written(rows: list[dict], first_offset: int = 0) -> list[str]:
+        before = set((tmp_path / "view").rglob("*.parquet"))
+        land(tmp_path / _LAKE, LAKE, rows)
+        land(tmp_path / _MESSAGES, MESSAGES, [message(n, row=row) for n, row in enumerate(rows, first_offset)])
+        drain(job, str(tmp_path / "checkpoint"))
+        written = set((tmp_path / "view").rglob("*.parquet")) - before
+        return [city for file in written for city in pq.ParquetFile(file).read()["city"].to_pylist()]
+
+    history = [
+        lake_row(name, f"2025-04-0{day}T0{hour}:00:00Z", 0, city=city)
+        for city, name, day, hour in itertools.product("XY", "AB", (1, 2), (3, 8))
+    ]
+    assert len(cities_written(history)) >= len(history)
+    assert cities_written(history) == []
+    assert cities_written([lake_row("A", "2025-04-01T03:10:00Z", 0, city="Y")], 100) == ["Y"] * late_rows
+
+
 def test_a_late_report_unites_two_incidents_across_midnight(spark, tmp_path):
     view = live.EmptyIncidents(spark, str(tmp_path / "view"))
     job = view.follow(follow_folder(spark, str(tmp_path / "lake"), LAKE))

@@ -4,7 +4,9 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from spokehouse.schemas import STAGING
+from spokehouse.functions.times import merged_spans
+from spokehouse.schemas import READING_KEY, STAGING
+from spokehouse.sources.merging import Winners
 from spokehouse.sources.table import Table
 from tests.builders import frame, reading
 from tests.comparing import tuples
@@ -42,7 +44,8 @@ def test_replacing_days_leaves_the_others_and_earlier_readers_alone(spark, table
         ["2025-04-02"],
     )
     assert _ids(table.read_written_after(1)[0]) == "e"
-    assert len(table.unlisted_folders()) == 1
+    whole_write, replaced_day = table.unlisted_folders()
+    assert (_ids(spark.read.parquet(whole_write)), _ids(spark.read.parquet(replaced_day))) == ("cd", "b")
 
 
 def test_a_failed_write_changes_nothing(spark, table):
@@ -72,3 +75,23 @@ def test_days_far_from_now_are_filed_in_order(spark, table):
     table.append(rows.union(rows.withColumn("reported_at", F.timestamp_seconds(F.lit(253_402_300_800)))))
     assert table.days() == ["0001-01-01", "1969-12-31", "9999-12-31", "+10000-01-01"]
     assert table.read(table.days_of(rows)).count() == 3
+
+
+def test_only_the_touched_hours_are_read(spark, table):
+    table.append(frame(spark, STAGING, [reading(str(hour), f"2025-04-01 0{hour}:30") for hour in range(10)]))
+    touching = frame(spark, STAGING, [reading(time=f"2025-04-01 0{hour}:00") for hour in (1, 2, 8)])
+    assert _ids(table.read_periods(table.periods_of(touching))) == "128"
+
+
+def test_too_many_spans_are_merged_across_their_narrowest_gaps():
+    spans = [(start, start + 1) for start in (0, 1, 3, 10, 30)]
+    assert merged_spans(spans, 3) == [(0, 4), (10, 11), (30, 31)]
+
+
+def test_beaten_rows_go_when_their_day_is_compacted(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("spokehouse.sources.table._MOST_FOLDERS_PER_DAY", 2)
+    winners, stored = Winners(spark, str(tmp_path), STAGING, "reported_at", READING_KEY, ["free_bikes"]), []
+    for bikes in (1, 2, 0, 3):
+        winners.offer(frame(spark, STAGING, [reading(free_bikes=bikes)]))
+        stored.append([count for (count,) in tuples(winners.table.read(), "free_bikes")])
+    assert stored == [[1], [1, 2], [1, 2], [3]]
