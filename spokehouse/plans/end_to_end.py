@@ -2,12 +2,12 @@
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
-
-from spokehouse.plans import ingestion, marts, staging
+from spokehouse.plans import ingestion, marts
 from spokehouse.schemas import MESSAGES
-from spokehouse.sources import topic
-from spokehouse.sources.lake import read_lake
+from spokehouse.sources import landing, topic
+from spokehouse.sources.consumed import ConsumedFiles
+from spokehouse.sources.dataset import spread_for_parsing
+from spokehouse.sources.files import scanned_files
 from spokehouse.sources.logs import FailureLog
 from spokehouse.sources.serving import ServingSchema
 from spokehouse.sources.stores import ParquetStore
@@ -16,20 +16,26 @@ from spokehouse.streaming import capture
 from spokehouse.streaming.runner import drain, follow_folder
 
 
-def feed_to_marts(payloads: DataFrame, root: str, serving: ServingSchema, today: dt.date) -> None:
-    """Carry landed responses through every stage under ``root`` and publish the marts.
+def feed_to_marts(
+    responses: str, root: str, serving: ServingSchema, today: dt.date, layout: str = "parquet"
+) -> None:
+    """Carry a folder of landed responses through every stage under ``root`` and publish the marts.
 
-    Stages meet only through storage, and each picks up whatever the one before has finished.
+    Stages meet only through storage, and each reads only what is new from the one before.
     After a stop anywhere, or when more responses have landed, simply run it again.
     """
-    spark = payloads.sparkSession
+    spark = serving.spark
     store = ParquetStore(spark, f"{root}/store")
     warehouse = Warehouse(spark, f"{root}/warehouse")
     messages, lake = f"{root}/topic", f"{root}/lake"
 
-    ingestion.ingest_everything(payloads, store, FailureLog(spark, f"{root}/failures"))
+    landed = scanned_files(landing.read_responses(spark, responses, layout))
+    with ConsumedFiles(spark, f"{root}/checkpoints/responses").new_among(landed) as paths:
+        if paths:
+            payloads = spread_for_parsing(landing.LAYOUTS[layout](spark, *paths))
+            ingestion.ingest_everything(payloads, store, FailureLog(spark, f"{root}/failures"))
     topic.publish_inserts(store, messages, dt.datetime.now(dt.UTC))
     archive = capture.archive(follow_folder(spark, messages, MESSAGES), lake)
     drain(archive, f"{root}/checkpoints/archive")
-    marts.refresh(read_lake(spark, lake), warehouse, today, load=staging.load_absent)
+    marts.refresh(lake, warehouse, today, load="absent")
     marts.publish(warehouse, serving)

@@ -1,7 +1,7 @@
 """Build the ten marts in a warehouse, keep velocity current, and publish to dashboards."""
 
 import datetime as dt
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Collection, Sequence
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame
@@ -13,6 +13,7 @@ from spokehouse.operators.rows import lookup, newest_per_key
 from spokehouse.plans import staging
 from spokehouse.schemas import READING_KEY
 from spokehouse.session import run_together, workspace
+from spokehouse.sources.lake import FIRST_FOLDER
 from spokehouse.sources.serving import ServingSchema
 from spokehouse.sources.table import Table
 from spokehouse.sources.warehouse import STAGING_TABLE, Warehouse
@@ -64,14 +65,15 @@ def build_marts(warehouse: Warehouse, today: dt.date, key: Sequence[str] = marts
 
 
 def refresh(
-    lake: DataFrame,
+    lake: str,
     warehouse: Warehouse,
     today: dt.date,
-    load: Callable[[DataFrame, Warehouse], None] = staging.load_newer,
+    load: str = "newer",
     key: Sequence[str] = marts.BY_ID,
+    since_folder: str = FIRST_FOLDER,
 ) -> None:
     """The analytics run: bring staging up to date from the lake, then rebuild the marts."""
-    load(lake, warehouse)
+    staging.load_from(lake, warehouse, load, since_folder)
     build_marts(warehouse, today, key)
 
 

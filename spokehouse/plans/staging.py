@@ -7,10 +7,12 @@ rows. They differ in what becomes of late, corrected and redelivered rows.
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from spokehouse.operators import staging
 from spokehouse.schemas import READING_KEY
 from spokehouse.session import run_together
+from spokehouse.sources.lake import FIRST_FOLDER, LAST_FOLDER, lake_files, read_lake, read_lake_files
 from spokehouse.sources.merging import insert_absent
 from spokehouse.sources.warehouse import Warehouse
 
@@ -48,3 +50,21 @@ def merge(lake: DataFrame, warehouse: Warehouse, key: Sequence[str] = staging.ME
 
 
 LOADS = {"newer": load_newer, "absent": load_absent, "merge": merge, "rebuild": rebuild}
+# The loads to which a file can add nothing a second time: the mark only rises, and keys stay staged.
+_ONCE_PER_FILE = ("newer", "absent")
+
+
+def load_from(
+    lake: str, warehouse: Warehouse, load: str = "newer", since: str = FIRST_FOLDER, through: str = LAST_FOLDER
+) -> None:
+    """Run one of the ``LOADS`` on a range of the lake's folders.
+
+    ``newer`` and ``absent`` open only the files that they haven't seen, in whatever folder those lie.
+    """
+    spark = warehouse.spark
+    if load not in _ONCE_PER_FILE:
+        LOADS[load](read_lake(spark, lake).where(F.col("folder").between(since, through)), warehouse)
+        return
+    with warehouse.consumed_by(load).new_among(lake_files(spark, lake, since, through)) as paths:
+        if paths:
+            LOADS[load](read_lake_files(spark, paths), warehouse)

@@ -76,6 +76,22 @@ FROM outcomes WHERE NOT loaded"""
 INGEST_RUN = f"""
 WITH {FEED}, {_CHOSEN} {_store_with(first_accepted(_EXTRACTED, "run_id", "payload_id, position"))}"""
 
+# For the embedded database, which ignores trailing spaces in keys.
+INGEST_TO_DATABASE = f"""
+WITH {FEED}, {_CHOSEN},
+judged AS (SELECT *, bool_and({_STORABLE}) OVER (PARTITION BY run_id) AS accepted {_EXTRACTED}),
+classed AS (
+    SELECT run_id, reported_at, accepted, accepted AND known IS NULL AND row_number() OVER (
+               PARTITION BY accepted, {KEY} ORDER BY run_id, payload_id, position) = 1 AS is_new
+    FROM (SELECT * REPLACE (rtrim(city, ' ') AS city, rtrim(station_id, ' ') AS station_id) FROM judged) AS offered
+    LEFT JOIN (SELECT DISTINCT rtrim(city, ' ') AS city, rtrim(station_id, ' ') AS station_id, reported_at,
+                      true AS known FROM stored_snapshots) AS held USING ({KEY}))
+SELECT run_id, CASE bool_and(accepted) WHEN true THEN 'stored' WHEN false THEN 'rejected'
+                    ELSE 'no_stations' END AS outcome,
+       (outcome = 'rejected')::INTEGER AS exit_code, count(accepted) AS extracted,
+       count(*) FILTER (is_new) AS inserted, max(reported_at) FILTER (is_new) AS newest
+FROM ingest_runs LEFT JOIN classed USING (run_id) GROUP BY run_id"""
+
 STATION_SALVAGE = f"""
 WITH {FEED}
 SELECT payload_id, position, if(kept, 'kept', if(sound, 'unstorable', 'invalid')) AS outcome,

@@ -4,21 +4,23 @@ import datetime as dt
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from spokehouse.operators import audits
 from spokehouse.operators.marts import station_velocity
-from spokehouse.operators.staging import stage
+from spokehouse.operators.staging import stage, with_instants
 from spokehouse.plans import end_to_end, marts, staging
+from spokehouse.plans.lake import daily_counts, offload
 from spokehouse.queries.inputs import (
     STAGING_DAY,
+    copied_store,
     empty_warehouse,
     scratch_lake,
     staged,
     staged_warehouse,
 )
 from spokehouse.session import run_together, scratch_folder
-from spokehouse.sources.dataset import load, load_documents
+from spokehouse.sources.dataset import load
+from spokehouse.sources.lake import read_lake
 from spokehouse.sources.serving import ServingSchema
 from spokehouse.sources.table import Table
 from spokehouse.sources.warehouse import Warehouse
@@ -27,7 +29,7 @@ from spokehouse.sources.warehouse import Warehouse
 LAKE_DAY, FEED_DAY = dt.date(2025, 4, 3), dt.date(2025, 4, 7)
 
 
-def _lake_and_warehouse(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Warehouse]:
+def _lake_and_warehouse(spark: SparkSession, data_dir: str) -> tuple[str, Warehouse]:
     lake, warehouse = run_together(
         spark, lambda: scratch_lake(spark, data_dir), lambda: staged_warehouse(spark, data_dir)
     )
@@ -42,7 +44,17 @@ def _scratch_serving(spark: SparkSession) -> ServingSchema:
 
 def lake_scan(spark: SparkSession, data_dir: str, plain_names: bool = True) -> DataFrame:
     """Read the lake from its day folders and show which reading days each one holds."""
-    return audits.lake_inventory(scratch_lake(spark, data_dir, plain_names))
+    return audits.lake_inventory(read_lake(spark, scratch_lake(spark, data_dir, plain_names)))
+
+
+def store_offload(
+    spark: SparkSession, data_dir: str, today: dt.date = LAKE_DAY, cutoff: dt.datetime | None = None
+) -> DataFrame:
+    """Move the old rows of a copy of the store to the lake, and count each stored day's rows afterwards."""
+    lake, store = run_together(spark, lambda: scratch_lake(spark, data_dir), lambda: copied_store(spark, data_dir))
+    moved = offload(store, lake, today, cutoff)
+    left = daily_counts(in_store=store.read(), in_lake=with_instants(read_lake(spark, lake)))
+    return moved.join(left, ["city", "date"], "full").fillna(0).where("removed + in_store > 0")
 
 
 def stage_cast(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,7 +65,7 @@ def stage_cast(spark: SparkSession, data_dir: str) -> DataFrame:
 def stage_compact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fold the whole lake into a new staging table, and return the table."""
     warehouse = empty_warehouse(spark)
-    staging.rebuild(scratch_lake(spark, data_dir), warehouse)
+    staging.load_from(scratch_lake(spark, data_dir), warehouse, "rebuild")
     return warehouse.staging.read()
 
 
@@ -62,8 +74,8 @@ def stage_incremental(
 ) -> DataFrame:
     """Two high-water loads into a copy of staging: the earlier folders, then the whole lake."""
     lake, warehouse = _lake_and_warehouse(spark, data_dir)
-    staging.load_newer(lake.where(F.col("folder") <= first_load_through), warehouse)
-    staging.load_newer(lake, warehouse)
+    staging.load_from(lake, warehouse, through=first_load_through)
+    staging.load_from(lake, warehouse)
     return warehouse.staging.read()
 
 
@@ -92,8 +104,8 @@ def marts_build(spark: SparkSession, data_dir: str, today: dt.date = STAGING_DAY
 
 def warehouse_refresh(spark: SparkSession, data_dir: str, today: dt.date = LAKE_DAY) -> DataFrame:
     """Load the lake into a copy of staging, rebuild the marts, and return their control totals."""
-    warehouse = staged_warehouse(spark, data_dir)
-    marts.refresh(load(spark, data_dir, "lake_rows"), warehouse, today)
+    lake, warehouse = _lake_and_warehouse(spark, data_dir)
+    marts.refresh(lake, warehouse, today)
     return marts.control_totals(warehouse)
 
 
@@ -107,6 +119,6 @@ def marts_publish(spark: SparkSession, data_dir: str, today: dt.date = STAGING_D
 
 def feed_to_marts(spark: SparkSession, data_dir: str, today: dt.date = FEED_DAY) -> DataFrame:
     """Run the whole system over the responses, and return the served marts' control totals."""
-    payloads, serving = load_documents(spark, data_dir, "feed_payloads"), _scratch_serving(spark)
-    end_to_end.feed_to_marts(payloads, scratch_folder(spark, "system"), serving, today)
+    responses, serving = f"{data_dir}/feed_payloads.parquet", _scratch_serving(spark)
+    end_to_end.feed_to_marts(responses, scratch_folder(spark, "system"), serving, today)
     return marts.control_totals(serving)

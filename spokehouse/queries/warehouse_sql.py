@@ -1,6 +1,13 @@
 """DuckDB SQL for staging loads and warehouse runs."""
 
-from spokehouse.queries.inputs_sql import KEY, STAGING_COLUMNS, TYPED_LAKE, instant
+from spokehouse.queries.inputs_sql import (
+    KEY,
+    LAKE_WITH_INSTANTS,
+    STAGING_COLUMNS,
+    STORE_COLUMNS,
+    TYPED_LAKE,
+    instant,
+)
 from spokehouse.queries.marts_sql import STATION_VELOCITY, control_totals
 from spokehouse.queries.streams_sql import STREAM_INGEST
 
@@ -9,6 +16,17 @@ SELECT folder, CAST({instant("reported_at")} AS DATE) AS reading_date, count(*)
        count(DISTINCT (city, station_id)) AS stations, count(extra) AS with_extra
 FROM lake_rows GROUP BY ALL"""
 
+STORE_OFFLOAD = f"""
+WITH old AS (SELECT {STORE_COLUMNS} FROM stored_snapshots WHERE reported_at < '2025-04-03'),
+tagged AS (
+    SELECT city, reported_at, if(reported_at < '2025-04-03', 'old', 'young') AS tag FROM stored_snapshots
+    UNION ALL SELECT city, reported_at, 'missing' FROM (FROM old EXCEPT SELECT {STORE_COLUMNS} FROM ({TYPED_LAKE}))
+    UNION ALL SELECT city, reported_at, 'lake' FROM ({LAKE_WITH_INSTANTS}))
+SELECT city, reported_at::DATE AS date, count(*) FILTER (tag = 'old') AS removed,
+       count(*) FILTER (tag = 'missing') AS backfilled, count(*) FILTER (tag = 'young') AS in_store,
+       count(*) FILTER (tag IN ('missing', 'lake')) AS in_lake
+FROM tagged GROUP BY ALL HAVING removed + in_store > 0"""
+
 STAGED_LAKE = f"SELECT {STAGING_COLUMNS} FROM ({TYPED_LAKE})"
 
 

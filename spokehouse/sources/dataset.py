@@ -23,16 +23,19 @@ def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def load_documents(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a table of JSON documents so that parsing it keeps every core busy.
+    return spread_for_parsing(load(spark, data_dir, name))
+
+
+def spread_for_parsing(documents: DataFrame) -> DataFrame:
+    """Prepare a scan of JSON documents so that parsing them keeps every core busy.
 
     JSON compresses some fifty times, so a file too small to be split can hold a lot of work.
     Only such a table is spread, by its first column; a large one is read as it lies.
     """
-    rows = load(spark, data_dir, name)
-    cores = spark.sparkContext.defaultParallelism
-    if rows.rdd.getNumPartitions() >= cores:
-        return rows
-    return rows.repartition(cores, TABLES[name].names[0])
+    cores = documents.sparkSession.sparkContext.defaultParallelism
+    if documents.rdd.getNumPartitions() >= cores:
+        return documents
+    return documents.repartition(cores, documents.columns[0])
 
 
 def read_default_networks(spark: SparkSession, path: str) -> list[str]:

@@ -1,10 +1,25 @@
 """The few file operations that DataFrame readers and writers don't offer."""
 
+import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from urllib.parse import unquote
 
-from pyspark.sql import SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+
+
+def scanned_files(rows: DataFrame) -> list[str]:
+    """The files that Spark has listed for a scan, as paths that a reader takes literally."""
+    # One string, because each element of a Java array would cost a call into the JVM.
+    wrap = getattr(rows.sparkSession._jvm, "scala.collection.immutable.ArraySeq").unsafeWrapArray
+    listed = wrap(rows._jdf.inputFiles()).mkString("\n")
+    return sorted(re.sub(r"[\\{}\[\]*?]", r"\\\g<0>", unquote(uri)) for uri in listed.split("\n") if uri)
+
+
+def as_rows(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    return spark.createDataFrame(pa.table({"path": pa.array(paths, pa.string())}))
 
 
 class Files:
@@ -29,11 +44,9 @@ class Files:
         """The sorted names in ``folder`` that match ``pattern``; none if the folder is missing."""
         return [path.rsplit("/", 1)[1] for path in self.matching(f"{folder}/{pattern}")]
 
-    def empty_files(self, pattern: str) -> list[tuple[str, int]]:
-        """The files without content that match ``pattern``, with their modification times in ms."""
-        found = self._system.globStatus(self._path(pattern)) or ()
-        empty = (status for status in found if status.getLen() == 0 and status.isFile())
-        return [(status.getPath().toString(), status.getModificationTime()) for status in empty]
+    def modified(self, path: str) -> int:
+        """A file's modification time in milliseconds since 1970."""
+        return self._system.globStatus(self._path(path))[0].getModificationTime()
 
     def make_folder(self, path: str) -> None:
         self._system.mkdirs(self._path(path))

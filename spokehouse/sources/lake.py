@@ -2,10 +2,15 @@
 
 Folders are named either ``2025/04/01`` or ``year=2025/month=04/day=01``. A folder may hold
 readings of any date, so it must never be skipped by the time of the reading.
+
+Every file in a day folder counts, whoever wrote it. So writers add only finished files: a batch is
+written aside, renamed to ``_publishing/<batch>``, emptied into the day folders, and renamed to
+``_published/<batch>``. Whoever repeats a batch sees from these how far it had come.
 """
 
+import re
 import uuid
-from functools import reduce
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,14 +18,18 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StringType, StructField, StructType
 
 from spokehouse.functions.times import utc_date
-from spokehouse.schemas import LAKE_FILE
-from spokehouse.sources.files import Files
+from spokehouse.schemas import FEED_TIME, LAKE_FILE
+from spokehouse.sources.files import Files, scanned_files
 from spokehouse.sources.table import no_rows
 
 RECORDS_PER_FILE = 5_000_000
+FIRST_FOLDER, LAST_FOLDER = "", "9999/12/31"
 _LEVELS = ("year", "month", "day")
 _PLAIN_FOLDERS = "[0-9]*/[0-9]*/[0-9]*"
 _KEYED_FOLDERS = "/".join(f"{level}=*" for level in _LEVELS)
+_LEVEL_KEY = "[a-z]+="
+# What follows the name of its batch in the name of a file.
+_AFTER_BATCH = "--"
 
 
 def folder_of(instant: Column | str) -> Column:
@@ -28,54 +37,122 @@ def folder_of(instant: Column | str) -> Column:
     return F.translate(utc_date(instant).cast("string"), "-", "/").alias("folder")
 
 
-def _with_levels(rows: DataFrame) -> DataFrame:
-    levels = [f"split_part(folder, '/', {i}) AS {level}" for i, level in enumerate(_LEVELS, 1)]
-    return rows.selectExpr("* EXCEPT (folder)", *levels)
-
-
 def read_lake(spark: SparkSession, root: str, schema: StructType = LAKE_FILE) -> DataFrame:
     """Every row of the lake, in either layout or both, with its ``folder`` as ``YYYY/MM/DD``.
 
-    A filter on ``folder`` skips files without opening them. Where a stream writes the lake, its
-    own log says which files count, so the leftovers of failed tasks aren't read.
+    A filter on ``folder`` skips files without opening them.
     """
     files = Files(spark, root)
-    streamed = files.exists(f"{root}/_spark_metadata")
-    keyed = [root] if streamed else files.matching(f"{root}/{_KEYED_FOLDERS}")
+    unfinished = _unfinished(files, root)
+    rows = _scan(spark, _day_folders(files, root), schema)
+    batch = F.substring_index("file_name", _AFTER_BATCH, 1)
+    return rows.where(~batch.isin(*unfinished, *_unfinished(files, root))).drop("file_name")
+
+
+def lake_files(spark: SparkSession, root: str, since: str = FIRST_FOLDER, through: str = LAST_FOLDER) -> list[str]:
+    """The files of a range of folders, for ``read_lake_files``."""
+    files = Files(spark, root)
+    unfinished = _unfinished(files, root)
+    folders = [path for path in _day_folders(files, root) if since <= _plain(_last_levels(path)) <= through]
+    paths = scanned_files(_scan(spark, folders, LAKE_FILE))
+    unfinished += _unfinished(files, root)
+    return [path for path in paths if path.rsplit("/", 1)[1].split(_AFTER_BATCH)[0] not in unfinished]
+
+
+def read_lake_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    return _scan(spark, paths, LAKE_FILE).drop("file_name")
+
+
+def _scan(spark: SparkSession, paths: Sequence[str], schema: StructType) -> DataFrame:
+    """Files may call the time of the reading ``reported_at``, or ``timestamp`` as the feed does."""
+    if not paths:
+        added = [StructField(name, StringType()) for name in ("folder", "file_name")]
+        return no_rows(spark, StructType([*schema, *added]))
+    reader = spark.read.schema(StructType([*schema, StructField(FEED_TIME, StringType())]))
     levels = "substring_index(substring_index(_metadata.file_path, '/', -4), '/', 3)"
-    parts = [
-        spark.read.schema(schema)
-        .parquet(*paths, pathGlobFilter="*.parquet")
-        .selectExpr(*schema.names, f"regexp_replace({levels}, '[a-z]+=', '') AS folder")
-        for paths in (keyed, files.matching(f"{root}/{_PLAIN_FOLDERS}"))
-        if paths
-    ]
-    if not parts:
-        return no_rows(spark, StructType([*schema, StructField("folder", StringType())]))
-    return reduce(DataFrame.unionByName, parts)
+    return (
+        reader.parquet(*paths, pathGlobFilter="*.parquet")
+        .withColumn("reported_at", F.coalesce("reported_at", FEED_TIME))
+        .selectExpr(*schema.names, f"regexp_replace({levels}, '{_LEVEL_KEY}', '') AS folder", "_metadata.file_name")
+    )
+
+
+def _day_folders(files: Files, root: str) -> list[str]:
+    return files.matching(f"{root}/{_KEYED_FOLDERS}") + files.matching(f"{root}/{_PLAIN_FOLDERS}")
+
+
+def _last_levels(folder: str) -> str:
+    return "/".join(folder.split("/")[-len(_LEVELS) :])
+
+
+def _plain(levels: str) -> str:
+    return re.sub(_LEVEL_KEY, "", levels)
+
+
+def _unfinished(files: Files, root: str) -> list[str]:
+    """The batches of which some files may be missing yet. Readers ask before and after they list."""
+    return files.names(f"{root}/_publishing")
 
 
 def write_lake(
-    rows: DataFrame, root: str, plain_names: bool = False, records_per_file: int = RECORDS_PER_FILE
+    rows: DataFrame, root: str, plain_names: bool | None = None, records_per_file: int = RECORDS_PER_FILE
 ) -> None:
-    """Lay out rows that have a ``folder`` column as a new lake."""
-    target = f"{root}/_draft-{uuid.uuid4().hex}" if plain_names else root
-    writer = _with_levels(rows).hint("rebalance", *_LEVELS).write.partitionBy(*_LEVELS)
-    writer.option("maxRecordsPerFile", records_per_file).parquet(target)
-    if plain_names:
-        files = Files(rows.sparkSession, root)
-        for folder in files.matching(f"{target}/{_KEYED_FOLDERS}"):
-            values = [level.split("=", 1)[1] for level in folder.split("/")[-len(_LEVELS) :]]
-            files.move(folder, "/".join([root, *values]))
-
-
-def lake_sink(
-    rows: DataFrame, root: str, records_per_file: int = RECORDS_PER_FILE
-) -> DataStreamWriter:
-    """Append a stream of rows that have a ``folder`` column to the lake, each exactly once."""
-    return (
-        _with_levels(rows)
-        .writeStream.format("parquet")
-        .partitionBy(*_LEVELS)
-        .options(path=root, maxRecordsPerFile=records_per_file)
-    )
+    """Add rows that have a ``folder`` column to a lake, in few large files."""
+    append_batch(rows.hint("rebalance", "folder"), root, uuid.uuid4().hex, plain_names, records_per_file)
+
+
+def lake_sink(rows: DataFrame, root: str, records_per_file: int = RECORDS_PER_FILE) -> DataStreamWriter:
+    """Append a stream of rows that have a ``folder`` column to the lake, each exactly once.
+
+    A batch is named by its number and the id that its stream's checkpoint holds, so any number of
+    streams can share a lake.
+    """
+
+    def append(batch: DataFrame, number: int) -> None:
+        stream = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        if not stream:
+            raise RuntimeError("The stream's id is unknown; PYSPARK_PIN_THREAD must not be turned off")
+        append_batch(batch, root, f"{stream}-{number}", records_per_file=records_per_file)
+
+    return rows.writeStream.foreachBatch(append)
+
+
+def append_batch(
+    rows: DataFrame,
+    root: str,
+    batch: str,
+    plain_names: bool | None = None,
+    records_per_file: int = RECORDS_PER_FILE,
+) -> None:
+    """Add rows that have a ``folder`` column, all at once, unless a batch of that name was added before.
+
+    Folders get plain names if ``plain_names`` says so, or by default if the lake has such folders.
+    """
+    files = Files(rows.sparkSession, root)
+    if files.exists(f"{root}/_published/{batch}"):
+        return
+    if not files.exists(f"{root}/_publishing/{batch}"):
+        draft = f"{root}/_drafts/{uuid.uuid4().hex}"
+        levels = [f"split_part(folder, '/', {number}) AS {level}" for number, level in enumerate(_LEVELS, 1)]
+        writer = rows.selectExpr("* EXCEPT (folder)", *levels).write.partitionBy(*_LEVELS)
+        writer.option("maxRecordsPerFile", records_per_file).parquet(draft)
+        files.move(draft, f"{root}/_publishing/{batch}")
+    _publish(files, root, batch, plain_names)
+
+
+def finish_batches(spark: SparkSession, root: str, prefix: str) -> None:
+    """Publish the batches that a stopped writer, which names them with ``prefix``, had written in full."""
+    files = Files(spark, root)
+    for batch in _unfinished(files, root):
+        if batch.startswith(prefix):
+            _publish(files, root, batch, None)
+
+
+def _publish(files: Files, root: str, batch: str, plain_names: bool | None) -> None:
+    if plain_names is None:
+        plain_names = bool(files.matching(f"{root}/[0-9]*"))
+    for path in files.matching(f"{root}/_publishing/{batch}/{_KEYED_FOLDERS}/*.parquet"):
+        folder, name = path.rsplit("/", 1)
+        levels = _plain(_last_levels(folder)) if plain_names else _last_levels(folder)
+        files.move(path, f"{root}/{levels}/{batch}{_AFTER_BATCH}{name}")
+    files.move(f"{root}/_publishing/{batch}", f"{root}/_published/{batch}")

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from spokehouse.schemas import STAGING
+from spokehouse.sources.consumed import ConsumedFiles
 from spokehouse.sources.files import Files
 from spokehouse.sources.table import Table
 
@@ -17,6 +18,10 @@ class Warehouse:
         self.staging = Table(spark, f"{root}/{STAGING_TABLE}", STAGING, dated_by="reported_at")
         self.set_aside = Table(spark, f"{root}/{STAGING_TABLE}/set_aside")
 
+    def consumed_by(self, load: str) -> ConsumedFiles:
+        """The lake files that a kind of load has finished with."""
+        return ConsumedFiles(self.spark, f"{self.root}/{STAGING_TABLE}/consumed/{load}")
+
     def table(self, name: str) -> Table:
         return Table(self.spark, f"{self.root}/{name}")
 

@@ -1,19 +1,23 @@
 """Change messages, the topic and the lake."""
 
 import json
-import shutil
 
 import pyarrow.parquet as pq
+import pytest
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from spokehouse.operators import changes
 from spokehouse.schemas import LAKE, MESSAGES, STORE
 from spokehouse.sources import topic
-from spokehouse.sources.lake import read_lake, write_lake
+from spokehouse.sources.lake import append_batch, lake_files, read_lake, write_lake
 from spokehouse.sources.stores import ParquetStore
 from spokehouse.streaming import capture
 from spokehouse.streaming.runner import drain, follow_folder, keep_running
 from tests.builders import at, frame, lake_row, land, message, reading
 from tests.comparing import assert_same_rows, tuples
+from tests.stops import stop_at_commit
 
 
 def test_a_message_describes_and_carries_its_row(spark):
@@ -64,7 +68,6 @@ def test_the_archive_files_by_message_time_and_limits_file_size(spark, tmp_path)
     drain(job, str(tmp_path / "checkpoint"))
     files = list(lake.glob("year=2025/month=04/day=02/*.parquet"))
     assert sorted(pq.read_metadata(file).num_rows for file in files) == [1, 2, 2]
-    shutil.copy(files[0], files[0].with_name("left-by-a-lost-task.parquet"))
     archived = tuples(read_lake(spark, str(lake)), "station_id", "folder")
     assert archived == [(str(n), "2025/04/02") for n in range(5)]
 
@@ -82,6 +85,48 @@ def test_bootstrap_loads_the_stored_rows_only_once(spark, tmp_path):
     assert tuples(archived, "station_id", "op") == [("A", "r"), ("B", "c")]
 
 
+def test_batches_and_streams_with_their_own_checkpoints_share_a_lake(spark, tmp_path):
+    lake, first, second = (str(tmp_path / name) for name in ("lake", "first", "second"))
+    write_lake(frame(spark, LAKE, [lake_row("written")]), lake)
+    messages = follow_folder(spark, str(tmp_path / "topic"), MESSAGES)
+    drain(capture.bootstrap(frame(spark, STORE, [reading("stored")]), messages, lake, at("2025-04-03"), first), first)
+    land(tmp_path / "topic", MESSAGES, [message(1, row=lake_row("changed"))])
+    drain(capture.archive(messages, lake), second)
+    assert tuples(read_lake(spark, lake), "station_id") == [("changed",), ("stored",), ("written",)]
+
+
+def test_a_batch_appears_whole_and_once_wherever_it_is_stopped(spark, tmp_path):
+    lake, checkpoint = str(tmp_path / "lake"), str(tmp_path / "checkpoint")
+    for _ in range(2):
+        land(tmp_path / "topic", MESSAGES, [message(day, row=lake_row(), sent=f"2025-04-0{day}") for day in (1, 2)])
+    job = capture.archive(follow_folder(spark, str(tmp_path / "topic"), MESSAGES, batch_limit=1), lake)
+    for stop, rows in (("/_publishing/", 0), ("/day=01/", 0), ("/_published/", 2)):
+        with stop_at_commit(stop, committed=True):
+            drain(job, checkpoint)
+        assert read_lake(spark, lake).count() == len(lake_files(spark, lake)) == rows
+    drain(job, checkpoint)
+    assert read_lake(spark, lake).count() == 4
+
+
+def test_the_files_of_a_failed_write_never_reach_a_day_folder(spark, tmp_path):
+    rows = frame(spark, LAKE, [lake_row(str(number)) for number in range(8)]).repartition(4)
+    failing = rows.withColumn("name", F.expr("IF(name = '7', raise_error('lost task'), name)"))
+    with pytest.raises((PySparkException, Py4JJavaError)):
+        append_batch(failing, str(tmp_path), "batch", records_per_file=1)
+    append_batch(rows, str(tmp_path), "batch")
+    assert_same_rows(read_lake(spark, str(tmp_path)), rows)
+
+
+def test_a_logged_delete_has_only_its_key(spark, tmp_path):
+    placeholders = lake_row(name="", ingestion_timestamp="1970-01-01T00:00:00Z")
+    land(tmp_path / "topic", MESSAGES, [message(1, "d", placeholders)])
+    log, messages = str(tmp_path / "log"), follow_folder(spark, str(tmp_path / "topic"), MESSAGES)
+    drain(capture.change_log(messages, log), str(tmp_path / "checkpoint"))
+    logged = read_lake(spark, log, capture.CHANGE_LOG_FILE).first().asDict()
+    filled = {name for name, value in logged.items() if value is not None}
+    assert filled == {"msg_offset", "op", "folder", "city", "station_id", "reported_at"}
+
+
 def test_both_folder_layouts_are_read_together(spark, tmp_path):
     rows = frame(spark, LAKE, [lake_row("A", folder="2025/03/31"), lake_row("B", "infinity")])
     root = str(tmp_path / "lake")

@@ -4,18 +4,19 @@ import datetime as dt
 import itertools
 import os
 import uuid
+from pathlib import Path
 
 import pytest
 
 from spokehouse.operators.marts import station_velocity
 from spokehouse.plans import end_to_end, marts, staging
-from spokehouse.schemas import LAKE, PAYLOADS, STAGING
+from spokehouse.schemas import LAKE, LAKE_FILE, PAYLOADS, STAGING
 from spokehouse.sources.lake import read_lake
 from spokehouse.sources.serving import ServingSchema
 from spokehouse.sources.stores import ParquetStore
 from spokehouse.sources.table import Table
 from spokehouse.sources.warehouse import Warehouse
-from tests.builders import body, frame, lake_row, payload, reading, station
+from tests.builders import body, frame, lake_row, land, payload, reading, station
 from tests.comparing import assert_same_rows, tuples
 from tests.stops import stop_at_commit
 
@@ -53,6 +54,27 @@ def test_loads_differ_in_late_corrected_and_repeated_rows(spark, warehouse, load
         assert tuples(warehouse.set_aside.read(), "station_id", "reported_at") == [("unreadable", "infinity")]
 
 
+def _spoil(folder: Path) -> None:
+    """Overwrite files with made-up rubbish, so that opening one of them again fails the test."""
+    for file in folder.rglob("*.parquet"):
+        file.write_text("not Parquet")
+
+
+@pytest.mark.parametrize("load", ["newer", "absent"])
+def test_a_load_opens_only_new_files_in_whatever_folder(spark, tmp_path, warehouse, load):
+    lake = tmp_path / "a lake"
+    land(lake / "2025/04/02", LAKE_FILE, [lake_row("first")])
+    with stop_at_commit("/consumed/"):
+        staging.load_from(str(lake), warehouse, load)
+    staging.load_from(str(lake), warehouse, load)
+    _spoil(lake)
+    land(lake / "2025/03/01", LAKE_FILE, [lake_row("in an old folder", "2025-04-02T08:00:00Z")])
+    (lake / "2025/03/01/0.parquet").rename(lake / "2025/03/01/topic+0+[1] 100%.parquet")
+    for _ in range(2):
+        staging.load_from(str(lake), warehouse, load)
+    assert tuples(warehouse.staging.read(), "station_id") == [("first",), ("in an old folder",)]
+
+
 def test_an_empty_staging_table_takes_everything(spark, warehouse):
     for rows in ([], [lake_row()]):
         staging.load_newer(frame(spark, LAKE, rows), warehouse)
@@ -90,6 +112,8 @@ def test_publishing_replaces_views_and_tables_of_the_same_name_only(spark, wareh
     served = {name: tuples(serving.read(name)) for name in names}
     assert served == {"was_view": [(0,), (1,)], "was_table": [], "unrelated": [("old",)]}
     assert not spark.catalog.tableExists("default.was_table")
+    (superseded,) = serving.superseded_folders("was_view")
+    assert not any(superseded.rsplit("/", 1)[1] in file for file in serving.read("was_view").inputFiles())
 
 
 def test_relative_folders_with_spaces_are_served_from_where_they_were_written(spark, tmp_path):
@@ -106,15 +130,17 @@ def test_the_whole_system_resumes_after_a_stop_at_any_stage(spark, tmp_path, war
         listed = station(timestamp=f"2025-04-05T{time}:00Z", free_bikes=bikes)
         return payload(number, body(listed), run_id=number)
 
-    def run(responses: list[dict]) -> None:
-        payloads = frame(spark, PAYLOADS, responses)
-        end_to_end.feed_to_marts(payloads, str(tmp_path), serving, dt.date(2025, 4, 7))
+    def run() -> None:
+        end_to_end.feed_to_marts(str(tmp_path / "landed"), str(tmp_path), serving, dt.date(2025, 4, 7))
 
     first = [response(1, "07:00", 8), response(2, "09:00", 5), response(3, "09:00", 1), payload(4, None)]
+    land(tmp_path / "landed", PAYLOADS, first)
     for stage in ("/store/", "/topic/", "/staged_readings/", "/station_personas/"):
         with stop_at_commit(stage):
-            run(first)
-    run([*first, response(5, "08:00", 2)])
+            run()
+    _spoil(tmp_path / "landed")
+    land(tmp_path / "landed", PAYLOADS, [response(5, "08:00", 2)])
+    run()
     stored = ParquetStore(spark, str(tmp_path / "store")).read()
     assert read_lake(spark, str(tmp_path / "lake")).count() == 3
     assert_same_rows(warehouse.staging.read(), stored.select(*STAGING.names))
