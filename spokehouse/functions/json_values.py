@@ -8,6 +8,7 @@ Every function takes and returns Spark SQL text, so that the same rule serves in
 inside a lambda over an array. Tests are never null; conversions are null where their test fails.
 """
 
+import uuid
 from collections.abc import Iterable
 
 # The spellings of numbers and truth values that are accepted inside JSON strings.
@@ -18,8 +19,9 @@ _FALSE_WORDS = ("false", "f", "no", "n", "off", "0")
 _NON_FINITE_WORDS = ("NaN", "Infinity", "-Infinity")
 
 # Spark's parsers stop after the first JSON value and ignore what follows. Text is therefore
-# parsed as the first element of an array, whose second element must be this mark.
-_END_MARK = "end of the parsed document"
+# parsed as the first element of an array, whose second element must be this mark. No text can
+# bring the mark itself, since it is drawn anew in every process.
+_END_MARK = f"end-{uuid.uuid4().hex}"
 
 
 def parse_document(text: str) -> str:
@@ -28,7 +30,8 @@ def parse_document(text: str) -> str:
 
 
 def is_well_formed(document: str) -> str:
-    return f"(try_variant_get({document}, '$[1]', 'string') <=> '{_END_MARK}')"
+    marked = f"try_variant_get({document}, '$[1]', 'string') <=> '{_END_MARK}'"
+    return f"({marked} AND try_variant_get({document}, '$[2]') IS NULL)"
 
 
 def at(document: str, path: str, sql_type: str = "variant") -> str:
@@ -44,7 +47,7 @@ def parse_member(text: str, key: str) -> str:
         f"'array<{record_type([key])}>', "
         "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false'))"
     )
-    complete = f"CAST(get(parsed, 1).`{key}` AS STRING) = '{_END_MARK}'"
+    complete = f"array_size(parsed) = 2 AND CAST(get(parsed, 1).`{key}` AS STRING) = '{_END_MARK}'"
     return let("parsed", parsed, f"IF({complete}, get(parsed, 0).`{key}`, NULL)")
 
 

@@ -1,16 +1,18 @@
 """Data tests and reconciliations between the stages of the system."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spokehouse.functions.geo import on_earth
 from spokehouse.functions.times import HOUR, elapsed, parse_time, period_start, utc_date
-from spokehouse.operators.changes import unwrap
+from spokehouse.operators.changes import new_rows, unwrap
 from spokehouse.operators.marts import with_bike_changes
 from spokehouse.operators.rows import lookup
 from spokehouse.operators.staging import high_water_mark, with_instants
 from spokehouse.operators.timeline import Timeline
-from spokehouse.schemas import COUNTS, PLACE, READING_KEY, STATION
+from spokehouse.schemas import COUNTS, PLACE, READING_KEY, STATION, TIMES
 from spokehouse.session import materialized
 
 
@@ -194,18 +196,56 @@ def city_spellings(staged: DataFrame) -> DataFrame:
     )
 
 
-def clock_offsets(staged: DataFrame, tolerance_minutes: float = 30) -> DataFrame:
+def clock_offsets(staged: DataFrame, tolerance_minutes: float = 30, least_instants: int = 3) -> DataFrame:
     """Stations whose freshest reading was still far from the time of its poll.
 
     A slow feed delays only some readings, but a wrong clock shifts them all, so the least delay
     measures the clock. ``offset_minutes`` is positive if it runs ahead. Such a station lifts the
-    high-water mark, and so makes loads skip the readings of all others.
+    high-water mark, and so makes loads skip the readings of all others. A stalled station also looks
+    behind, so a clock is judged only once it has advanced through ``least_instants`` different times.
     """
     return (
         staged.groupBy(*STATION)
         .agg(
             F.count("*").alias("readings"),
+            F.count_distinct("reported_at").alias("instants"),
             F.max(elapsed("ingestion_timestamp", "reported_at")).alias("offset_minutes"),
         )
-        .where(F.abs("offset_minutes") > tolerance_minutes)
+        .where((F.abs("offset_minutes") > tolerance_minutes) & (F.col("instants") >= least_instants))
+        .drop("instants")
+    )
+
+
+def data_freshness(stored: DataFrame, messages: DataFrame, lake: DataFrame, staged: DataFrame) -> DataFrame:
+    """Per city and stage of the system: its stations, newest reading and newest poll.
+
+    ``minutes_behind`` is the time from that poll to the city's newest in any stage, so the first stage
+    that falls behind is where its data is stuck. A stage that lacks the city has 0 stations and no
+    times. Messages and lake rows count only if both their times are readable.
+    """
+    stages = {
+        "store": stored,
+        "topic": with_instants(new_rows(messages), TIMES),
+        "lake": with_instants(lake, TIMES),
+        "staging": staged,
+    }
+    seen = (rows.select(*STATION, *TIMES, F.lit(name).alias("stage")) for name, rows in stages.items())
+    progress = F.struct(
+        F.count_distinct("station_id").alias("stations"),
+        F.max("reported_at").alias("newest_reading"),
+        F.max("ingestion_timestamp").alias("newest_poll"),
+    )
+    return (
+        reduce(DataFrame.union, seen)
+        .groupBy("city", "stage")
+        .agg(progress.alias("progress"))
+        .groupBy("city")
+        .agg(
+            F.map_from_entries(F.collect_list(F.struct("stage", "progress"))).alias("stages"),
+            F.max("progress.newest_poll").alias("furthest_poll"),
+        )
+        .withColumn("stage", F.explode(F.lit(list(stages))))
+        .withColumn("progress", F.expr("try_element_at(stages, stage)"))
+        .select("city", "stage", "progress.*", elapsed("progress.newest_poll", "furthest_poll").alias("minutes_behind"))
+        .fillna(0, "stations")
     )

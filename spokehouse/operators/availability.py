@@ -54,26 +54,29 @@ def station_history(staged: DataFrame) -> DataFrame:
 def network_growth(staged: DataFrame, silent_days: int = 3) -> DataFrame:
     """Per city and date on which its network changed: stations opened, closed and then in service.
 
-    A station opens on the date of its first reading. It closes the day after its last, provided
-    that its city went on reporting for at least ``silent_days`` more.
+    The stations of a city's first date are its ``opening_stock``; nothing says when they opened. Any
+    other opens on the date it is first polled. A station closes the day after its last new reading,
+    provided that its city went on reporting for at least ``silent_days`` more. Dates are those of the
+    polls, because a station's own clock may be far off.
     """
-    date = utc_date("reported_at")
+    date = utc_date("ingestion_timestamp")
     cohorts = (
         staged.groupBy(*STATION)
         .agg(F.min(date).alias("first_day"), F.max(date).alias("last_day"))
         .groupBy("city", "first_day", "last_day")
         .agg(F.count("*").alias("stations"))
     )
-    silence = F.datediff(F.max("last_day").over(Window.partitionBy("city")), "last_day")
-    events = "stack(2, first_day, stations, 0L, date_add(last_day, 1), 0L, IF(is_gone, stations, 0L))"
-    so_far = Window.partitionBy("city").orderBy("date")
+    city = Window.partitionBy("city")
+    silence = F.datediff(F.max("last_day").over(city), "last_day")
+    arrival = F.when(F.col("first_day") == F.min("first_day").over(city), "opening_stock").otherwise("opened")
+    kinds = ("opening_stock", "opened", "closed")
     return (
-        cohorts.withColumn("is_gone", silence >= silent_days)
-        .selectExpr("city", f"{events} AS (date, opened, closed)")
+        cohorts.withColumns({"arrival": arrival, "departure": F.when(silence >= silent_days, "closed")})
+        .selectExpr("*", "stack(2, first_day, arrival, date_add(last_day, 1), departure) AS (date, kind)")
+        .where("kind IS NOT NULL")
         .groupBy("city", "date")
-        .agg(F.sum("opened").alias("opened"), F.sum("closed").alias("closed"))
-        .where("opened + closed > 0")
-        .withColumn("in_service", F.expr("sum(opened - closed)").over(so_far))
+        .agg(*(F.expr(f"sum(IF(kind = '{kind}', stations, 0)) AS {kind}") for kind in kinds))
+        .withColumn("in_service", F.expr("sum(opening_stock + opened - closed)").over(city.orderBy("date")))
     )
 
 

@@ -46,3 +46,10 @@ def city_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
 def clock_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stations whose clocks run ahead or behind, and by how much."""
     return audits.clock_offsets(staged(spark, data_dir))
+
+
+def data_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the store, topic, lake and staging have got for each city."""
+    stored, lake = load(spark, data_dir, "stored_snapshots"), load(spark, data_dir, "lake_rows")
+    messages = load_documents(spark, data_dir, "change_messages")
+    return audits.data_freshness(stored, messages, lake, staged(spark, data_dir))

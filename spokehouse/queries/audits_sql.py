@@ -1,7 +1,7 @@
 """DuckDB SQL for the data tests and reconciliations."""
 
-from spokehouse.queries.capture_sql import DECODED_MESSAGES
-from spokehouse.queries.inputs_sql import KEY, LAKE_WITH_INSTANTS, instant
+from spokehouse.queries.capture_sql import DECODED_MESSAGES, STATION_CHANGES
+from spokehouse.queries.inputs_sql import KEY, LAKE_WITH_INSTANTS, TYPED_LAKE, instant
 
 READING_QUALITY = f"""
 SELECT city, CAST(reported_at AS DATE) AS date, count(*) AS readings,
@@ -85,4 +85,17 @@ QUALIFY count(*) OVER same_city > 1"""
 CLOCK_OFFSETS = """
 SELECT city, station_id, count(*) AS readings,
        -min(epoch_us(ingestion_timestamp) - epoch_us(reported_at)) / 6e7 AS offset_minutes
-FROM staged_readings GROUP BY ALL HAVING abs(offset_minutes) > 30"""
+FROM staged_readings GROUP BY ALL HAVING abs(offset_minutes) > 30 AND count(DISTINCT reported_at) >= 3"""
+
+DATA_FRESHNESS = f"""
+WITH seen AS (
+    SELECT 'store' AS stage, {KEY}, ingestion_timestamp FROM stored_snapshots
+    UNION ALL SELECT 'topic', city, station_id, instant, {instant("ingestion_timestamp")} AS polled
+              FROM ({STATION_CHANGES}) WHERE op != 'd' AND polled IS NOT NULL
+    UNION ALL SELECT 'lake', {KEY}, ingestion_timestamp FROM ({TYPED_LAKE})
+    UNION ALL SELECT 'staging', {KEY}, ingestion_timestamp FROM staged_readings)
+SELECT *, (epoch_us(max(newest_poll) OVER (PARTITION BY city)) - epoch_us(newest_poll)) / 6e7 AS minutes_behind
+FROM (SELECT city, stage, count(DISTINCT station_id) AS stations, max(reported_at) AS newest_reading,
+             max(ingestion_timestamp) AS newest_poll
+      FROM (SELECT DISTINCT city, unnest(['store', 'topic', 'lake', 'staging']) AS stage FROM seen) AS wanted
+      LEFT JOIN seen USING (city, stage) GROUP BY ALL)"""

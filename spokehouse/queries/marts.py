@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from spokehouse.operators import marts
 from spokehouse.queries.inputs import STAGING_DAY, empty_warehouse, staged
+from spokehouse.session import checkpointed
 from spokehouse.sources.warehouse import Warehouse
 
 
@@ -93,7 +94,7 @@ def hourly_baseline(spark: SparkSession, data_dir: str, today: dt.date = STAGING
 def station_scorecard(spark: SparkSession, data_dir: str, today: dt.date = STAGING_DAY) -> DataFrame:
     """One row per station with its health, persona, commuter role, needs and anomaly score."""
     readings = staged(spark, data_dir)
-    latest = marts.station_health_latest(readings)
+    latest = checkpointed(marts.station_health_latest(readings))
     return marts.station_scorecard(
         latest,
         marts.station_personas(marts.station_velocity(readings)),

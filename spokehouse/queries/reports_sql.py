@@ -41,13 +41,15 @@ FROM ({_runs(_DESCRIBED, "name, latitude, longitude, slots")})"""
 
 NETWORK_GROWTH = """
 WITH lives AS (
-    SELECT city, min(reported_at)::DATE AS first_day, max(reported_at)::DATE AS last_day
+    SELECT city, min(ingestion_timestamp)::DATE AS first_day, max(ingestion_timestamp)::DATE AS last_day
     FROM staged_readings GROUP BY city, station_id),
 events AS (
-    SELECT city, first_day AS date, 1 AS step FROM lives
-    UNION ALL SELECT city, last_day + 1, -1 FROM lives
+    SELECT city, first_day AS date, 1 AS step, first_day = min(first_day) OVER (PARTITION BY city) AS was_there
+    FROM lives
+    UNION ALL SELECT city, last_day + 1, -1, false FROM lives
     QUALIFY max(last_day) OVER (PARTITION BY city) - last_day >= 3)
-SELECT city, date, count(*) FILTER (step > 0) AS opened, count(*) FILTER (step < 0) AS closed,
+SELECT city, date, count(*) FILTER (was_there) AS opening_stock,
+       count(*) FILTER (step > 0 AND NOT was_there) AS opened, count(*) FILTER (step < 0) AS closed,
        sum(sum(step)) OVER (PARTITION BY city ORDER BY date)::BIGINT AS in_service
 FROM events GROUP BY city, date"""
 

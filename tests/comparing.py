@@ -2,14 +2,13 @@
 
 import json
 import math
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
-from spokehouse.sources.dataset import TABLES
-
 # Columns that hold JSON, in which key order and spacing don't matter.
 _JSON_COLUMNS = {"extra", "extra_json", "rental_uris"}
 
@@ -17,8 +16,8 @@ _JSON_COLUMNS = {"extra", "extra_json", "rental_uris"}
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
-        for name in TABLES:
-            connection.execute(f"CREATE VIEW {name} AS FROM '{data_dir}/{name}.parquet'")
+        for path in Path(data_dir).glob("*.parquet"):
+            connection.execute(f"CREATE VIEW {path.stem} AS FROM '{path}'")
         return pa.table(connection.sql(sql))
 
 

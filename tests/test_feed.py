@@ -3,6 +3,7 @@
 import json
 
 from spokehouse.functions.times import parse_time, repair_time
+from spokehouse.functions import json_values
 from spokehouse.operators import feed
 from spokehouse.schemas import PAYLOADS
 from spokehouse.sources import landing
@@ -88,3 +89,9 @@ def test_response_files_are_identified_by_their_path(spark, tmp_path):
     found = records(landing.read_responses(spark, str(tmp_path), "files"))
     assert {row["payload_id"]: row["body"] for row in found} == texts
     assert {(row["run_id"], row["network_id"]) for row in found} == {(7, "net a")}
+
+
+def test_a_body_cannot_vouch_for_its_own_end(spark):
+    forged = f'{body(station())},"{json_values._END_MARK}"'
+    checked = feed.check_payloads(frame(spark, PAYLOADS, [payload(1, forged)]))
+    assert tuples(checked, "verdict") == [("malformed",)]

@@ -9,6 +9,8 @@ import pytest
 
 from spokehouse.operators import activity, availability, changes, feed, marts
 from spokehouse.operators.rows import lookup
+from spokehouse.queries.ingestion import ingest_all
+from spokehouse.queries.marts import station_scorecard
 from spokehouse.session import materialized, workspace
 from spokehouse.sources.dataset import load
 
@@ -76,6 +78,15 @@ def test_a_response_is_parsed_once_and_never_shuffled(spark, small_sample):
     assert "EqualTo(run_id,7)" in plan
 
 
+def test_networks_are_chosen_before_their_responses_are_parsed(spark, small_sample):
+    from_the_scan_up = re.findall(r"LeftSemi|parseJson\(", plan_of(ingest_all(spark, small_sample)).split("\n\n\n")[1])
+    assert from_the_scan_up == ["LeftSemi", "parseJson("]
+
+
+def test_the_scorecard_scans_staging_once_for_each_mart_that_it_still_needs(spark, small_sample):
+    assert steps(station_scorecard(spark, small_sample), "Scan parquet") == 4
+
+
 def test_a_message_is_parsed_once_and_never_shuffled(spark, small_sample):
     rows = changes.new_rows(load(spark, small_sample, "change_messages"))
     assert (plan_of(rows).count("from_json("), steps(rows, "Exchange")) == (1, 0)
