@@ -94,7 +94,8 @@ def stored_by_block(rows: DataFrame, folder: str | None = None) -> DataFrame:
     spark = rows.sparkSession
     name = f"blocks_{uuid.uuid4().hex}"
     path = f"{folder or scratch_folder(spark, 'blocks')}/{name}"
-    writer = rows.write.bucketBy(shuffle_tasks(spark), "block")
+    most = int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets"))
+    writer = rows.write.bucketBy(min(shuffle_tasks(spark), most), "block")
     writer.saveAsTable(name, format="parquet", path=path, compression="zstd")
     try:
         return spark.table(name)

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spokehouse.operators.rows import lookup
+from spokehouse.session import Keep
 
 # What tells documents apart even where ids are null or repeated.
 DOCUMENT_KEY = ("doc_id", "text_hash")
@@ -43,13 +44,12 @@ def narrowed_to(rows: DataFrame, wanted: DataFrame, key: Sequence[str]) -> DataF
     return rows.join(F.broadcast(bitmap), is_set, "left_semi")
 
 
-def connected_groups(links: DataFrame, keep: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def connected_groups(links: DataFrame, keep: Keep) -> DataFrame:
     """``(node, group)`` for each end of the links ``(node, other)``; a group is named after a member.
 
     This is randomised contraction (Bögeholz et al., "In-database connected component analysis",
     2020): every node moves to whichever of itself and its neighbours hashes lowest, until no link is
-    left. The rounds grow with the logarithm of the graph, whatever its diameter. ``keep`` writes a
-    DataFrame to shared storage and reads it back.
+    left. The rounds grow with the logarithm of the graph, whatever its diameter.
     """
     moves = []
     links = keep(links.where("node != other").select("node", "other"))

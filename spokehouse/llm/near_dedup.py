@@ -12,7 +12,6 @@ given up to bound the work, and pairs never become rows:
    task takes a *cell*: the colliding nodes of two tiles.
 """
 
-from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 
@@ -35,15 +34,14 @@ from spokehouse.llm.blocks import (
 from spokehouse.llm.frames import connected_groups, digest, whole_text
 from spokehouse.llm.weighted_minhash import ROUNDING, Sampler, Shingles, shingled, spanning_links
 from spokehouse.operators.rows import lookup
-from spokehouse.session import materialized, work_folder, workspace
-
-Keep = Callable[[DataFrame], DataFrame]
+from spokehouse.session import Keep, materialized, work_folder, workspace
 
 # Within its bucket, which the high bits choose, a shingle is told apart by this many low bytes.
 _KEY_BYTES = 6
 # A tile has one shingle for so many bytes of a block, and a node counts as at least so many shingles.
 _BYTES_PER_TILE_SHINGLE, _LEAST_NODE_SIZE = 64, 128
-_VECTORS = "node binary, size long, total double, shared double, rarity double, bands array<long>, shingles binary, weights binary"
+_VECTORS = """node binary, size long, total double, shared double, rarity double, bands array<long>,
+              shingles binary, weights binary"""
 
 
 @dataclass(frozen=True)

@@ -59,7 +59,8 @@ def fit(
     spark = docs.sparkSession
     with work_folder(spark) as folder:
         sample = labelled_sample(docs, labels, max_rows, max_bytes, folder)
-        counted = sample.mapInArrow(partial(_count_words, size=block_bytes(spark)), "word string, toxic long, clean long")
+        count = partial(_count_words, size=block_bytes(spark))
+        counted = sample.mapInArrow(count, "word string, toxic long, clean long")
         sums = F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")
         counts = materialized(counted.groupBy("word").agg(*sums), folder)
         toxic, clean = counts.agg(*sums).first()

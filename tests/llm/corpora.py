@@ -81,8 +81,8 @@ def labels_frame(spark: SparkSession, labels: list[tuple[int | None, int | None]
 def held_out_accuracy(result: DataFrame, labels: list[dict], column: str) -> tuple[float, float]:
     """The shares of held-out rows with label 0 and with label 1 that were predicted right."""
     predicted = {row.doc_id: row.predicted for row in result.where("held_out").collect()}
-    hits = [[predicted[row["doc_id"]] == value for row in labels if row["doc_id"] in predicted and row[column] == value] for value in (0, 1)]
-    return float(np.mean(hits[0])), float(np.mean(hits[1]))
+    pairs = np.array([(row[column], predicted[row["doc_id"]]) for row in labels if row["doc_id"] in predicted])
+    return tuple(np.mean(pairs[pairs[:, 0] == label, 1] == label) for label in (0, 1))
 
 
 def components(count: int, links) -> list[int]:

@@ -24,7 +24,8 @@ def compared_with_every_template(rows):
 
 def test_the_scan_finds_what_comparing_with_every_template_finds(spark):
     planted = [f"{prose(seed, 20 + seed)}\n{one.text}\n{prose(seed + 1, 30)}" for seed, one in enumerate(TEMPLATES)]
-    planted += [edited(one.text, seed, 1 + seed % 3).upper().replace(" ", "\n * ") for seed, one in enumerate(TEMPLATES)]
+    reworded = [edited(one.text, seed, 1 + seed % 3) for seed, one in enumerate(TEMPLATES)]
+    planted += [text.upper().replace(" ", "\n * ") for text in reworded]
     planted += ["All rights reserved", f"{prose(9, 30_000)} All rights reserved."]
     rows = ODD_ROWS + list(enumerate(planted, 100)) + [(None, planted[0]), (100, planted[0])]
     wanted = list(compared_with_every_template(rows))

@@ -61,7 +61,8 @@ def test_scores_are_those_of_one_trie_in_memory(cramped_spark, order):
 
 
 def test_the_probabilities_after_any_context_sum_to_one(spark):
-    seen = {int.from_bytes(context + bytes([byte])): count for (context, byte), count in grams(prose(1, 500), 2).items()}
+    training = grams(prose(1, 500), 2)
+    seen = {int.from_bytes(context + bytes([byte])): count for (context, byte), count in training.items()}
     contexts = [int.from_bytes(context) for context in (b"e ", b"qa", b"qq")]
     counts = {context << 8 | byte: 0 for context in contexts for byte in range(256)} | seen
     prices = dict(ppm.gram_prices(spark.createDataFrame(counts.items(), "gram long, count long"), 2).collect())
