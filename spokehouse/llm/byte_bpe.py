@@ -48,7 +48,7 @@ def decode(tokens: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     by_id = {rank: token for token, rank in ranks.items()}
     unknown = max(by_id) + 1
     table = spark.sparkContext.broadcast(
-        pa.array([by_id.get(rank, "�".encode()) for rank in range(unknown + 1)])
+        pa.array([by_id.get(rank, "\ufffd".encode()) for rank in range(unknown + 1)])
     )
 
     def join_bytes(column: pa.Array) -> pa.Array:

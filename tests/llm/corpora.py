@@ -47,7 +47,7 @@ ODD_ROWS: Rows = [
     (None, prose(7, 60)),
     (None, None),
     (6, prose(5, 80).upper()),
-    (-7, "Ünïcödé İß ΣΊΣΥΦΟΣ 漢字かな 🚲🚲 é ́a b c\u0085d\x1ce \x00 it's  \n\n we'll "),
+    (-7, "Ünïcödé İß ΣΊΣΥΦΟΣ 漢字かな 🚲🚲 e\u0301 \u0301a\u00a0b\u2003c\u0085d\x1ce \x00 it's  \n\n we'll "),
     (2**63 - 1, "x" * 20_000),
     (-(2**63), "\n".join(prose(seed, 100) for seed in range(100, 400))),
     (8, "### *** $$$ | < > & %\n### *** $$$ | < > & %\n"),

@@ -11,7 +11,7 @@ from spokehouse.llm import byte_bpe, queries
 from tests.comparing import read_table
 from tests.llm.corpora import ODD_ROWS, frame, in_any_order, prose, token_ids, with_clashing_columns
 
-TRICKY_TEXTS = st.text(" \t\n\r\x0b\x1c\x85\xa0  　'sdlrevtmA1٣é©“漢🚲.-́\x00", max_size=30)
+TRICKY_TEXTS = st.text(" \t\n\r\x0b\x1c\x85\xa0 \u2003\u3000'sdlrevtmA1٣é©“漢🚲.-\u0301\x00", max_size=30)
 
 
 @pytest.fixture(scope="module")
@@ -54,7 +54,7 @@ def test_a_corpus_without_words_has_no_ids(spark, ranks, rows):
 def test_null_and_unknown_ids_decode(spark, ranks):
     unknown = np.array([ranks[b"a"], 4_000_000], "<u4").tobytes()
     tokens = spark.createDataFrame([(None, "old"), (unknown, "old")], "ids binary, decoded string")
-    assert [row.decoded for row in byte_bpe.decode(tokens, ranks).collect()] == [b"", "a�".encode()]
+    assert [row.decoded for row in byte_bpe.decode(tokens, ranks).collect()] == [b"", "a\ufffd".encode()]
 
 
 def test_the_query_digests_every_document(spark, small_sample, expected_ids):
