@@ -22,6 +22,7 @@ from xxhash import xxh3_64_digest
 
 from spokehouse.llm.arrays import from_binary, run_bounds, to_binary
 from spokehouse.llm.blocks import texts_of
+from spokehouse.llm.frames import narrowed_to
 from spokehouse.operators.rows import lookup
 from spokehouse.session import materialized
 
@@ -36,7 +37,7 @@ _GROUPS = "key binary, keep_id long, keep_row long, group_size long"
 
 
 def find_copies(
-    docs: DataFrame, keep: str = "smallest", ignore_case: bool = True, fan_in: int = 8
+    docs: DataFrame, keep: str = "smallest", ignore_case: bool = True, fan_in: int = 8, compare_texts: bool = True
 ) -> DataFrame:
     """``(doc_id, keep_id, group_size, kept, text_sha256)`` for every row.
 
@@ -44,11 +45,15 @@ def find_copies(
     texts the row with the ``"smallest"`` or ``"largest"`` id is kept. Null and empty texts are
     equal. A null id loses to any other. Repeated rows all count in ``group_size``, and exactly one
     row of a group is kept.
+
+    Every merge verifies equal digests by the texts' lengths and a second hash. With ``compare_texts``
+    the texts of each group are also compared in the end, and a difference is an error.
     """
     if keep not in _RANK_MASKS or fan_in < 2:
         raise ValueError("keep must be 'smallest' or 'largest', and fan_in at least 2")
     mask = _RANK_MASKS[keep]
-    keyed = texts_of(docs).mapInArrow(partial(_with_keys, ignore_case=ignore_case), "doc_id long, key binary")
+    texts = texts_of(docs)
+    keyed = texts.mapInArrow(partial(_keys, beside="doc_id", ignore_case=ignore_case), "key binary, doc_id long")
     rows = materialized(keyed.withColumn("row", F.monotonically_increasing_id()))
     partitions = rows.rdd.getNumPartitions()
 
@@ -58,20 +63,31 @@ def find_copies(
         runs = _merge_round(runs, fan_in, parts)
     groups = runs.groupBy("tree", "part").applyInArrow(lambda last: _as_groups(_merged(last), mask), _GROUPS)
 
-    return lookup(rows, groups, ["key"]).select(
+    copies = lookup(rows, groups, ["key"]).select(
         "doc_id",
         "keep_id",
         "group_size",
         (F.col("row") == F.col("keep_row")).alias("kept"),
         F.lower(F.hex(F.substring("key", 1, 32))).alias("text_sha256"),
     )
+    if compare_texts:
+        copies = materialized(copies)
+        _require_one_text_per_key(narrowed_to(texts, copies.where("group_size > 1"), ["doc_id"]), ignore_case)
+    return copies
+
+
+def _require_one_text_per_key(texts: DataFrame, ignore_case: bool) -> None:
+    """Each task sends each of its distinct texts once, so a text with many copies costs little."""
+    keyed = texts.mapInArrow(partial(_keys, beside="text", ignore_case=ignore_case), "key binary, text string")
+    if collision := keyed.distinct().groupBy("key").count().where("count > 1").first():
+        raise ValueError(f"Different texts have the digest {collision.key.hex()}")
 
 
-def _with_keys(batches: Iterator[pa.RecordBatch], ignore_case: bool) -> Iterator[pa.RecordBatch]:
+def _keys(batches: Iterator[pa.RecordBatch], beside: str, ignore_case: bool) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         texts = pc.ascii_lower(batch["text"]) if ignore_case else batch["text"]
-        keys = [_key(text.as_buffer()) for text in texts]
-        yield pa.record_batch({"doc_id": batch["doc_id"], "key": pa.array(keys, pa.binary())})
+        keys = pa.array((_key(text.as_buffer()) for text in texts), pa.binary())
+        yield pa.record_batch({"key": keys, "doc_id": batch["doc_id"], "text": texts}).select(["key", beside])
 
 
 def _key(text: pa.Buffer) -> bytes:

@@ -20,6 +20,7 @@ def grouped_directly(rows, pick):
 @pytest.mark.parametrize("keep, pick, fan_in", [("smallest", min, 2), ("largest", max, 3)])
 def test_several_rounds_agree_with_direct_grouping(spark, keep, pick, fan_in):
     session = spark.newSession()
+    # Keeps Spark from reading several small files as one partition.
     session.conf.set("spark.sql.files.maxPartitionBytes", "1m")
     rows = ODD_ROWS + [(100 + number, f"Text {number % 170}") for number in range(600)]
     rows += [(-1000 - number, "One Hot Text" if number % 2 else "one hot text") for number in range(300)]
@@ -34,5 +35,11 @@ def test_only_ascii_letters_are_folded(spark, ignore_case, keepers):
     assert [row.keep_id for row in sorted(found)] == keepers
 
 
+def test_different_texts_under_one_key_are_noticed(spark, monkeypatch):
+    monkeypatch.setattr("spokehouse.llm.exact_dedup._key", lambda text: len(text).to_bytes(48))
+    with pytest.raises(ValueError, match="Different texts"):
+        find_copies(frame(spark, [(1, "one"), (2, "two")]))
+
+
 def test_an_empty_table_has_no_groups(spark):
     assert find_copies(frame(spark, [])).collect() == []
