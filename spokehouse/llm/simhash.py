@@ -1,63 +1,47 @@
 """64-bit SimHash fingerprints (Charikar, 2002) and the pigeonhole blocks that find near ones
-(Manku et al., 2007), as column expressions."""
+(Manku et al., 2007), in Spark's own functions."""
 
 import math
-from functools import reduce
 from itertools import combinations
 
-from pyspark.sql import Column
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spokehouse.llm.frames import let
+_BITS, _HALF = 64, 32
+_SIGN, _ONES = 1 << 63, 1 + (1 << _HALF)
 
-_BITS = 64
-_SIGN = 1 << 63
 
+def fingerprints(rows: DataFrame) -> DataFrame:
+    """Replace ``words``, at least one and determined by the other columns, by their fingerprint ``print``.
 
-def fingerprint(words: Column) -> Column:
-    """Each bit is the majority of that bit over the hashes of the distinct ``words``, at least one."""
-
-    def with_casting_vote(hashes: Column) -> Column:
-        return F.when(F.size(hashes) % 2 == 0, F.array_append(hashes, F.array_min(hashes))).otherwise(hashes)
-
-    def majority(hashes: Column) -> Column:
-        return (
-            F.when(F.size(hashes) < 2**8, _majority(hashes, 8))
-            .when(F.size(hashes) < 2**16, _majority(hashes, 16))
-            .otherwise(_majority(hashes, 32))
-        )
-
-    distinct = F.array_distinct(F.transform(words, lambda word: F.xxhash64(word)))
-    return let(let(distinct, with_casting_vote), majority)
-
-
-def _majority(hashes: Column, width: int) -> Column:
-    """Count several bits at once, in counters of ``width`` bits that lie side by side in a long.
-
-    Each counter starts so that its top bit is set just when it has seen a majority. The sign bit is
-    flipped while counting, which keeps the sums from overflowing.
+    Each bit is the majority of that bit over the hashes of the distinct words. An even number of
+    words gets one more vote, derived from the least hash. Equal rows become one.
     """
-    ones = sum(1 << place for place in range(0, _BITS, width))
-    start = F.lit(((1 << width - 1) - 1) * ones - _SIGN) - F.shiftright(F.size(hashes), 1) * F.lit(ones)
-
-    def voted(shift: int) -> Column:
-        counters = F.aggregate(hashes, start, lambda sums, value: sums + F.shiftright(value, shift).bitwiseAND(ones))
-        return F.shiftleft(F.shiftright(counters.bitwiseXOR(-_SIGN), width - 1).bitwiseAND(ones), shift)
-
-    return reduce(lambda bits, more: bits.bitwiseOR(more), map(voted, range(width)))
-
-
-def pigeonhole_masks(distance: int, fingerprints: int) -> list[int]:
+    key = [name for name in rows.columns if name != "words"]
+    hashes = F.col("hashes")
+    with_casting_vote = F.array_append(hashes, F.xxhash64(F.array_min(hashes)))
+    votes = rows.withColumn("hashes", F.array_distinct(F.transform("words", lambda word: F.xxhash64(word)))).select(
+        *key, F.explode(F.when(F.size(hashes) % 2 == 0, with_casting_vote).otherwise(hashes)).alias("vote")
+    )
+    # Each sum counts two bits, one in each half of a long.
+    sums = [F.expr(f"sum(shiftright(vote, {bit}) & {_ONES}) AS ones_{bit}") for bit in range(_HALF)]
+    # With this added, bit 30 of a half is set just if its count is a majority.
+    lift = F.expr(f"({2**30 - 1} - shiftright(count(*), 1)) * {_ONES} AS lift")
+    majorities = (f"shiftleft(shiftright(ones_{bit} + lift, 30) & {_ONES}, {bit})" for bit in range(_HALF))
+    return votes.groupBy(key).agg(lift, *sums).selectExpr(*key, f"{' | '.join(majorities)} AS print")
+
+
+def pigeonhole_masks(distance: int, count: int) -> list[int]:
     """Masks such that fingerprints within ``distance`` bits of each other agree under at least one.
 
     The bits are cut into blocks, and each mask leaves out ``distance`` of them. Any number of blocks
-    finds the same pairs. It is raised until a mask has more values than there are ``fingerprints``,
+    finds the same pairs. It is raised until a mask has more values than the ``count`` of fingerprints,
     so that unrelated ones rarely meet.
     """
     if not 0 <= distance <= 6:
         raise ValueError("distance must be between 0 and 6")
     blocks = distance + 1
-    while _BITS * (blocks - distance) / blocks < math.log2(fingerprints + 1):
+    while _BITS * (blocks - distance) / blocks < math.log2(count + 1):
         blocks += 1
     masks = [sum(1 << place for place in range(block, _BITS, blocks)) for block in range(blocks)]
     return [(sum(kept) ^ _SIGN) - _SIGN for kept in combinations(masks, blocks - distance)]
