@@ -4,7 +4,8 @@ An operator that needs a corpus-wide value for every word or shingle doesn't shu
 stores its blocks, and each block asks once for each of its distinct keys. Keys are dealt to
 *buckets* by hash, and a block's keys for one bucket travel as one row, a *request*. The replies are
 grouped with the stored blocks, which stay where they are. However frequent a key is, it thus
-reaches the shuffle once per block, and neither a block nor a bucket grows with the corpus.
+reaches the shuffle once per block. A bucket holds about as many keys as a block, and for a key that is
+everywhere one entry per block; larger blocks keep that small on a very large corpus.
 """
 
 import math

@@ -62,7 +62,8 @@ def scan(
     whether no template of the family is contained more fully. Ties are all closest.
 
     Words are runs of letters and digits in lower case, so layout and punctuation don't matter. Null,
-    empty and unlicensed texts have no row. Rows that are equal in id and text are reported once.
+    empty and unlicensed texts have no row. Rows that are equal in id and text are reported once. A
+    template with fewer words than a shingle matches nothing.
     """
     texts = docs.select(*document_key(), whole_text().alias("text"))
     matches = [

@@ -185,11 +185,12 @@ def _learn_lexicon(counts: DataFrame, clean_per_toxic: float, max_entries: int)
     entries = counts.withColumn("is_stem", F.lit(False)).unionByName(stems.withColumn("is_stem", F.lit(True)))
     ratio = clean_per_toxic * _shifted(F.col("toxic"), -2) / (_shifted(F.col("clean"), 2) + 1)
     telling = entries.withColumn("ratio", ratio).where((F.col("ratio") >= _LEAST_RATIO) & (F.col("word") != ""))
-    model = ToxicityModel()
-    for entry in telling.orderBy(F.desc("ratio"), "word", "is_stem").take(max_entries):
-        strength = min(math.log(entry.ratio, _FULL_RATIO), 1.0)
-        (model.stems if entry.is_stem else model.words)[entry.word] = strength
-    return model
+    best = telling.orderBy(F.desc("ratio"), "word", "is_stem").take(max_entries)
+
+    def strengths(of_stems: bool) -> dict[str, float]:
+        return {one.word: min(math.log(one.ratio, _FULL_RATIO), 1.0) for one in best if one.is_stem == of_stems}
+
+    return ToxicityModel(words=strengths(False), stems=strengths(True))
 
 
 def _shifted(count: Column, deviations: float) -> Column:
