@@ -8,7 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 _BITS, _HALF = 64, 32
-_SIGN, _ONES = 1 << 63, 1 + (1 << _HALF)
+_SIGN, _ONES, _FIELD_ONES = 1 << 63, 1 + (1 << _HALF), 0x1111_1111_1111_1111
+# The most that a field of four bits can count without reaching the sign.
+_VOTES_AT_ONCE = 7
+# Comparing a fingerprint with this many others costs about as much as shuffling it once more.
+_BUCKET_LOAD = 64
 
 
 def fingerprints(rows: DataFrame) -> DataFrame:
@@ -20,13 +24,29 @@ def fingerprints(rows: DataFrame) -> DataFrame:
     key = [name for name in rows.columns if name != "words"]
     hashes = F.col("hashes")
     with_casting_vote = F.array_append(hashes, F.xxhash64(F.array_min(hashes)))
-    votes = rows.withColumn("hashes", F.array_distinct(F.transform("words", lambda word: F.xxhash64(word)))).select(
-        *key, F.explode(F.when(F.size(hashes) % 2 == 0, with_casting_vote).otherwise(hashes)).alias("vote")
+    # Bits are counted side by side in a long: first those of a few votes in fields of four bits, then
+    # those of all votes in its two halves.
+    ballots = (
+        rows.withColumn("hashes", F.array_distinct(F.transform("words", lambda word: F.xxhash64(word))))
+        .withColumn("hashes", F.when(F.size(hashes) % 2 == 0, with_casting_vote).otherwise(hashes))
+        .selectExpr(*key, "hashes", f"explode(sequence(0, size(hashes) - 1, {_VOTES_AT_ONCE})) AS first")
+        .selectExpr(
+            *key,
+            f"least(size(hashes) - first, {_VOTES_AT_ONCE}) AS votes",
+            *(f"coalesce(get(hashes, first + {vote}), 0) AS vote_{vote}" for vote in range(_VOTES_AT_ONCE)),
+        )
     )
-    # Each sum counts two bits, one in each half of a long.
-    sums = [F.expr(f"sum(shiftright(vote, {bit}) & {_ONES}) AS ones_{bit}") for bit in range(_HALF)]
+    fields = (
+        " + ".join(f"(shiftright(vote_{vote}, {bit}) & {_FIELD_ONES})" for vote in range(_VOTES_AT_ONCE))
+        for bit in range(4)
+    )
+    votes = ballots.selectExpr(*key, "votes", *(f"{total} AS fields_{bit}" for bit, total in enumerate(fields)))
+    sums = [
+        F.expr(f"sum(shiftright(fields_{bit % 4}, {bit - bit % 4}) & {15 * _ONES}) AS ones_{bit}")
+        for bit in range(_HALF)
+    ]
     # With this added, bit 30 of a half is set just if its count is a majority.
-    lift = F.expr(f"({2**30 - 1} - shiftright(count(*), 1)) * {_ONES} AS lift")
+    lift = F.expr(f"({2**30 - 1} - shiftright(sum(votes), 1)) * {_ONES} AS lift")
     majorities = (f"shiftleft(shiftright(ones_{bit} + lift, 30) & {_ONES}, {bit})" for bit in range(_HALF))
     return votes.groupBy(key).agg(lift, *sums).selectExpr(*key, f"{' | '.join(majorities)} AS print")
 
@@ -35,13 +55,12 @@ def pigeonhole_masks(distance: int, count: int) -> list[int]:
     """Masks such that fingerprints within ``distance`` bits of each other agree under at least one.
 
     The bits are cut into blocks, and each mask leaves out ``distance`` of them. Any number of blocks
-    finds the same pairs. It is raised until a mask has more values than the ``count`` of fingerprints,
-    so that unrelated ones rarely meet.
+    finds the same pairs. It grows with the ``count`` of fingerprints, so that few agree by chance.
     """
     if not 0 <= distance <= 6:
         raise ValueError("distance must be between 0 and 6")
     blocks = distance + 1
-    while _BITS * (blocks - distance) / blocks < math.log2(count + 1):
+    while _BITS * (blocks - distance) / blocks < math.log2(count / _BUCKET_LOAD + 1):
         blocks += 1
     masks = [sum(1 << place for place in range(block, _BITS, blocks)) for block in range(blocks)]
     return [(sum(kept) ^ _SIGN) - _SIGN for kept in combinations(masks, blocks - distance)]
