@@ -31,17 +31,26 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
-def narrowed_to(rows: DataFrame, wanted: DataFrame, key: Sequence[str]) -> DataFrame:
+def narrowed_to(rows: DataFrame, wanted: DataFrame, key: Sequence[str | Column]) -> DataFrame:
     """The rows whose key is in ``wanted``, and by chance some others, without shuffling ``rows``.
 
     The wanted keys are hashed into a bitmap of fixed size, which bounds the broadcast.
     """
+    return _joined_with_bitmap(rows, wanted, key, "left_semi")
+
+
+def all_but(rows: DataFrame, unwanted: DataFrame, key: Sequence[str | Column]) -> DataFrame:
+    """Exactly the rows that ``narrowed_to`` leaves out. Rows with equal keys go the same way."""
+    return _joined_with_bitmap(rows, unwanted, key, "left_anti")
+
+
+def _joined_with_bitmap(rows: DataFrame, keys: DataFrame, key: Sequence[str | Column], how: str) -> DataFrame:
     hashed = F.xxhash64(*key)
     word = hashed.bitwiseAND(_BITMAP_WORDS - 1)
     bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.shiftrightunsigned(hashed, 58).cast("int"))
-    bitmap = wanted.groupBy(word.alias("bitmap_word")).agg(F.bit_or(bit).alias("bitmap_bits"))
+    bitmap = keys.groupBy(word.alias("bitmap_word")).agg(F.bit_or(bit).alias("bitmap_bits"))
     is_set = (word == F.col("bitmap_word")) & (bit.bitwiseAND(F.col("bitmap_bits")) != 0)
-    return rows.join(F.broadcast(bitmap), is_set, "left_semi")
+    return rows.join(F.broadcast(bitmap), is_set, how)
 
 
 def connected_groups(links: DataFrame, keep: Keep) -> DataFrame:

@@ -2,10 +2,10 @@ import random
 
 from pyspark.sql import functions as F
 
-from spokehouse.llm.frames import connected_groups, narrowed_to
+from spokehouse.llm.frames import all_but, connected_groups, narrowed_to
 from spokehouse.llm.sampling import labelled_sample
 from spokehouse.session import materialized, work_folder
-from tests.llm.corpora import components, frame, labels_frame, prose
+from tests.llm.corpora import components, frame, in_any_order, labels_frame, prose
 
 
 def test_long_paths_and_stars_are_connected_in_few_rounds(spark):
@@ -32,6 +32,13 @@ def test_narrowing_keeps_every_wanted_row_and_few_others(spark):
     assert {None, *range(100, 100_000, 100)} <= found and len(found) < 1020
 
 
+def test_every_row_is_either_narrowed_to_or_among_the_others(spark):
+    rows = spark.range(1000).select(F.nullif("id", F.lit(0)).alias("id"))
+    keys = rows.where("id % 100 = 0")
+    both = narrowed_to(rows, keys, ["id"]).union(all_but(rows, keys, ["id"]))
+    assert in_any_order(both.collect()) == in_any_order(rows.collect())
+
+
 def test_the_sample_keeps_its_bounds_and_takes_copies_once(spark):
     rows = [(doc_id, prose(min(doc_id, 40), 100)) for doc_id in range(100)]
     docs, labels = frame(spark, rows), labels_frame(spark, [(doc_id, 1) for doc_id in range(100)])
