@@ -21,7 +21,8 @@ def classes_by_all_pairs(rows):
 
     def are_near(a, b):
         overlap = sum(min(counts[a][key], counts[b][key]) * rarity[key] for key in counts[a].keys() & counts[b].keys())
-        return overlap >= 0.8 * (totals[a] + totals[b] - overlap)
+        by_counts = (counts[a] & counts[b]).total() >= 0.8 * (counts[a] | counts[b]).total()
+        return by_counts or overlap >= 0.8 * (totals[a] + totals[b] - overlap)
 
     links = [pair for pair in combinations(range(len(texts)), 2) if are_near(*pair)]
     label, members = dict(zip(texts, components(len(texts), links))), defaultdict(list)
@@ -56,6 +57,13 @@ def test_classes_are_those_of_comparing_all_pairs(cramped_spark):
     assert in_any_order(found.collect()) == in_any_order(wanted)
 
 
+def test_a_near_copy_is_found_however_many_others_there_are(spark):
+    text = prose(1, 200)
+    rows = list(enumerate([text, *(edited(text, seed, 4) for seed in range(300)), edited(text, 300, 40)]))
+    found = find_near_copies(frame(spark, rows)).collect()
+    assert Counter(row.class_id for row in found) == {0: 301, 301: 1}
+
+
 def test_one_whole_row_of_each_class_stays(spark):
     text = prose(1, 300)
     rows = [(7, edited(text, 1, 1)), (3, text), (3, text), (None, text), (None, prose(2, 50)), (9, None), (10, "")]
