@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spokehouse.functions.times import parse_time
-from spokehouse.operators.rows import lookup, with_computed
+from spokehouse.operators.rows import all_but, lookup, narrowed_to, with_computed
 from spokehouse.schemas import STAGING, TIMES
 
 MERGE_KEY = ("station_id", "reported_at")
@@ -39,6 +39,13 @@ def after_mark(incoming: DataFrame, mark: int | None) -> DataFrame:
 
 
 def upsert(staged: DataFrame, incoming: DataFrame, key: Sequence[str] = MERGE_KEY) -> DataFrame:
-    """All incoming rows, plus the staged rows whose key doesn't occur among them."""
-    replaced = incoming.select(*key).distinct()
-    return incoming.unionByName(lookup(staged, replaced, key, "left_anti"))
+    """All incoming rows, plus the staged rows whose key doesn't occur among them.
+
+    Few staged rows are replaced, so only those that a bitmap of the keys can't rule out are shuffled.
+    """
+    replaced = incoming.select(*key)
+    if "reported_at" in key and (mark := high_water_mark(staged)) is not None:
+        # Rows beyond the mark, which most are, replace nothing and would only fill the bitmap.
+        replaced = replaced.where(F.isnull("reported_at") | (F.unix_micros("reported_at") <= mark))
+    spared = lookup(narrowed_to(staged, replaced, key), replaced.distinct(), key, "left_anti")
+    return incoming.unionByName(all_but(staged, replaced, key)).unionByName(spared)

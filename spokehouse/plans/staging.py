@@ -46,7 +46,8 @@ def merge(lake: DataFrame, warehouse: Warehouse, key: Sequence[str] = staging.ME
     """Put the lake's rows in place of staged rows with the same key, rewriting only their days."""
     table, incoming = warehouse.staging, staging.stage(lake)
     days = table.days_of(incoming)
-    table.replace(staging.upsert(table.read(days), incoming, key), days)
+    staged = table.read(days)
+    table.replace(staging.upsert(staged, incoming, key), days, gather=table.is_scattered(incoming.unionByName(staged)))
 
 
 LOADS = {"newer": load_newer, "absent": load_absent, "merge": merge, "rebuild": rebuild}

@@ -33,8 +33,8 @@ def empty_warehouse(spark: SparkSession) -> Warehouse:
 
 def staged_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
     """A new warehouse that holds a copy of the staging table."""
-    warehouse = empty_warehouse(spark)
-    warehouse.staging.replace(staged(spark, data_dir))
+    warehouse, readings = empty_warehouse(spark), staged(spark, data_dir)
+    warehouse.staging.replace(readings, gather=warehouse.staging.is_scattered(readings))
     return warehouse
 
 

@@ -2,7 +2,8 @@ import random
 
 from pyspark.sql import functions as F
 
-from spokehouse.llm.frames import all_but, connected_groups, narrowed_to
+from spokehouse.llm.frames import connected_groups
+from spokehouse.operators.rows import all_but, narrowed_to
 from spokehouse.llm.sampling import labelled_sample
 from spokehouse.session import materialized, work_folder
 from tests.llm.corpora import components, frame, in_any_order, labels_frame, prose
