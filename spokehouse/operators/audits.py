@@ -28,11 +28,14 @@ def reading_quality(staged: DataFrame) -> DataFrame:
     varies = " OR ".join(
         f"min({name}) != max({name}) OR count({name}) NOT IN (0, count(*))" for name in COUNTS
     )
-    keys = staged.groupBy(*READING_KEY).agg(
+    per_key = (
         F.count("*").alias("readings"),
         F.expr(varies).alias("conflicting"),
-        *(F.count_if(fails).alias(name) for name, fails in row_tests.items()),
+        *(F.count_if(name).alias(name) for name in row_tests),
     )
+    tested = staged.select(*READING_KEY, *COUNTS, *(fails.alias(name) for name, fails in row_tests.items()))
+    # Nearly every key occurs once, so grouping before the shuffle would only hold a whole scan in memory.
+    keys = Timeline.of(tested, STATION).apply(lambda rows: rows.groupBy(*READING_KEY).agg(*per_key)).rows()
     return keys.groupBy("city", utc_date("reported_at").alias("date")).agg(
         F.expr("sum(readings) AS readings"),
         F.expr("sum(readings - 1) AS repeated_keys"),

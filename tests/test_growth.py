@@ -42,3 +42,20 @@ def test_a_merge_shuffles_none_of_the_rows_that_it_leaves_alone(spark, data_dir)
     merged = warehouse.stage_upsert(spark, data_dir)
     assert (merged.count(), merged.where("free_bikes > 6").count()) == (READINGS + 1, 2)
     assert files_of(merged, "2025-03-30") == SCANS + 1
+
+
+@pytest.fixture
+def long_staging(spark, data_dir):
+    """Staging in a session where it has the rows for twelve tasks."""
+    session = spark.newSession()
+    session.conf.set("spark.spokehouse.taskRows", str(READINGS // 12))
+    return load(session, data_dir, "staged_readings")
+
+
+def before_the_first_shuffle(result) -> str:
+    return result._jdf.queryExecution().executedPlan().toString().rpartition("Exchange")[2]
+
+
+def test_reading_keys_are_grouped_only_in_tasks_of_bounded_size(long_staging):
+    scan = before_the_first_shuffle(audits.reading_quality(long_staging))
+    assert ", 12), REPARTITION" in scan and "Aggregate" not in scan
