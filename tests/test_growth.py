@@ -59,3 +59,8 @@ def before_the_first_shuffle(result) -> str:
 def test_reading_keys_are_grouped_only_in_tasks_of_bounded_size(long_staging):
     scan = before_the_first_shuffle(audits.reading_quality(long_staging))
     assert ", 12), REPARTITION" in scan and "Aggregate" not in scan
+
+
+def test_the_backtest_gets_more_tasks_for_more_readings(long_staging):
+    halved = long_staging.where(F.col("reported_at") < at("2025-03-31 00:00"))
+    assert [activity.anomaly_backtest(rows).rdd.getNumPartitions() for rows in (halved, long_staging)] == [6, 12]
