@@ -64,3 +64,9 @@ def test_reading_keys_are_grouped_only_in_tasks_of_bounded_size(long_staging):
 def test_the_backtest_gets_more_tasks_for_more_readings(long_staging):
     halved = long_staging.where(F.col("reported_at") < at("2025-03-31 00:00"))
     assert [activity.anomaly_backtest(rows).rdd.getNumPartitions() for rows in (halved, long_staging)] == [6, 12]
+
+
+def test_a_refresh_starts_from_staging_that_was_never_shuffled(spark, data_dir, monkeypatch):
+    monkeypatch.setattr(marts, "build_marts", lambda *_: None)
+    monkeypatch.setattr(marts, "control_totals", lambda tables: tables.staging.read())
+    assert files_of(warehouse.warehouse_refresh(spark, data_dir), "2025-03-30") == SCANS
