@@ -70,3 +70,8 @@ def test_a_refresh_starts_from_staging_that_was_never_shuffled(spark, data_dir,
     monkeypatch.setattr(marts, "build_marts", lambda *_: None)
     monkeypatch.setattr(marts, "control_totals", lambda tables: tables.staging.read())
     assert files_of(warehouse.warehouse_refresh(spark, data_dir), "2025-03-30") == SCANS
+
+
+def test_an_incremental_load_shuffles_no_staged_row(spark, data_dir):
+    loaded = warehouse.stage_incremental(spark, data_dir)
+    assert (loaded.count(), files_of(loaded, "2025-03-30")) == (READINGS + 1, SCANS)
