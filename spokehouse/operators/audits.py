@@ -207,13 +207,16 @@ def clock_offsets(staged: DataFrame, tolerance_minutes: float = 30, least_instan
     high-water mark, and so makes loads skip the readings of all others. A stalled station also looks
     behind, so a clock is judged only once it has advanced through ``least_instants`` different times.
     """
+    per_station = (
+        F.count("*").alias("readings"),
+        F.count_distinct("reported_at").alias("instants"),
+        F.max(elapsed("ingestion_timestamp", "reported_at")).alias("offset_minutes"),
+    )
+    # Counting distinct times before the shuffle would hold nearly every row of a scan in memory.
     return (
-        staged.groupBy(*STATION)
-        .agg(
-            F.count("*").alias("readings"),
-            F.count_distinct("reported_at").alias("instants"),
-            F.max(elapsed("ingestion_timestamp", "reported_at")).alias("offset_minutes"),
-        )
+        Timeline.of(staged.select(*STATION, *TIMES), STATION)
+        .apply(lambda rows: rows.groupBy(*STATION).agg(*per_station))
+        .rows()
         .where((F.abs("offset_minutes") > tolerance_minutes) & (F.col("instants") >= least_instants))
         .drop("instants")
     )

@@ -75,3 +75,8 @@ def test_a_refresh_starts_from_staging_that_was_never_shuffled(spark, data_dir,
 def test_an_incremental_load_shuffles_no_staged_row(spark, data_dir):
     loaded = warehouse.stage_incremental(spark, data_dir)
     assert (loaded.count(), files_of(loaded, "2025-03-30")) == (READINGS + 1, SCANS)
+
+
+def test_a_clocks_instants_are_counted_only_in_tasks_of_bounded_size(long_staging):
+    scan = before_the_first_shuffle(audits.clock_offsets(long_staging))
+    assert ", 12), REPARTITION" in scan and "Aggregate" not in scan
