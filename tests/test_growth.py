@@ -80,3 +80,7 @@ def test_an_incremental_load_shuffles_no_staged_row(spark, data_dir):
 def test_a_clocks_instants_are_counted_only_in_tasks_of_bounded_size(long_staging):
     scan = before_the_first_shuffle(audits.clock_offsets(long_staging))
     assert ", 12), REPARTITION" in scan and "Aggregate" not in scan
+
+
+def test_stockout_outcomes_are_found_in_tasks_of_bounded_size(long_staging):
+    assert stockout._with_outcomes(long_staging, 7200).rows().rdd.getNumPartitions() == 12
