@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from spokehouse.models import stockout
 from spokehouse.operators import activity, audits
+from spokehouse.operators.timeline import TASK_ROWS_SETTING, Timeline
 from spokehouse.plans import marts
 from spokehouse.queries import warehouse
-from spokehouse.schemas import LAKE, STAGING
+from spokehouse.schemas import LAKE, STAGING, STATION
+from spokehouse.session import GROUP_ROWS_SETTING
 from spokehouse.sources.dataset import load
 from tests.builders import at, frame, lake_row, reading
 
@@ -84,3 +86,12 @@ def test_a_clocks_instants_are_counted_only_in_tasks_of_bounded_size(long_stagin
 
 def test_stockout_outcomes_are_found_in_tasks_of_bounded_size(long_staging):
     assert stockout._with_outcomes(long_staging, 7200).rows().rdd.getNumPartitions() == 12
+
+
+def test_a_station_larger_than_a_task_is_split_however_small_its_share(long_staging):
+    session = long_staging.sparkSession
+    session.conf.set(GROUP_ROWS_SETTING, "1000")
+    session.conf.set(TASK_ROWS_SETTING, "2000")
+    merged = long_staging.withColumn("station_id", F.expr("IF(int(station_id) < 5, 'shared', station_id)"))
+    sizes = Timeline.of(merged, STATION).ordinary.groupBy(*STATION).count()
+    assert sizes.agg(F.max("count")).first()[0] == READINGS // STATIONS
