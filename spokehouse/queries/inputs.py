@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from spokehouse.session import scratch_folder
 from spokehouse.sources.dataset import load, load_documents
-from spokehouse.sources.lake import write_lake
+from spokehouse.sources.lake import copy_to_lake
 from spokehouse.sources.stores import ParquetStore
 from spokehouse.sources.warehouse import Warehouse
 from spokehouse.streaming.runner import Recording
@@ -23,7 +23,7 @@ def staged(spark: SparkSession, data_dir: str) -> DataFrame:
 def scratch_lake(spark: SparkSession, data_dir: str, plain_names: bool = False) -> str:
     """The root of a new lake that holds the lake's rows as files in their day folders."""
     root = f"{scratch_folder(spark, 'lake')}/stations"
-    write_lake(load(spark, data_dir, "lake_rows"), root, plain_names)
+    copy_to_lake(load(spark, data_dir, "lake_rows"), root, plain_names)
     return root
 
 

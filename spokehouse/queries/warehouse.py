@@ -22,7 +22,7 @@ from spokehouse.session import run_together, scratch_folder
 from spokehouse.sources.dataset import load
 from spokehouse.sources.lake import read_lake
 from spokehouse.sources.serving import ServingSchema
-from spokehouse.sources.table import Table
+from spokehouse.sources.table import Table, unsorted_writes
 from spokehouse.sources.warehouse import Warehouse
 
 # The last days that the exported lake and the exported responses reach.
@@ -30,9 +30,11 @@ LAKE_DAY, FEED_DAY = dt.date(2025, 4, 3), dt.date(2025, 4, 7)
 
 
 def _lake_and_warehouse(spark: SparkSession, data_dir: str) -> tuple[str, Warehouse]:
-    lake, warehouse = run_together(
-        spark, lambda: scratch_lake(spark, data_dir), lambda: staged_warehouse(spark, data_dir)
-    )
+    # Otherwise the copy that ends first could take the setting away from the other.
+    with unsorted_writes(spark):
+        lake, warehouse = run_together(
+            spark, lambda: scratch_lake(spark, data_dir), lambda: staged_warehouse(spark, data_dir)
+        )
     return lake, warehouse
 
 

@@ -20,7 +20,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from spokehouse.functions.times import utc_date
 from spokehouse.schemas import FEED_TIME, LAKE_FILE
 from spokehouse.sources.files import Files, scanned_files
-from spokehouse.sources.table import no_rows
+from spokehouse.sources.table import makes_small_files, no_rows, unsorted_writes
 
 RECORDS_PER_FILE = 5_000_000
 FIRST_FOLDER, LAST_FOLDER = "", "9999/12/31"
@@ -101,6 +101,15 @@ def write_lake(
     append_batch(rows.hint("rebalance", "folder"), root, uuid.uuid4().hex, plain_names, records_per_file)
 
 
+def copy_to_lake(rows: DataFrame, root: str, plain_names: bool | None = None) -> None:
+    """``write_lake`` for rows that are cheap to scan twice. They are shuffled only if they would make small files."""
+    if makes_small_files(rows, F.col("folder")):
+        write_lake(rows, root, plain_names)
+        return
+    with unsorted_writes(rows.sparkSession):
+        append_batch(rows, root, uuid.uuid4().hex, plain_names)
+
+
 def lake_sink(rows: DataFrame, root: str, records_per_file: int = RECORDS_PER_FILE) -> DataStreamWriter:
     """Append a stream of rows that have a ``folder`` column to the lake, each exactly once.
 

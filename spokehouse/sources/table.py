@@ -16,6 +16,7 @@ import bisect
 import json
 import uuid
 from collections.abc import Callable, Collection
+from contextlib import AbstractContextManager
 from dataclasses import asdict, dataclass, field
 from typing import NamedTuple
 
@@ -66,6 +67,18 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(1).selectExpr(*columns).where("false")
 
 
+def makes_small_files(rows: DataFrame, day: Column) -> bool:
+    """Whether files would be small if each task wrote one for each ``day`` of its rows. This scans that column."""
+    files = rows.groupBy(F.spark_partition_id(), day.alias("day")).count()
+    count, extra_files = files.agg(F.sum("count"), F.count("*") - F.count_distinct("day")).first()
+    return (count or 0) < _LEAST_FILE_ROWS * max(extra_files, 1)
+
+
+def unsorted_writes(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within the block, a task keeps a file open for each day, so it needn't sort its rows and doesn't spill them."""
+    return configured(spark, "spark.sql.maxConcurrentOutputFileWriters", str(_MOST_OPEN_FILES))
+
+
 class Table:
     """A table under ``root``.
 
@@ -115,9 +128,7 @@ class Table:
 
     def is_scattered(self, rows: DataFrame) -> bool:
         """Whether ``rows`` would make small files unless they are gathered by day. This scans their times."""
-        files = rows.groupBy(F.spark_partition_id(), self._day(rows)).count()
-        count, extra_files = files.agg(F.sum("count"), F.count("*") - F.count_distinct("day")).first()
-        return (count or 0) < _LEAST_FILE_ROWS * max(extra_files, 1)
+        return makes_small_files(rows, self._day(rows))
 
     def periods_of(self, rows: DataFrame, seconds: int = HOUR) -> list[Period]:
         """The periods in which ``rows`` fall. A day must be a whole number of them."""
@@ -201,8 +212,7 @@ class Table:
             # Rebalancing gathers each day into few large files and still splits an outsized day.
             filed.hint("rebalance", "day").write.partitionBy("day").save(path, **self._options)
         else:
-            # With a file open for each day, a task needn't sort its rows, and so doesn't spill them.
-            with configured(rows.sparkSession, "spark.sql.maxConcurrentOutputFileWriters", str(_MOST_OPEN_FILES)):
+            with unsorted_writes(rows.sparkSession):
                 filed.write.partitionBy("day").save(path, **self._options)
         written = self._files.names(path, "day=*")
         return {folder.removeprefix("day="): f"{name}/{folder}" for folder in written}

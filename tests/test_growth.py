@@ -10,9 +10,11 @@ from spokehouse.operators import activity, audits
 from spokehouse.operators.timeline import TASK_ROWS_SETTING, Timeline
 from spokehouse.plans import marts
 from spokehouse.queries import warehouse
+from spokehouse.queries.inputs import scratch_lake
 from spokehouse.schemas import LAKE, STAGING, STATION
 from spokehouse.session import GROUP_ROWS_SETTING
 from spokehouse.sources.dataset import load
+from spokehouse.sources.lake import lake_files, read_lake
 from tests.builders import at, frame, lake_row, reading
 
 STATIONS, READINGS, SCANS = 100, 48_000, 2
@@ -95,3 +97,11 @@ def test_a_station_larger_than_a_task_is_split_however_small_its_share(long_stag
     merged = long_staging.withColumn("station_id", F.expr("IF(int(station_id) < 5, 'shared', station_id)"))
     sizes = Timeline.of(merged, STATION).ordinary.groupBy(*STATION).count()
     assert sizes.agg(F.max("count")).first()[0] == READINGS // STATIONS
+
+
+def test_a_lake_is_laid_out_without_a_shuffle_unless_its_files_would_be_small(spark, tmp_path):
+    for rows, files in ((READINGS, SCANS), (100, 1)):
+        lake = spark.range(0, rows, 1, SCANS).crossJoin(F.broadcast(frame(spark, LAKE, [lake_row()])))
+        lake.drop("id").write.parquet(f"{tmp_path}/{rows}/lake_rows.parquet")
+        root = scratch_lake(spark, f"{tmp_path}/{rows}")
+        assert (read_lake(spark, root).count(), len(lake_files(spark, root))) == (rows, files)
