@@ -124,8 +124,11 @@ def station_deltas(staged: DataFrame, key: Sequence[str] = BY_ID) -> DataFrame:
 
 def station_velocity(staged: DataFrame, key: Sequence[str] = BY_ID) -> DataFrame:
     """Estimated rentals and returns per station and day; a change counts on the later day."""
+    # Readings that differ only in their place give the same sums in either order.
+    order = [name for name in READING_ORDER if name not in PLACE]
     return (
-        station_deltas(staged, key)
+        with_bike_changes(Timeline.of_labelled(staged, key, NAMED_STATION), order)
+        .where("prev_free_bikes IS NOT NULL")
         .groupBy(*NAMED_STATION, _date())
         .agg(
             F.sum("rentals").alias("estimated_rentals"),

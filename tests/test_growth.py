@@ -1,12 +1,16 @@
 """Work that must stay in proportion as staging grows: the rows in one task, and the rows that are shuffled."""
 
 import datetime as dt
+import random
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
+from spokehouse.functions.times import DAY, period_start
 from spokehouse.models import stockout
-from spokehouse.operators import activity, audits
+from spokehouse.operators import activity, audits, timeline
+from spokehouse.operators.marts import BY_ID, NAMED_STATION, station_deltas, station_velocity
 from spokehouse.operators.timeline import TASK_ROWS_SETTING, Timeline
 from spokehouse.plans import marts
 from spokehouse.queries import warehouse
@@ -105,3 +109,37 @@ def test_a_lake_is_laid_out_without_a_shuffle_unless_its_files_would_be_small(sp
         lake.drop("id").write.parquet(f"{tmp_path}/{rows}/lake_rows.parquet")
         root = scratch_lake(spark, f"{tmp_path}/{rows}")
         assert (read_lake(spark, root).count(), len(lake_files(spark, root))) == (rows, files)
+
+
+def test_velocity_shuffles_readings_without_their_names(long_staging, monkeypatch):
+    shuffled, dealt_by_key = [], timeline._dealt_by_key
+
+    def recording(rows, *more):
+        shuffled.append(rows.select(F.to_json(F.struct("*")).alias("row")))
+        return dealt_by_key(rows, *more)
+
+    monkeypatch.setattr(timeline, "_dealt_by_key", recording)
+    assert station_velocity(long_staging.withColumn("name", F.lit("Old Quay"))).count() == 2 * STATIONS
+    assert [rows.where("row LIKE '%Old Quay%'").count() for rows in shuffled] == [STATIONS]
+
+
+@pytest.mark.parametrize("key", [BY_ID, STATION])
+def test_velocity_is_the_same_when_names_travel_apart(spark, key):
+    session, draw = spark.newSession(), random.Random(2)
+    session.conf.set(GROUP_ROWS_SETTING, "100")
+    session.conf.set(TASK_ROWS_SETTING, "200")
+    rows = [
+        reading(
+            draw.choice(["hot", "hot", "hot", "hot", None, "X", "Y", "Z"]),
+            f"2025-04-0{draw.randint(1, 3)} 0{draw.randint(7, 9)}:00",
+            draw.choice([None, 0, 3, 8]),
+            name=draw.choice([None, "X", "Y"]),
+            city=draw.choice([None, "X"]),
+            latitude=draw.choice([None, 1.0, 2.0]),
+        )
+        for _ in range(500)
+    ]
+    staged = frame(session, STAGING, rows + rows[:20])
+    days = station_deltas(staged, key).groupBy(*NAMED_STATION, period_start("reported_at", DAY))
+    found = station_velocity(staged, key).drop("total_velocity")
+    assert Counter(found.collect()) == Counter(days.sum("rentals", "returns").collect())
